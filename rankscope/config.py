@@ -61,6 +61,14 @@ class RankingConfig:
 DEFAULT = RankingConfig()
 
 
+def duration_micros(duration: str) -> int:
+    """Microseconds of an interval string such as ``"6 hours"``."""
+    n, unit = duration.split()
+    unit = unit.rstrip("s").lower()
+    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}[unit]
+    return int(float(n) * seconds * 1_000_000)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

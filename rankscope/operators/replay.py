@@ -24,21 +24,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankscope.config import DEFAULT, RankingConfig
+from rankscope.config import DEFAULT, RankingConfig, duration_micros
 from rankscope.functions import replies as xml
 
 TOP_COLUMNS = ["window_start", "window_end", "query_rank", "query"]
 REPLY_FIELDS = ["answered_at", "body", "error_kind"]
 
 
-def _micros(duration: str) -> int:
-    """Microseconds of a Spark interval string such as ``"6 hours"``."""
-    n, unit = duration.split()
-    unit = unit.rstrip("s").lower()
-    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}[unit]
-    return int(float(n) * seconds * 1_000_000)
-
-
 def rewrite_requests(top: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
     """Add ``request``: the query rewritten for the search service.
 
@@ -77,8 +69,8 @@ def replay_requests(requests: DataFrame, replies: DataFrame, config: RankingConf
     once.  Unanswered rows keep ``answered = false`` and null reply fields.
     ``window_end`` must come from the windows of ``config``.
     """
-    slide = _micros(config.slide)
-    offset = _micros(config.window) % slide
+    slide = duration_micros(config.slide)
+    offset = duration_micros(config.window) % slide
     needed = requests.select("request").distinct()
     # Only replies to requests some window needs; AQE broadcasts the needed
     # set when its runtime size is small and shuffles both sides otherwise.
