@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankscope.functions.dates import utc_date
 from rankscope.config import DEFAULT, RankingConfig
 
 WINDOW = ["window_start", "window_end"]
@@ -93,7 +94,7 @@ def top_queries_overall(searches: DataFrame, k: int = 10) -> DataFrame:
 
 def top_queries_daily(searches: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most searched queries of each UTC calendar day."""
-    daily = searches.groupBy(F.to_date("ts").alias("day"), "query").agg(
+    daily = searches.groupBy(utc_date("ts").alias("day"), "query").agg(
         F.count(F.lit(1)).alias("hits")
     )
     return top_per_group(daily, ["day"], k).select("day", "query_rank", "query", "hits")

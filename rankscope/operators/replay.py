@@ -264,3 +264,23 @@ def call_service(
 
     distinct = requests.select("request").distinct().repartition(concurrency, "request")
     return distinct.mapInPandas(run, REPLY_ROWS)
+
+
+def replay_via_service(
+    requests: DataFrame,
+    fetch: Callable[[str], str],
+    *,
+    timeout_s: float = 150.0,
+    concurrency: int = 8,
+) -> DataFrame:
+    """Each top-query row with a live reply from ``fetch``.
+
+    Every distinct request is sent once (see :func:`call_service`); the
+    replies join back to all top rows that need them, so the rest of the
+    ranking job reads them like recorded replies.  Failures are rows with
+    their kind and never stop the other requests.
+    """
+    answers = call_service(requests, fetch, timeout_s=timeout_s, concurrency=concurrency)
+    return requests.join(answers, "request", "left").withColumn(
+        "answered", F.col("answered_at").isNotNull()
+    )

@@ -146,7 +146,9 @@ def filter_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and outcome, how many distinct records end that way."""
     from pyspark.sql import functions as F
 
+    from rankscope.functions.dates import utc_date
+
     outcomes = logs.record_outcomes(Tables(spark, data_dir).request_log())
-    return outcomes.groupBy(F.to_date("record_ts").alias("day"), "outcome").agg(
+    return outcomes.groupBy(utc_date("record_ts").alias("day"), "outcome").agg(
         F.count(F.lit(1)).alias("records")
     )
