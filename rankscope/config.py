@@ -88,3 +88,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` below the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but in a single pass: an eager
+    checkpoint of an unpersisted plan computes it once to count and again to
+    save.  Used for small intermediate results that feed several outputs.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -29,7 +29,10 @@ def has_token(line: Column, token: str) -> Column:
     ``&`` or white space and is followed by ``&``, white space or the line end.
     Case-sensitive and applied to the raw (still encoded) text.
     """
-    return line.rlike(_TOKEN_BEFORE + _java_quote(token) + _TOKEN_AFTER)
+    # The usual spellings are plain substring tests; the regular expression,
+    # which states the whole rule, only runs on lines none of them matches.
+    usual = [line.contains(b + token + "&") for b in ("&", "/", "?")]
+    return usual[0] | usual[1] | usual[2] | line.rlike(_TOKEN_BEFORE + _java_quote(token) + _TOKEN_AFTER)
 
 
 def search_predicate(line: Column, match: str, tokens: Iterable[str], substrings: Iterable[str]) -> Column:

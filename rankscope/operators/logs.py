@@ -36,9 +36,10 @@ def dedupe_records(df: DataFrame) -> DataFrame:
     """One row per (topic, topic_partition, record_offset).
 
     Rows sharing those coordinates are re-deliveries of one record and carry
-    equal values, so any one of them may stand for the group.
+    equal values, so whole-row distinct keeps exactly one of them; it plans as
+    a hash aggregate with map-side reduction on every column.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    return df.distinct()
 
 
 def extract_log_lines(messages: DataFrame) -> DataFrame:
@@ -67,18 +68,23 @@ def with_query(log: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
     than the trailer.
     """
     part = text.query_part(F.col("line"), config.marker)
-    decoded = F.concat(F.lit("/"), text.percent_decode(part))
-    bad = text.has_bad_escape(part) | decoded.isNull()
+    step = log.select(
+        *log.columns,
+        text.has_bad_escape(part).alias("_bad"),
+        F.concat(F.lit("/"), text.percent_decode(part)).alias("_decoded"),
+    )
+    decoded = F.col("_decoded")
     reason = (
-        F.when(bad, F.lit("bad_escape"))
+        F.when(F.col("_bad") | decoded.isNull(), F.lit("bad_escape"))
         .when(F.length(decoded) < config.trim, F.lit("too_short"))
     )
-    return (
-        log.withColumn("reason", reason)
-        .withColumn(
-            "query",
-            F.when(F.col("reason").isNull(), text.drop_last(decoded, config.trim)),
-        )
+    query = F.when(reason.isNull(), text.drop_last(decoded, config.trim))
+    # Emitting (reason, query) through a one-element inline stops Catalyst from
+    # substituting the decoded text into later filters on reason or query, so
+    # each line is URL-decoded once instead of once per reference.
+    return step.select(
+        *log.columns,
+        F.inline(F.array(F.struct(reason.alias("reason"), query.alias("query")))),
     )
 
 
@@ -100,18 +106,34 @@ def rejected_log_lines(log: DataFrame, config: RankingConfig = DEFAULT) -> DataF
     )
 
 
+def search_messages(messages: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
+    """Messages whose value passes the search filter, as UTF-8 log lines.
+
+    The filter reads the raw value bytes as text before invalid sequences are
+    replaced.  Its tokens and delimiters are ASCII, and replacing invalid
+    bytes never creates, removes or moves an ASCII character, so the result
+    equals filtering the repaired lines - without repairing every line first.
+    """
+    raw = F.col("msg_value").cast("string")
+    kept = messages.where(
+        F.col("msg_value").isNotNull()
+        & text.search_predicate(raw, config.match, config.tokens, config.substrings)
+    )
+    return decode_lines(kept)
+
+
 def accepted_searches(messages: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
     """Raw messages to one accepted search per distinct record.
 
     Equal to ``extract_queries(filter_searches(extract_log_lines(m)))`` but
     de-duplicates last, on the narrow rows.
     """
-    return dedupe_records(extract_queries(filter_searches(decode_lines(messages), config), config))
+    return dedupe_records(extract_queries(search_messages(messages, config), config))
 
 
 def search_lines(messages: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
     """Distinct records that pass the search filter, with query and reason."""
-    return dedupe_records(with_query(filter_searches(decode_lines(messages), config), config))
+    return dedupe_records(with_query(search_messages(messages, config), config))
 
 
 def record_outcomes(messages: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:

@@ -4,7 +4,7 @@ Every job reads its inputs with declared schemas, takes its output folders
 and parameters as arguments, and writes with dynamic partition overwrite, so
 a rerun replaces exactly the partitions it recomputes.  The per-window replay
 result is small (at most ``k`` rows per window) and feeds several outputs,
-so it is checkpointed to the shared checkpoint folder once and reused; this
+so it is written to the shared checkpoint folder once and reused; this
 also cuts the lineage back to the log scan, so a lost executor recomputes
 from the checkpoint rather than from the raw log.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rankscope.functions.dates import utc_date
-from rankscope.config import DEFAULT, RankingConfig, new_work_dir
+from rankscope.config import DEFAULT, RankingConfig, materialize, new_work_dir
 from rankscope.functions import replies as xml
 from rankscope.operators import logs, published, rankings, replay, reports
 from rankscope.operators import popularity as pop
@@ -47,14 +47,14 @@ def upsert_records(spark: SparkSession, new: DataFrame, path: str, day_col: str)
     """Add rows whose topic coordinates the table at ``path`` lacks.
 
     Records are immutable, so an upsert on the coordinates only ever inserts.
-    The new rows are checkpointed before the anti-join, so the write never
+    The new rows are materialized after the anti-join, so the write never
     reads the folder it writes to.  Partitioned by UTC ``day``.
     """
     new = new.withColumn("day", utc_date(day_col)).dropDuplicates(RECORD_KEY)
     existing = _read_or_none(spark, path)
     if existing is not None:
         new = new.join(existing.select("day", *RECORD_KEY), ["day", *RECORD_KEY], "left_anti")
-    new = new.checkpoint()
+    new = materialize(new, "upsert-rows")
     new.write.mode("append").partitionBy("day").parquet(path)
 
 
@@ -63,7 +63,7 @@ def run_search_log_ingest(
 ) -> None:
     """Accepted searches into ``table``; undecodable search lines into ``quarantine``."""
     accepted = logs.accepted_searches(messages, config)
-    rejected = logs.rejected_log_lines(logs.filter_searches(logs.decode_lines(messages), config), config)
+    rejected = logs.rejected_log_lines(logs.search_messages(messages, config), config)
     upsert_records(spark, accepted, table, "ts")
     upsert_records(spark, rejected, quarantine, "ts")
 
@@ -84,8 +84,8 @@ def run_top_searches_report(
     """Top-k searches of every window into ``table`` (by UTC day of window end)."""
     counts = pop.windowed_query_counts(logs.accepted_searches(messages, config), config)
     top = pop.top_queries(counts, config).withColumn("day", utc_date("window_end"))
-    sinks.overwrite_partitions(top, table, ["day"])
-    rejected = logs.rejected_log_lines(logs.filter_searches(logs.decode_lines(messages), config), config)
+    sinks.overwrite_partitions(top, table, ["day"], compact=True)
+    rejected = logs.rejected_log_lines(logs.search_messages(messages, config), config)
     sinks.overwrite_partitions(rejected.withColumn("day", utc_date("ts")), quarantine, ["day"])
 
 
@@ -129,7 +129,7 @@ def replay_counts(
     requests = replay.rewrite_requests(pop.top_queries(counts, config), config)
     replayed = replay.replay_requests(requests, replies, config)
     if cut_lineage:
-        replayed = replayed.checkpoint()
+        replayed = materialize(replayed, "replayed")
 
     failed = replayed.where(F.col("answered") & F.col("error_kind").isNotNull())
     aborted = failed.select("window_start", "window_end", "query_rank", "request", "error_kind")
@@ -168,7 +168,10 @@ def run_window_rank_matrix(
     result = replay_windows(messages, replies, config)
     for name, df in (("matrix", result.matrix), ("issues", result.issues), ("aborted", result.aborted)):
         sinks.overwrite_partitions(
-            df.withColumn("window_end_ms", F.unix_millis("window_end")), f"{out}/{name}", ["window_end_ms"]
+            df.withColumn("window_end_ms", F.unix_millis("window_end")),
+            f"{out}/{name}",
+            ["window_end_ms"],
+            compact=True,
         )
     return result
 
@@ -204,7 +207,8 @@ def write_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking records written twice to a folder sink and read back once."""
     t = Tables(spark, data_dir)
     out = new_work_dir(spark, "write-rankings")
-    records = ranking_records(replay_windows(t.request_log(), t.search_replies()).matrix).checkpoint()
+    records = ranking_records(replay_windows(t.request_log(), t.search_replies()).matrix)
+    records = materialize(records, "records")
     sinks.write_rankings(records, out)
     sinks.write_rankings(records, out)
     return sinks.read_rankings(spark, out).select("key", "value", "partition")
@@ -225,7 +229,7 @@ def run_provider_rankings(
     """
     result = run_window_rank_matrix(spark, messages, replies, out, config)
     sinks.write_rankings(ranking_records(result.matrix, config), f"{out}/records")
-    rejected = logs.rejected_log_lines(logs.filter_searches(logs.decode_lines(messages), config), config)
+    rejected = logs.rejected_log_lines(logs.search_messages(messages, config), config)
     sinks.overwrite_partitions(rejected.withColumn("day", utc_date("ts")), f"{out}/rejected", ["day"])
 
 
@@ -261,7 +265,7 @@ def merge_reports(spark: SparkSession, target: str, history: DataFrame, new_reco
 
     The table starts from ``history`` when it does not exist yet.  A new
     report replaces the stored one with the same key; nothing is deleted.
-    The merged table is checkpointed before it overwrites ``target``.
+    The merged table is materialized before it overwrites ``target``.
     """
     current = _read_or_none(spark, target)
     if current is None:
@@ -275,7 +279,7 @@ def merge_reports(spark: SparkSession, target: str, history: DataFrame, new_reco
         F.lit("backfill").alias("source"),
     )
     merged = current.select(*UPSERT_COLUMNS).join(new, ["type", "report_id"], "left_anti").unionByName(new)
-    merged = merged.checkpoint()
+    merged = materialize(merged, "merged-reports")
     merged.write.mode("overwrite").partitionBy("type").parquet(target)
     return spark.read.parquet(target).select(*UPSERT_COLUMNS)
 

@@ -16,8 +16,17 @@ from pyspark.sql import functions as F
 PRODUCER_OPTIONS = {"kafka.acks": "1", "kafka.retries": "3", "kafka.linger.ms": "5"}
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path``, replacing only the partitions present in ``df``."""
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", compact: bool = False
+) -> None:
+    """Write ``df`` to ``path``, replacing only the partitions present in ``df``.
+
+    ``compact=True`` first gathers each output partition into one task, so it
+    is written as one file; meant for per-window results, whose size is
+    bounded by the top-k list, not for tables that grow with the log.
+    """
+    if compact:
+        df = df.repartition(*partition_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -57,7 +66,7 @@ def write_rankings(
         "key", "value", "partition", "window_end",
         F.unix_millis("window_end").alias("window_end_ms"),
     )
-    overwrite_partitions(out, target, ["window_end_ms"], fmt)
+    overwrite_partitions(out, target, ["window_end_ms"], fmt, compact=True)
 
 
 RECORDS_SCHEMA = "key string, value string, partition int, window_end timestamp, window_end_ms long"

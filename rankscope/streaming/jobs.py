@@ -55,7 +55,7 @@ def accepted_search_stream(messages: DataFrame, config: RankingConfig = DEFAULT)
     Re-delivered records are dropped within the watermark; a copy arriving
     after the watermark has passed its time is late data and is dropped too.
     """
-    accepted = logs.extract_queries(logs.filter_searches(logs.decode_lines(messages), config), config)
+    accepted = logs.extract_queries(logs.search_messages(messages, config), config)
     return accepted.withWatermark("ts", config.watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
@@ -95,7 +95,7 @@ def start_top_queries(
 
     def rank(batch: DataFrame, batch_id: int) -> None:
         top = pop.top_queries(batch, config).withColumn("window_end_ms", F.unix_millis("window_end"))
-        sinks.overwrite_partitions(top, table, ["window_end_ms"])
+        sinks.overwrite_partitions(top, table, ["window_end_ms"], compact=True)
 
     writer = (
         windowed_count_stream(messages, config)
@@ -120,7 +120,7 @@ def start_search_log_ingest(
     Each micro-batch is upserted on the topic coordinates, so a batch that is
     run again after a restart adds nothing.
     """
-    checked = logs.with_query(logs.filter_searches(logs.decode_lines(messages), config), config)
+    checked = logs.with_query(logs.search_messages(messages, config), config)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
