@@ -85,7 +85,7 @@ def run_top_searches_report(
     counts = pop.windowed_query_counts(logs.accepted_searches(messages, config), config)
     top = pop.top_queries(counts, config).withColumn("day", utc_date("window_end"))
     sinks.overwrite_partitions(top, table, ["day"], compact=True)
-    rejected = logs.rejected_log_lines(logs.search_messages(messages, config), config)
+    rejected = logs.dedupe_records(logs.rejected_log_lines(logs.search_messages(messages, config), config))
     sinks.overwrite_partitions(rejected.withColumn("day", utc_date("ts")), quarantine, ["day"])
 
 
@@ -229,7 +229,7 @@ def run_provider_rankings(
     """
     result = run_window_rank_matrix(spark, messages, replies, out, config)
     sinks.write_rankings(ranking_records(result.matrix, config), f"{out}/records")
-    rejected = logs.rejected_log_lines(logs.search_messages(messages, config), config)
+    rejected = logs.dedupe_records(logs.rejected_log_lines(logs.search_messages(messages, config), config))
     sinks.overwrite_partitions(rejected.withColumn("day", utc_date("ts")), f"{out}/rejected", ["day"])
 
 
