@@ -36,9 +36,14 @@ def overwrite_partitions(
     )
 
 
+def kafka_options(servers: str, topic: str, options: dict | None = None) -> dict:
+    """Sink options for the ranking topic; caller options override the defaults."""
+    return {**PRODUCER_OPTIONS, **(options or {}), "kafka.bootstrap.servers": servers, "topic": topic}
+
+
 def kafka_writer(records: DataFrame, servers: str, topic: str, options: dict | None = None):
     """The configured topic writer for ``key, value, partition`` records."""
-    opts = {**PRODUCER_OPTIONS, **(options or {}), "kafka.bootstrap.servers": servers, "topic": topic}
+    opts = kafka_options(servers, topic, options)
     return records.select("key", "value", "partition").write.format("kafka").options(**opts)
 
 
