@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankscope.functions.dates import utc_date
-from rankscope.config import DEFAULT, RankingConfig
+from rankscope.config import DEFAULT, RankingConfig, materialize
 
 WINDOW = ["window_start", "window_end"]
 
@@ -71,16 +71,47 @@ def top_queries(counts: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame
     return top_per_group(counts, WINDOW, config.k).select(*WINDOW, "query_rank", "query", "hits")
 
 
+def rank_within_groups(df: DataFrame, by: list[str], order: list, rank_col: str) -> DataFrame:
+    """Dense 1-based position of every row within its ``by`` group, by ``order``.
+
+    A window function would sort each whole group in one task, and a group
+    here can hold every distinct query of a window.  Instead the rows are
+    range-partitioned and sorted across all tasks, each row is tagged with its
+    task and position, and a small table of per-task group spans supplies the
+    offset of every task within every group.  That table has at most one row
+    per task plus one per group, so broadcasting it is bounded.  The tagged
+    rows are written to the shared checkpoint folder first, so the tags stay
+    fixed between the two reads.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in by] + list(order)
+    tagged = materialize(
+        df.repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id()),
+        "ranked",
+    )
+    spans = tagged.groupBy("_part", *by).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
+    )
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    ranked = tagged.join(F.broadcast(spans.select("_part", *by, "_first", "_before")), ["_part", *by])
+    rank = (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int")
+    return ranked.withColumn(rank_col, rank).drop("_part", "_pos", "_first", "_before")
+
+
 def sort_by_popularity(counts: DataFrame) -> DataFrame:
     """Every query of each window with its 1-based ``popularity_rank``.
 
-    Ordered by window end, then rank.
+    Ordered by window end, then rank.  The ranking is spread over all tasks
+    (:func:`rank_within_groups`), so a window with a very long tail of
+    queries is not sorted by a single task.
     """
-    w = Window.partitionBy(*WINDOW).orderBy(*_popularity_order())
-    return (
-        counts.withColumn("popularity_rank", F.row_number().over(w))
-        .orderBy("window_end", "popularity_rank")
-        .select(*WINDOW, "query", "hits", "popularity_rank")
+    ranked = rank_within_groups(counts, WINDOW, _popularity_order(), "popularity_rank")
+    return ranked.orderBy("window_end", "popularity_rank").select(
+        *WINDOW, "query", "hits", "popularity_rank"
     )
 
 

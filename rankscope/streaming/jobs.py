@@ -141,17 +141,27 @@ def start_provider_rankings(
     config: RankingConfig = DEFAULT,
     available_now: bool = True,
     interval: str = "10 seconds",
+    sink_format: str = "parquet",
+    topic: str | None = None,
+    sink_options: dict | None = None,
 ) -> StreamingQuery:
-    """Publish each closed window's reports to the folder ``out/records``.
-
-    ``replies`` is a static table of recorded replies, read as of each
-    window's end.  Records are written per window with partition overwrite,
-    so a retried micro-batch reproduces the same keys and values.
+    """Publish each closed window's reports.
+
+    With a file ``sink_format`` the records go to the folder ``out/records``,
+    one partition per window, so a retried micro-batch rewrites the same keys
+    and values.  With ``sink_format="kafka"``, ``out`` lists the bootstrap
+    servers and ``topic`` names the output topic; stable keys make delivery
+    at-least-once.  ``replies`` is a static table of recorded replies, read
+    as of each window's end.  A sink error fails the micro-batch.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         result = jobs.replay_counts(batch, replies, config, cut_lineage=False)
-        sinks.write_rankings(jobs.ranking_records(result.matrix, config), f"{out}/records")
+        records = jobs.ranking_records(result.matrix, config)
+        if sink_format == "kafka":
+            sinks.write_rankings(records, out, fmt="kafka", topic=topic, options=sink_options)
+        else:
+            sinks.write_rankings(records, f"{out}/records", fmt=sink_format)
 
     writer = (
         windowed_count_stream(messages, config)
