@@ -33,6 +33,16 @@ def parse_reply(body: Column) -> Column:
     return F.from_xml(body, REPLY_SCHEMA, _XML_OPTIONS)
 
 
+def with_parsed(df, body: str = "body"):
+    """``df`` with a ``parsed`` column holding the reply parsed once.
+
+    The parse is emitted through a one-element inline, which keeps Catalyst
+    from copying the parse into every later filter that reads ``parsed``.
+    """
+    parsed = F.struct(parse_reply(F.col(body)).alias("parsed"))
+    return df.select(*df.columns, F.inline(F.array(parsed)))
+
+
 def is_malformed(parsed: Column) -> Column:
     """True for a null body or one that is not well-formed XML."""
     return parsed.isNull() | parsed["_corrupt_record"].isNotNull()

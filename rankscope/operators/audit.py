@@ -25,10 +25,28 @@ def duplicate_records(messages: DataFrame) -> DataFrame:
 
 
 def resent_lines(log: DataFrame) -> DataFrame:
-    """Non-empty line texts carried by two or more distinct records."""
+    """Non-empty line texts carried by two or more distinct records.
+
+    ``log`` holds decoded lines, repeats of a record included.  Lines are
+    first grouped by a 64-bit hash with their record coordinates, which
+    shuffles fixed-width rows instead of the text; only lines whose hash is
+    carried by two or more records are then grouped exactly by their text, so
+    a hash collision can add a candidate but never changes the result.
+    """
+    lines = log.where(F.col("line") != "").withColumn("_h", F.xxhash64("line"))
+    repeated = (
+        lines.select("_h", *RECORD_KEY)
+        .distinct()
+        .groupBy("_h")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_h")
+    )
+    candidates = dedupe_records(
+        lines.join(repeated, "_h", "left_semi").select(*RECORD_KEY, "ts", "line")
+    )
     return (
-        log.where(F.col("line") != "")
-        .groupBy("line")
+        candidates.groupBy("line")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.min("ts").alias("first_ts"),
@@ -149,7 +167,7 @@ def successful_replies(replies: DataFrame) -> DataFrame:
     distinct = replies.where(F.col("error_kind").isNull()).dropDuplicates(
         ["request", "answered_at", "body", "error_kind"]
     )
-    parsed = distinct.withColumn("parsed", xml.parse_reply(F.col("body")))
+    parsed = xml.with_parsed(distinct)
     return parsed.where(~xml.is_malformed(F.col("parsed")) & xml.is_success(F.col("parsed"))).withColumn(
         "reply_id", F.monotonically_increasing_id()
     )

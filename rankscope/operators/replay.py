@@ -101,7 +101,7 @@ def replay_requests(requests: DataFrame, replies: DataFrame, config: RankingConf
 
 def with_parsed_reply(replayed: DataFrame) -> DataFrame:
     """Add ``parsed``: the chosen reply body parsed as XML."""
-    return replayed.withColumn("parsed", xml.parse_reply(F.col("body")))
+    return xml.with_parsed(replayed)
 
 
 def replay_failures(replayed: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from rankscope.plans.search_log import (
     CHECKED_LINES_SQL,
     DEDUPE_QUERIES_SQL,
     LOG_LINES_SQL,
-    extract_log_lines,
     extract_queries,
 )
 from rankscope.sources.tables import Tables
@@ -89,7 +88,7 @@ def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the shipper sent as two or more separate records."""
-    return audit.resent_lines(extract_log_lines(spark, data_dir))
+    return audit.resent_lines(logs.decode_lines(Tables(spark, data_dir).request_log()))
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
