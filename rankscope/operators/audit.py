@@ -66,8 +66,11 @@ def late_records(
     into blocks of ``block_size``: the maximum of every earlier block comes
     from a small per-block table, and only the scan inside one block runs as
     a window function.  No task sees more than one block of one partition.
+    Copies of a record share its offset and time, so they neither raise the
+    maximum of *lower* offsets (a range frame excludes equal offsets) nor
+    change the verdict; only the late rows are de-duplicated.
     """
-    recs = dedupe_records(messages.select(*RECORD_KEY, "record_ts")).withColumn(
+    recs = messages.select(*RECORD_KEY, "record_ts").withColumn(
         "block", F.floor(F.col("record_offset") / F.lit(block_size))
     )
     blocks = recs.groupBy(*PARTITION, "block").agg(F.max("record_ts").alias("block_max"))
@@ -75,7 +78,7 @@ def late_records(
     prior = blocks.select(
         *PARTITION, "block", F.max("block_max").over(earlier).alias("prior_max")
     )
-    inside = Window.partitionBy(*PARTITION, "block").orderBy("record_offset").rowsBetween(
+    inside = Window.partitionBy(*PARTITION, "block").orderBy("record_offset").rangeBetween(
         Window.unboundedPreceding, -1
     )
     scanned = recs.withColumn("local_max", F.max("record_ts").over(inside)).join(
@@ -83,9 +86,10 @@ def late_records(
     )
     before = F.greatest("local_max", "prior_max")
     lag_us = F.unix_micros(before) - F.unix_micros("record_ts")
-    return scanned.where(lag_us > F.lit(duration_micros(max_lag))).select(
+    late = scanned.where(lag_us > F.lit(duration_micros(max_lag))).select(
         *RECORD_KEY, "record_ts", F.floor(lag_us / F.lit(1_000_000)).cast("long").alias("lag_seconds")
     )
+    return dedupe_records(late)
 
 
 def case_variant_queries(query_counts: DataFrame) -> DataFrame:
@@ -115,35 +119,57 @@ def encoding_variant_merges(search_lines: DataFrame, config: RankingConfig = DEF
 
 
 def rising_queries(counts: DataFrame, window: str = "12 hours", min_hits: int = 20, factor: int = 3) -> DataFrame:
-    """Window counts that jump against the non-overlapping window before them."""
-    prev = counts.select(
-        (F.col("window_start") + F.expr(f"INTERVAL {window}")).alias("window_start"),
-        "query",
-        F.col("hits").alias("prev_hits"),
+    """Window counts that jump against the non-overlapping window before them.
+
+    Each count row is emitted twice - as the current count of its own window
+    and as the previous count of the window starting ``window`` later - and
+    the two meet in one aggregation, so the counts are read once and no join
+    pairs rows.
+    """
+    later = F.col("window_start") + F.expr(f"INTERVAL {window}")
+    roles = F.array(
+        F.struct(F.col("window_start").alias("w"), F.col("hits").alias("cur"), F.lit(None).cast("long").alias("prev")),
+        F.struct(later.alias("w"), F.lit(None).cast("long").alias("cur"), F.col("hits").alias("prev")),
+    )
+    paired = (
+        counts.select("query", F.inline(roles))
+        .groupBy("w", "query")
+        .agg(F.max("cur").alias("hits"), F.coalesce(F.max("prev"), F.lit(0)).cast("long").alias("prev_hits"))
+    )
+    return paired.where(
+        F.col("hits").isNotNull() & (F.col("hits") >= min_hits) & (F.col("hits") >= F.lit(factor) * F.col("prev_hits"))
+    ).select(
+        F.col("w").alias("window_start"),
+        (F.col("w") + F.expr(f"INTERVAL {window}")).alias("window_end"),
+        "query", "hits", "prev_hits",
     )
-    joined = counts.where(F.col("hits") >= min_hits).join(prev, ["window_start", "query"], "left")
-    return joined.withColumn("prev_hits", F.coalesce("prev_hits", F.lit(0)).cast("long")).where(
-        F.col("hits") >= F.lit(factor) * F.col("prev_hits")
-    ).select("window_start", "window_end", "query", "hits", "prev_hits")
 
 
 def top_query_churn(top: DataFrame, slide: str = "6 hours", window: str = "12 hours") -> DataFrame:
-    """Queries entering and leaving the top list against the previous window."""
-    cur = top.select("window_start", "query", F.lit(True).alias("is_cur"))
-    prev = top.select(
-        (F.col("window_start") + F.expr(f"INTERVAL {slide}")).alias("window_start"),
-        "query",
-        F.lit(True).alias("is_prev"),
-    )
-    both = cur.join(prev, ["window_start", "query"], "full_outer")
-    per_window = both.groupBy("window_start").agg(
-        F.count(F.when(F.col("is_cur") & F.col("is_prev").isNull(), 1)).alias("entered"),
-        F.count(F.when(F.col("is_prev") & F.col("is_cur").isNull(), 1)).alias("left"),
-        F.count(F.col("is_cur")).alias("current"),
+    """Queries entering and leaving the top list against the previous window.
+
+    Each top row stands once for its own window and once, as the previous
+    list, for the window starting ``slide`` later; one aggregation per
+    (window, query) then tells entries from exits.
+    """
+    later = F.col("window_start") + F.expr(f"INTERVAL {slide}")
+    roles = F.array(
+        F.struct(F.col("window_start").alias("w"), F.lit(True).alias("is_cur"), F.lit(False).alias("is_prev")),
+        F.struct(later.alias("w"), F.lit(False).alias("is_cur"), F.lit(True).alias("is_prev")),
+    )
+    per_query = (
+        top.select("query", F.inline(roles))
+        .groupBy("w", "query")
+        .agg(F.max("is_cur").alias("cur"), F.max("is_prev").alias("prev"))
+    )
+    per_window = per_query.groupBy("w").agg(
+        F.count(F.when(F.col("cur") & ~F.col("prev"), 1)).alias("entered"),
+        F.count(F.when(F.col("prev") & ~F.col("cur"), 1)).alias("left"),
+        F.count(F.when(F.col("cur"), 1)).alias("current"),
     )
     return per_window.where(F.col("current") > 0).select(
-        "window_start",
-        (F.col("window_start") + F.expr(f"INTERVAL {window}")).alias("window_end"),
+        F.col("w").alias("window_start"),
+        (F.col("w") + F.expr(f"INTERVAL {window}")).alias("window_end"),
         "entered",
         "left",
     )

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankscope.config import DEFAULT, RankingConfig, duration_micros
+from rankscope.config import DEFAULT, RankingConfig, duration_micros, materialize
 from rankscope.functions import replies as xml
 
 TOP_COLUMNS = ["window_start", "window_end", "query_rank", "query"]
@@ -71,6 +71,10 @@ def replay_requests(requests: DataFrame, replies: DataFrame, config: RankingConf
     """
     slide = duration_micros(config.slide)
     offset = duration_micros(config.window) % slide
+    # The top requests are read twice - to pick the replies worth shuffling
+    # and to merge with them - so they are written once (k rows per window)
+    # instead of recomputing the log aggregation behind them.
+    requests = materialize(requests, "top-requests")
     needed = requests.select("request").distinct()
     # Only replies to requests some window needs; AQE broadcasts the needed
     # set when its runtime size is small and shuffles both sides otherwise.
@@ -280,6 +284,7 @@ def replay_via_service(
     ranking job reads them like recorded replies.  Failures are rows with
     their kind and never stop the other requests.
     """
+    requests = materialize(requests, "service-requests")
     answers = call_service(requests, fetch, timeout_s=timeout_s, concurrency=concurrency)
     return requests.join(answers, "request", "left").withColumn(
         "answered", F.col("answered_at").isNotNull()
