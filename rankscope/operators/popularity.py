@@ -136,3 +136,19 @@ def search_volume_by_window(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*WINDOW).agg(
         F.sum("hits").alias("searches"), F.count(F.lit(1)).alias("distinct_queries")
     )
+
+
+def top_share_by_window(counts: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
+    """Per window: all searches, the searches of its top-k queries, and their share.
+
+    A high share means a few searches dominate the window, so the ranking
+    report reflects most of its traffic.  The counts feed two aggregations,
+    so they are written once to the shared checkpoint folder rather than
+    recomputed from the log for each.
+    """
+    counts = materialize(counts, "window-counts")
+    totals = counts.groupBy(*WINDOW).agg(F.sum("hits").alias("searches"))
+    top = top_queries(counts, config).groupBy(*WINDOW).agg(F.sum("hits").alias("top_searches"))
+    return totals.join(top, WINDOW).select(
+        *WINDOW, "searches", "top_searches", (F.col("top_searches") / F.col("searches")).alias("top_share")
+    )

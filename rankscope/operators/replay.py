@@ -289,3 +289,27 @@ def replay_via_service(
     return requests.join(answers, "request", "left").withColumn(
         "answered", F.col("answered_at").isNotNull()
     )
+
+
+def reply_coverage(replayed: DataFrame) -> DataFrame:
+    """Per window, how its top requests fared against the replies.
+
+    ``top_rows`` splits into ``successful``, ``unusable`` (malformed or not
+    successful), ``failed`` (a failed service call) and ``unanswered``.
+    """
+    p = F.col("parsed")
+    usable = ~xml.is_malformed(p) & xml.is_success(p)
+    outcome = (
+        F.when(~F.col("answered"), F.lit("unanswered"))
+        .when(F.col("error_kind").isNotNull(), F.lit("failed"))
+        .when(usable, F.lit("successful"))
+        .otherwise(F.lit("unusable"))
+    )
+    rows = with_parsed_reply(replayed).select("window_start", "window_end", outcome.alias("outcome"))
+    return rows.groupBy("window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("top_rows"),
+        *[
+            F.count(F.when(F.col("outcome") == kind, 1)).alias(kind)
+            for kind in ("successful", "unusable", "failed", "unanswered")
+        ],
+    )

@@ -90,3 +90,18 @@ def top_queries_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_volume_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted searches and distinct queries per sliding window."""
     return pop.search_volume_by_window(windowed_query_counts(spark, data_dir))
+
+
+TOP_SHARE_BY_WINDOW_SQL = f"""
+WITH c AS ({WINDOWED_QUERY_COUNTS_SQL}),
+t AS ({TOP_QUERIES_SQL})
+SELECT c.window_start, c.window_end, sum(c.hits)::BIGINT AS searches,
+       (SELECT sum(t.hits) FROM t WHERE t.window_start = c.window_start)::BIGINT AS top_searches,
+       (SELECT sum(t.hits) FROM t WHERE t.window_start = c.window_start) / sum(c.hits) AS top_share
+FROM c GROUP BY c.window_start, c.window_end
+"""
+
+
+def top_share_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each window's searches that went to its ten most searched queries."""
+    return pop.top_share_by_window(windowed_query_counts(spark, data_dir))

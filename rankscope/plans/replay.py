@@ -154,3 +154,8 @@ def reply_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 def unanswered_top_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top requests without a reply recorded by the window's end."""
     return rp.unanswered_top_requests(replayed(spark, data_dir))
+
+
+def reply_coverage_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window: top requests that got a usable, unusable, failed or no reply."""
+    return rp.reply_coverage(replayed(spark, data_dir))

@@ -102,3 +102,24 @@ def test_collection_inventory_and_hit_depth(spark, folder):
     _same([tuple(r) for r in audit.reply_hit_depth(spark, folder).collect()], list(depth.items()))
     want = [(c, brute.provider_type(c), n, len(replies_with[c])) for c, n in colls.items()]
     _same([tuple(r) for r in audit.collection_inventory(spark, folder).collect()], want)
+
+
+def test_reply_coverage_by_window(spark, folder, chain):
+    want = {}
+    for r in chain["rows"]:
+        if not r["answered"]:
+            kind = "unanswered"
+        elif r["error_kind"] is not None:
+            kind = "failed"
+        else:
+            kind = "successful" if brute.parse_reply(r["body"])[0] == "success" else "unusable"
+        counts = want.setdefault((r["window_start"], r["window_end"]), Counter())
+        counts[kind] += 1
+        counts["top_rows"] += 1
+    got = replay.reply_coverage_by_window(spark, folder).collect()
+    assert len(got) == len(want)
+    for g in got:
+        c = want[(g.window_start, g.window_end)]
+        assert (g.top_rows, g.successful, g.unusable, g.failed, g.unanswered) == (
+            c["top_rows"], c["successful"], c["unusable"], c["failed"], c["unanswered"]
+        )

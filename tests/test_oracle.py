@@ -22,6 +22,7 @@ CASES = [
     (popularity.top_queries_daily, popularity.TOP_QUERIES_DAILY_SQL),
     (popularity.top_queries_overall, popularity.TOP_QUERIES_OVERALL_SQL),
     (popularity.search_volume_by_window, popularity.SEARCH_VOLUME_BY_WINDOW_SQL),
+    (popularity.top_share_by_window, popularity.TOP_SHARE_BY_WINDOW_SQL),
     (replay.rewrite_requests, replay.REWRITE_REQUESTS_SQL),
     (replay.rewrite_requests_keep_old_limit, replay.REWRITE_REQUESTS_KEEP_OLD_LIMIT_SQL),
     (replay.distinct_replay_requests, replay.DISTINCT_REPLAY_REQUESTS_SQL),
