@@ -68,3 +68,32 @@ def rank1_leaders_by_type(matrix: DataFrame) -> DataFrame:
         .where(F.col("n") == F.col("top_n"))
         .select(*WINDOW, "type", "name", "n")
     )
+
+
+def provider_churn_by_type(matrix: DataFrame, slide: str = "6 hours") -> DataFrame:
+    """Per window and provider type: providers entering and leaving its report.
+
+    A provider is in a window's report when the window's matrix lists it with
+    that type.  Each listing stands once for its own window and once, as the
+    previous report, for the window starting ``slide`` later, and one
+    aggregation per (window, type, provider) tells entries from exits.
+    """
+    listed = matrix.where(F.col("type").isNotNull()).select("window_start", "type", "name").distinct()
+    later = F.col("window_start") + F.expr(f"INTERVAL {slide}")
+    roles = F.array(
+        F.struct(F.col("window_start").alias("w"), F.lit(True).alias("cur"), F.lit(False).alias("prev")),
+        F.struct(later.alias("w"), F.lit(False).alias("cur"), F.lit(True).alias("prev")),
+    )
+    per_provider = (
+        listed.select("type", "name", F.inline(roles))
+        .groupBy("w", "type", "name")
+        .agg(F.max("cur").alias("cur"), F.max("prev").alias("prev"))
+    )
+    per_type = per_provider.groupBy("w", "type").agg(
+        F.count(F.when(F.col("cur"), 1)).alias("providers"),
+        F.count(F.when(F.col("cur") & ~F.col("prev"), 1)).alias("entered"),
+        F.count(F.when(F.col("prev") & ~F.col("cur"), 1)).alias("left"),
+    )
+    return per_type.where(F.col("providers") > 0).select(
+        F.col("w").alias("window_start"), "type", "providers", "entered", "left"
+    )

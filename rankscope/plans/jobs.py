@@ -29,7 +29,6 @@ from rankscope.sources.tables import Tables
 TOP_COLUMNS = ["window_start", "window_end", "query_rank", "query", "hits"]
 MATRIX_COLUMNS = ["window_start", "window_end", "type", "name", "hit_rank", "n"]
 INGEST_COLUMNS = [*RECORD_KEY, "ts", "query"]
-REJECTED_COLUMNS = [*RECORD_KEY, "ts", "line", "reason"]
 RECORD_COLUMNS = ["key", "value", "partition", "window_end"]
 
 
@@ -83,19 +82,21 @@ def run_top_searches_report(
 ) -> None:
     """Top-k searches of every window into ``table`` (by UTC day of window end)."""
     counts = pop.windowed_query_counts(logs.accepted_searches(messages, config), config)
-    top = pop.top_queries(counts, config).withColumn("day", utc_date("window_end"))
-    sinks.overwrite_partitions(top, table, ["day"], compact=True)
-    rejected = logs.dedupe_records(logs.rejected_log_lines(logs.search_messages(messages, config), config))
-    sinks.overwrite_partitions(rejected.withColumn("day", utc_date("ts")), quarantine, ["day"])
+    top = pop.top_queries(counts, config).select(
+        *TOP_COLUMNS, utc_date("window_end").alias("day"), F.unix_millis("window_end").alias("window_end_ms")
+    )
+    # Partitioned by day, then by window, so a rerun replaces exactly the
+    # windows it recomputes and leaves the other windows of a day alone.
+    sinks.overwrite_partitions(top, table, ["day", "window_end_ms"], compact=True)
+    rejected = logs.rejected_log_lines(logs.search_messages(messages, config), config)
+    upsert_records(spark, rejected, quarantine, "ts")
 
 
 def top_searches_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most popular first-page searches of every sliding window."""
     out = new_work_dir(spark, "top-searches")
     run_top_searches_report(spark, Tables(spark, data_dir).request_log(), f"{out}/top", f"{out}/rejected")
-    return spark.read.parquet(f"{out}/top").select(
-        "window_start", "window_end", "query_rank", "query", "hits"
-    )
+    return spark.read.parquet(f"{out}/top").select(*TOP_COLUMNS)
 
 
 # --- window matrix ------------------------------------------------------------
@@ -229,8 +230,8 @@ def run_provider_rankings(
     """
     result = run_window_rank_matrix(spark, messages, replies, out, config)
     sinks.write_rankings(ranking_records(result.matrix, config), f"{out}/records")
-    rejected = logs.dedupe_records(logs.rejected_log_lines(logs.search_messages(messages, config), config))
-    sinks.overwrite_partitions(rejected.withColumn("day", utc_date("ts")), f"{out}/rejected", ["day"])
+    rejected = logs.rejected_log_lines(logs.search_messages(messages, config), config)
+    upsert_records(spark, rejected, f"{out}/rejected", "ts")
 
 
 def _rankings(spark: SparkSession, data_dir: str, config: RankingConfig, purpose: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rankscope.config import DEFAULT, RankingConfig
@@ -35,8 +37,6 @@ def rank_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_matrix_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix with every existing cell marked 1."""
-    import dataclasses
-
     return matrix(spark, data_dir, dataclasses.replace(DEFAULT, matrix_mode="presence"))
 
 
@@ -53,3 +53,8 @@ def provider_exposure_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank1_leaders_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window and type, the providers most often ranked first."""
     return rk.rank1_leaders_by_type(matrix(spark, data_dir))
+
+
+def provider_churn_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window and provider type: providers entering and leaving the report."""
+    return rk.provider_churn_by_type(matrix(spark, data_dir))

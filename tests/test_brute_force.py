@@ -123,3 +123,19 @@ def test_reply_coverage_by_window(spark, folder, chain):
         assert (g.top_rows, g.successful, g.unusable, g.failed, g.unanswered) == (
             c["top_rows"], c["successful"], c["unusable"], c["failed"], c["unanswered"]
         )
+
+
+def test_provider_churn_by_type(spark, folder, chain):
+    import datetime as dt
+
+    listed = {}
+    for (ws, we, typ, name, rank), n in brute.matrix(chain["hits"]).items():
+        if typ is not None:
+            listed.setdefault((ws, typ), set()).add(name)
+    got = {(r.window_start, r.type): (r.providers, r.entered, r.left)
+           for r in rankings.provider_churn_by_type(spark, folder).collect()}
+    want = {}
+    for (ws, typ), names in listed.items():
+        before = listed.get((ws - dt.timedelta(hours=6), typ), set())
+        want[(ws, typ)] = (len(names), len(names - before), len(before - names))
+    assert got == want
