@@ -27,6 +27,7 @@ def messages(spark, lines, start=0):
     return spark.createDataFrame(rows, MESSAGES)
 
 
+# Made up for the test: access-log lines of a search front end.
 LINE_CASES = [
     # (line, kept by substring, kept by token, extracted query or rejection reason)
     (f"GET /a=query&text=heart+doctor{C}&start=1{TRAILER}", True, True, f"/a=query&text=heart doctor{C}&start=1"),
@@ -125,6 +126,7 @@ def test_rewrite_cases(spark, keep_old_limit):
     assert got == [lit if keep_old_limit else default for _, default, lit in REWRITE_CASES]
 
 
+# Made up for the test: search-service replies with invented providers.
 def _hit(db, names):
     return (
         f"<autn:hit><autn:database>{db}</autn:database><autn:content><DOCUMENT>{names}</DOCUMENT>"
@@ -231,6 +233,7 @@ def test_as_of_choice_off_the_six_hour_grid(spark):
 
 
 def test_demo_report_value_and_routing(spark):
+    # Made up for the test: two invented physicians with the same position counts.
     cells = [(name, rank, n) for name in ("Provider A, MD", "Provider B, MD") for rank, n in ((1, 1), (30, 1), (4, 2))]
     matrix = spark.createDataFrame(
         [(W_END - dt.timedelta(hours=12), W_END, "PHY", name, rank, n) for name, rank, n in cells],
@@ -264,6 +267,7 @@ def test_route_partitions_rules(spark):
 
 
 def test_published_report_shapes(spark):
+    # Made up for the test: report records, several deliberately malformed.
     values = [
         '{"_id":"17","type":"PHY","rankings":[{"name":"A","positionCounts":["1$2"]}],"extra":1}',
         '{"_id":17,"type":"PHY","rankings":[]}',

@@ -58,6 +58,7 @@ def test_strict_mode_drops_windows_with_failed_calls(spark, sf_dir, scratch):
 
 
 def test_upsert_twice_is_stable(spark, small_dir, scratch):
+    # Made up for the test: two history reports and two new ones.
     history = spark.createDataFrame(
         [("PHY", 1, "{}"), ("DEN", 2, "{}")], "type string, report_id long, msg_value string"
     )
@@ -108,6 +109,7 @@ def _write_rows(spark, folder, name, rows):
 
 def test_windowed_counts_stream_restarts_from_checkpoint(spark, scratch):
     """Three runs on one checkpoint: state survives restarts and no window is emitted twice."""
+    # Made up for the test: searches arriving over three runs.
     day = dt.datetime(2024, 1, 1, tzinfo=UTC)
     src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     os.makedirs(src)
