@@ -60,21 +60,26 @@ def distinct_replay_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def replay_requests(requests: DataFrame, replies: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
+def replay_requests(
+    requests: DataFrame, replies: DataFrame, config: RankingConfig = DEFAULT, write_requests: bool = True
+) -> DataFrame:
     """Each top-query row with the reply chosen as of its window's end.
 
     The chosen reply has the greatest ``answered_at`` not after
     ``window_end``; among distinct replies at the same instant the greatest
     body (null lowest), then the greatest error_kind wins.  Exact repeats count
     once.  Unanswered rows keep ``answered = false`` and null reply fields.
-    ``window_end`` must come from the windows of ``config``.
+    ``window_end`` must come from the windows of ``config``.  Pass
+    ``write_requests=False`` when ``requests`` is already cheap to read twice
+    (persisted, or read from files).
     """
     slide = duration_micros(config.slide)
     offset = duration_micros(config.window) % slide
     # The top requests are read twice - to pick the replies worth shuffling
     # and to merge with them - so they are written once (k rows per window)
     # instead of recomputing the log aggregation behind them.
-    requests = materialize(requests, "top-requests")
+    if write_requests:
+        requests = materialize(requests, "top-requests")
     needed = requests.select("request").distinct()
     # Only replies to requests some window needs; AQE broadcasts the needed
     # set when its runtime size is small and shuffles both sides otherwise.

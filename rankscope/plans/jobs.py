@@ -128,7 +128,7 @@ def replay_counts(
     failed call yields no matrix rows and is listed in ``aborted``.
     """
     requests = replay.rewrite_requests(pop.top_queries(counts, config), config)
-    replayed = replay.replay_requests(requests, replies, config)
+    replayed = replay.replay_requests(requests, replies, config, write_requests=cut_lineage)
     if cut_lineage:
         replayed = materialize(replayed, "replayed")
 

@@ -94,6 +94,8 @@ def start_top_queries(
     """Rank each closed window and write its top list, one partition per window."""
 
     def rank(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         top = pop.top_queries(batch, config).withColumn("window_end_ms", F.unix_millis("window_end"))
         sinks.overwrite_partitions(top, table, ["window_end_ms"], compact=True)
 
@@ -156,12 +158,20 @@ def start_provider_rankings(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        result = jobs.replay_counts(batch, replies, config, cut_lineage=False)
-        records = jobs.ranking_records(result.matrix, config)
-        if sink_format == "kafka":
-            sinks.write_rankings(records, out, fmt="kafka", topic=topic, options=sink_options)
-        else:
-            sinks.write_rankings(records, f"{out}/records", fmt=sink_format)
+        # The closed windows of one micro-batch are few and are read several
+        # times below, so they are kept in memory for the batch.
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            result = jobs.replay_counts(batch, replies, config, cut_lineage=False)
+            records = jobs.ranking_records(result.matrix, config)
+            if sink_format == "kafka":
+                sinks.write_rankings(records, out, fmt="kafka", topic=topic, options=sink_options)
+            else:
+                sinks.write_rankings(records, f"{out}/records", fmt=sink_format)
+        finally:
+            batch.unpersist()
 
     writer = (
         windowed_count_stream(messages, config)
