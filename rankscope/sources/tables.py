@@ -75,6 +75,22 @@ def read_search_replies(spark: SparkSession, source: str, *, fmt: str = "parquet
     return spark.read.format(fmt).schema(SEARCH_REPLIES).load(source)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a batch scan that has fewer splits than task slots.
+
+    A parquet row group is the smallest scan split, so a table stored as one
+    row group is read by one task, and the decoding after the scan would run
+    in that task too.  Such a table is small by construction, and a
+    round-robin repartition lets every slot decode a share of it (filters on
+    the raw bytes still run in the scan).  A scan with enough splits - any
+    large table - is returned unchanged, with no shuffle added.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 class Tables:
     """The three input tables of one data folder."""
 
@@ -86,7 +102,8 @@ class Tables:
         return f"{self.data_dir}/{name}.parquet"
 
     def request_log(self, streaming: bool = False) -> DataFrame:
-        return read_log_stream(self.spark, self.path("request_log"), streaming=streaming)
+        df = read_log_stream(self.spark, self.path("request_log"), streaming=streaming)
+        return df if streaming else spread_small_scan(df)
 
     def search_replies(self) -> DataFrame:
         return read_search_replies(self.spark, self.path("search_replies"))
