@@ -46,14 +46,14 @@ def upsert_records(spark: SparkSession, new: DataFrame, path: str, day_col: str)
     """Add rows whose topic coordinates the table at ``path`` lacks.
 
     Records are immutable, so an upsert on the coordinates only ever inserts.
-    The new rows are materialized after the anti-join, so the write never
-    reads the folder it writes to.  Partitioned by UTC ``day``.
+    When the table exists, the new rows are materialized after the anti-join,
+    so the write never reads the folder it writes to.  Partitioned by UTC ``day``.
     """
     new = new.withColumn("day", utc_date(day_col)).dropDuplicates(RECORD_KEY)
     existing = _read_or_none(spark, path)
     if existing is not None:
         new = new.join(existing.select("day", *RECORD_KEY), ["day", *RECORD_KEY], "left_anti")
-    new = materialize(new, "upsert-rows")
+        new = materialize(new, "upsert-rows")
     new.write.mode("append").partitionBy("day").parquet(path)
 
 
@@ -165,9 +165,12 @@ def replay_counts(
 def run_window_rank_matrix(
     spark: SparkSession, messages: DataFrame, replies: DataFrame, out: str, config: RankingConfig = DEFAULT
 ) -> WindowReplay:
-    """Write the matrix, the issues and the aborted windows, partitioned by window end."""
+    """Write the matrix, the issues and (in strict mode) the aborted windows by window end."""
     result = replay_windows(messages, replies, config)
-    for name, df in (("matrix", result.matrix), ("issues", result.issues), ("aborted", result.aborted)):
+    outputs = [("matrix", result.matrix), ("issues", result.issues)]
+    if config.on_error == "fail":
+        outputs.append(("aborted", result.aborted))
+    for name, df in outputs:
         sinks.overwrite_partitions(
             df.withColumn("window_end_ms", F.unix_millis("window_end")),
             f"{out}/{name}",
