@@ -2,9 +2,8 @@
 
 The steps are narrow (row-local) column expressions, so Catalyst pipelines
 them into one whole-stage-codegen span over the scan.  The only shuffle is
-the de-duplication of re-delivered records on their topic coordinates; it
-runs after filtering and decoding so that it moves the short query text and
-not the raw message.
+the de-duplication of re-delivered records; it runs after filtering and
+decoding so that it moves the short query text and not the raw message.
 """
 
 from __future__ import annotations
@@ -16,8 +15,6 @@ from rankscope.config import DEFAULT, RankingConfig
 from rankscope.functions import text
 from rankscope.schemas import RECORD_KEY
 
-LINE_COLUMNS = [*RECORD_KEY, "ts", "line"]
-
 
 def decode_lines(messages: DataFrame) -> DataFrame:
     """Message value as UTF-8 text with the record time; the key is dropped.

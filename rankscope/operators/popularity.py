@@ -18,9 +18,13 @@ from rankscope.config import DEFAULT, RankingConfig, materialize
 WINDOW = ["window_start", "window_end"]
 
 
-def dedupe_queries(searches: DataFrame) -> DataFrame:
-    """One row per distinct query string with ``hits``, its number of searches."""
-    return searches.groupBy("query").agg(F.count(F.lit(1)).alias("hits"))
+def dedupe_queries(searches: DataFrame, by: tuple = ()) -> DataFrame:
+    """One row per distinct query string (within ``by``) with its ``hits``.
+
+    Identical searches are counted, never dropped: repeated searches are
+    what popularity measures.
+    """
+    return searches.groupBy(*by, "query").agg(F.count(F.lit(1)).alias("hits"))
 
 
 def with_windows(searches: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
