@@ -290,7 +290,11 @@ def replay_via_service(
     their kind and never stop the other requests.
     """
     requests = materialize(requests, "service-requests")
-    answers = call_service(requests, fetch, timeout_s=timeout_s, concurrency=concurrency)
+    # The answers are written once, so re-reading them (or recomputing a lost
+    # partition downstream) never calls the service a second time.
+    answers = materialize(
+        call_service(requests, fetch, timeout_s=timeout_s, concurrency=concurrency), "service-answers"
+    )
     return requests.join(answers, "request", "left").withColumn(
         "answered", F.col("answered_at").isNotNull()
     )
