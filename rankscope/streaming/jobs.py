@@ -52,8 +52,10 @@ def _trigger(writer, available_now: bool, interval: str):
 def accepted_search_stream(messages: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
     """Accepted searches of a message stream with the event-time watermark.
 
-    Re-delivered records are dropped within the watermark; a copy arriving
-    after the watermark has passed its time is late data and is dropped too.
+    Re-delivered records are dropped while their key is held in state.  The
+    de-duplication treats any record whose time is already behind the
+    watermark as late and drops it, even when a window holding it is still
+    open, so the watermark delay is the lateness a record may have.
     """
     accepted = logs.extract_queries(logs.search_messages(messages, config), config)
     return accepted.withWatermark("ts", config.watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
