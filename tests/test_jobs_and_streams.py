@@ -191,3 +191,28 @@ def test_kafka_sink_options():
         "kafka.acks": "1", "kafka.retries": "3", "kafka.linger.ms": "5",
         "kafka.bootstrap.servers": "broker1:9092,broker2:9092", "topic": "provider-rankings",
     }
+
+
+def test_command_line_backfill(spark, small_dir, scratch):
+    from rankscope.__main__ import main
+
+    main(["backfill", "--log", f"{small_dir}/request_log.parquet",
+          "--replies", f"{small_dir}/search_replies.parquet", "--out", scratch])
+    got = sorted((r.key, r.value) for r in sinks.read_rankings(spark, f"{scratch}/records").collect())
+    assert got == sorted((r.key, r.value) for r in reports.records(spark, small_dir).collect())
+
+
+def test_ingest_stream_restart_repeats_nothing(spark, small_dir, scratch):
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    log = spark.read.parquet(f"{small_dir}/request_log.parquet")
+    first, second = log.randomSplit([0.5, 0.5], seed=7)
+    first.write.parquet(f"{src}/part1")
+    for step in (1, 2):
+        if step == 2:
+            second.write.parquet(f"{src}/part2")
+        stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true").parquet(src)
+        sj.start_search_log_ingest(stream, f"{scratch}/t", f"{scratch}/q", f"{scratch}/ck").awaitTermination()
+    table = spark.read.parquet(f"{scratch}/t")
+    assert table.count() == table.select("topic", "topic_partition", "record_offset").distinct().count()
+    assert table.count() == extract_queries(spark, small_dir).count()
