@@ -32,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--checkpoint", help="checkpoint folder of the streaming job")
     p.add_argument("--sink-format", default="parquet")
     p.add_argument("--sink-topic")
-    p.add_argument("--literal", action="store_true", help="the original job's literal choices")
+    p.add_argument("--literal", action="store_true", help="the earlier publisher's literal choices")
     p.add_argument("--strict", action="store_true", help="a failed service call stops its window")
     p.add_argument("--trigger", default="10 seconds", help="micro-batch interval of the stream")
     p.add_argument("--once", action="store_true", help="process what is available, then stop")

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 # Search-parameter tokens a first-page query search must carry.
 SEARCH_TOKENS = ("a=query", "combine=fieldcheck", "start=1")
-# The same markers as plain substrings, as the original filter tested them.
+# The same markers as plain substrings, as the earlier publisher tested them.
 SEARCH_SUBSTRINGS = ("combine=fieldcheck", "&start=1", "a=query")
 
 
@@ -26,7 +26,7 @@ class RankingConfig:
     ``watermark``       how late a record may arrive in the streaming job.
     ``k``               queries kept per window.
     ``max_results``     result limit written into the replayed request.
-    ``keep_old_limit``  keep the stranded old limit, as the original rewrite did.
+    ``keep_old_limit``  keep the stranded old limit, as the earlier publisher did.
     ``matrix_mode``     "count" (real counts) or "presence" (every cell is 1).
     ``partitions``      partition count of the output topic.
     ``on_error``        "skip" failed service calls, or "fail" the whole window.
@@ -48,7 +48,7 @@ class RankingConfig:
     substrings: tuple = field(default=SEARCH_SUBSTRINGS)
 
     def literal(self) -> "RankingConfig":
-        """The original code's literal choices, for parity checks."""
+        """The earlier publisher's literal choices, to compare with its reports."""
         return dataclasses.replace(
             self, match="substring", keep_old_limit=True, matrix_mode="presence"
         )

@@ -28,7 +28,7 @@ def rank_matrix(classified: DataFrame, mode: str = "count") -> DataFrame:
     """How many of a window's top queries list each provider at each rank.
 
     ``mode="count"`` counts hits; ``mode="presence"`` marks every existing
-    cell with 1, as the original counter did.  Unclassified providers stay
+    cell with 1, as the earlier publisher did.  Unclassified providers stay
     with a null type.  Not weighted by query popularity.
     """
     if mode not in ("count", "presence"):

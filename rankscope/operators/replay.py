@@ -1,7 +1,7 @@
 """Replay of each window's top queries against the search service's replies.
 
-The original job called the service serially from the driver for every top
-query.  Here the lookup is a distributed as-of join: each top-query row gets
+Calling the service serially for every top query does not scale with the
+number of windows.  Here the lookup is a distributed as-of join: each top-query row gets
 the latest recorded reply answered at or before its window's end.
 
 The as-of join never pairs every reply of a request with every window of it.
@@ -36,7 +36,7 @@ def rewrite_requests(top: DataFrame, config: RankingConfig = DEFAULT) -> DataFra
 
     Four ordered replace-alls: ``/a=query`` becomes ``query``; the result
     limit becomes ``config.max_results`` (``keep_old_limit`` strands the old
-    value after it, as the original code did); the printed fields become
+    value after it, as the earlier publisher did); the printed fields become
     ``NAME``; the response format becomes XML.  Absent parameters are not added.
     """
     n = config.max_results

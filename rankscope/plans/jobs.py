@@ -250,7 +250,7 @@ def provider_rankings_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_rankings_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking job with the original code's literal choices."""
+    """The ranking job with the earlier publisher's literal choices."""
     return _rankings(spark, data_dir, DEFAULT.literal(), "literal")
 
 
