@@ -9,6 +9,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+from rankscope.functions.replies import LAYOUT, ReplyLayout
+
 # Search-parameter tokens a first-page query search must carry.
 SEARCH_TOKENS = ("a=query", "combine=fieldcheck", "start=1")
 # The same markers as plain substrings, as the earlier publisher tested them.
@@ -30,6 +32,7 @@ class RankingConfig:
     ``matrix_mode``     "count" (real counts) or "presence" (every cell is 1).
     ``partitions``      partition count of the output topic.
     ``on_error``        "skip" failed service calls, or "fail" the whole window.
+    ``reply_layout``    element names and success value of the service's replies.
     """
 
     match: str = "token"
@@ -46,6 +49,7 @@ class RankingConfig:
     on_error: str = "skip"
     tokens: tuple = field(default=SEARCH_TOKENS)
     substrings: tuple = field(default=SEARCH_SUBSTRINGS)
+    reply_layout: ReplyLayout = field(default=LAYOUT)
 
     def literal(self) -> "RankingConfig":
         """The earlier publisher's literal choices, to compare with its reports."""

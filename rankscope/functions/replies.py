@@ -1,25 +1,52 @@
 """Search-service replies: XML shape, status and ranked hits.
 
-A reply is parsed once with Spark's built-in ``from_xml`` into the few fields
-the ranking needs.  ``NAME`` and ``autn:database`` are declared as arrays so
-that the first of repeated elements wins (a scalar keeps the last one), and
-surrounding spaces are kept because they are part of provider names.
+A reply is parsed once with Spark's built-in ``from_xml`` and reduced to a
+small normalized struct: ``malformed``, ``success`` and the ordered ``hits``
+with the ``name`` and ``collection`` of each.  The element names and the
+success value come from a :class:`ReplyLayout`.  Name and collection
+elements are declared as arrays so that the first of repeated elements wins
+(a scalar keeps the last one), and surrounding spaces are kept because they
+are part of provider names.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HIT = "autn:hit"
 
-REPLY_SCHEMA = (
-    "response string, "
-    "responsedata struct<`autn:hit`: array<struct<"
-    "`autn:database`: array<string>, "
-    "`autn:content`: struct<DOCUMENT: array<struct<NAME: array<string>>>>>>>, "
-    "_corrupt_record string"
-)
+@dataclass(frozen=True)
+class ReplyLayout:
+    """Element names of a reply and the status text that means success.
+
+    The defaults describe the service's XML replies: the root holds
+    ``response`` (the status) and ``responsedata``, whose ``autn:hit``
+    children each carry ``autn:database`` (the collection) and
+    ``autn:content/DOCUMENT/NAME`` (the provider name).
+    """
+
+    status: str = "response"
+    success: str = "SUCCESS"
+    data: str = "responsedata"
+    hit: str = "autn:hit"
+    collection: str = "autn:database"
+    content: str = "autn:content"
+    document: str = "DOCUMENT"
+    name: str = "NAME"
+
+    def schema(self) -> str:
+        return (
+            f"`{self.status}` string, "
+            f"`{self.data}` struct<`{self.hit}`: array<struct<"
+            f"`{self.collection}`: array<string>, "
+            f"`{self.content}`: struct<`{self.document}`: array<struct<`{self.name}`: array<string>>>>>>>, "
+            "_corrupt_record string"
+        )
+
+
+LAYOUT = ReplyLayout()
 
 _XML_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -28,49 +55,70 @@ _XML_OPTIONS = {
 }
 
 
-def parse_reply(body: Column) -> Column:
-    """The reply as a struct; ``_corrupt_record`` is set when it is not XML."""
-    return F.from_xml(body, REPLY_SCHEMA, _XML_OPTIONS)
+def _first_text(values: Column) -> Column:
+    """The first of repeated elements; null when absent or empty."""
+    return F.nullif(F.get(values, 0), F.lit(""))
+
+
+def parse_reply(body: Column, layout: ReplyLayout = LAYOUT) -> Column:
+    """The reply as ``struct<malformed, success, hits: array<struct<name, collection>>>``.
+
+    ``malformed``: the body is null or not well-formed XML.  ``success``: the
+    root's status child reads the success value (surrounding white space
+    ignored).  ``hits`` keeps document order; other elements between hits
+    take no place in it.
+    """
+    p = F.from_xml(body, layout.schema(), _XML_OPTIONS)
+    status = p[layout.status].rlike(r"^\s*\Q" + layout.success + r"\E\s*$")
+
+    def hit_fields(h: Column) -> Column:
+        docs = h[layout.content][layout.document]
+        names = F.flatten(F.filter(F.transform(docs, lambda d: d[layout.name]), lambda n: n.isNotNull()))
+        return F.struct(_first_text(names).alias("name"), _first_text(h[layout.collection]).alias("collection"))
+
+    return F.struct(
+        (p.isNull() | p["_corrupt_record"].isNotNull()).alias("malformed"),
+        F.coalesce(status, F.lit(False)).alias("success"),
+        F.transform(p[layout.data][layout.hit], hit_fields).alias("hits"),
+    )
 
 
-def with_parsed(df, body: str = "body"):
+def with_parsed(df, body: str = "body", layout: ReplyLayout = LAYOUT):
     """``df`` with a ``parsed`` column holding the reply parsed once.
 
     The parse is emitted through a one-element inline, which keeps Catalyst
     from copying the parse into every later filter that reads ``parsed``.
     """
-    parsed = F.struct(parse_reply(F.col(body)).alias("parsed"))
+    parsed = F.struct(parse_reply(F.col(body), layout).alias("parsed"))
     return df.select(*df.columns, F.inline(F.array(parsed)))
 
 
 def is_malformed(parsed: Column) -> Column:
     """True for a null body or one that is not well-formed XML."""
-    return parsed.isNull() | parsed["_corrupt_record"].isNotNull()
+    return parsed["malformed"]
 
 
 def is_success(parsed: Column) -> Column:
-    """True when the root's ``response`` child reads ``SUCCESS`` (spaces ignored)."""
-    return F.coalesce(parsed["response"].rlike(r"^\s*SUCCESS\s*$"), F.lit(False))
+    """True when the reply's status reads the success value."""
+    return parsed["success"]
 
 
 def hits(parsed: Column) -> Column:
-    """The ``autn:hit`` children of ``responsedata`` in document order."""
-    return parsed["responsedata"][HIT]
+    """The reply's hits in document order."""
+    return parsed["hits"]
 
 
 def hit_count(parsed: Column) -> Column:
-    """Number of ``autn:hit`` children of ``responsedata`` (0 when none)."""
+    """Number of hits (0 when none)."""
     h = hits(parsed)
     return F.when(h.isNull(), F.lit(0)).otherwise(F.size(h))
 
 
 def hit_name(hit: Column) -> Column:
-    """Text of the hit's first ``NAME``; null when absent or empty."""
-    docs = hit["autn:content"]["DOCUMENT"]
-    names = F.flatten(F.filter(F.transform(docs, lambda d: d["NAME"]), lambda n: n.isNotNull()))
-    return F.nullif(F.get(names, 0), F.lit(""))
+    """Text of the hit's first name element; null when absent or empty."""
+    return hit["name"]
 
 
 def hit_collection(hit: Column) -> Column:
-    """Text of the hit's first ``autn:database``; null when absent or empty."""
-    return F.nullif(F.get(hit["autn:database"], 0), F.lit(""))
+    """Text of the hit's first collection element; null when absent or empty."""
+    return hit["collection"]

@@ -185,7 +185,7 @@ def query_rank_history(top: DataFrame) -> DataFrame:
     )
 
 
-def successful_replies(replies: DataFrame) -> DataFrame:
+def successful_replies(replies: DataFrame, layout: xml.ReplyLayout = xml.LAYOUT) -> DataFrame:
     """Distinct recorded replies that are not failures and report success.
 
     Adds ``reply_id`` (unique per distinct reply) and the parsed ``parsed``.
@@ -193,7 +193,7 @@ def successful_replies(replies: DataFrame) -> DataFrame:
     distinct = replies.where(F.col("error_kind").isNull()).dropDuplicates(
         ["request", "answered_at", "body", "error_kind"]
     )
-    parsed = xml.with_parsed(distinct)
+    parsed = xml.with_parsed(distinct, layout=layout)
     return parsed.where(~xml.is_malformed(F.col("parsed")) & xml.is_success(F.col("parsed"))).withColumn(
         "reply_id", F.monotonically_increasing_id()
     )

@@ -108,9 +108,9 @@ def replay_requests(
     )
 
 
-def with_parsed_reply(replayed: DataFrame) -> DataFrame:
+def with_parsed_reply(replayed: DataFrame, layout: xml.ReplyLayout = xml.LAYOUT) -> DataFrame:
     """Add ``parsed``: the chosen reply body parsed as XML."""
-    return xml.with_parsed(replayed)
+    return xml.with_parsed(replayed, layout=layout)
 
 
 def replay_failures(replayed: DataFrame) -> DataFrame:
@@ -120,26 +120,26 @@ def replay_failures(replayed: DataFrame) -> DataFrame:
     )
 
 
-def _usable(replayed: DataFrame) -> DataFrame:
-    return with_parsed_reply(
-        replayed.where(F.col("answered") & F.col("error_kind").isNull())
-    )
+def _usable(replayed: DataFrame, layout: xml.ReplyLayout) -> DataFrame:
+    return with_parsed_reply(replayed.where(F.col("answered") & F.col("error_kind").isNull()), layout)
 
 
-def filter_successful_responses(replayed: DataFrame, keep_parsed: bool = False) -> DataFrame:
+def filter_successful_responses(
+    replayed: DataFrame, keep_parsed: bool = False, layout: xml.ReplyLayout = xml.LAYOUT
+) -> DataFrame:
     """Answered, not failed, well-formed replies whose status is SUCCESS."""
     p = F.col("parsed")
-    ok = _usable(replayed).where(~xml.is_malformed(p) & xml.is_success(p))
+    ok = _usable(replayed, layout).where(~xml.is_malformed(p) & xml.is_success(p))
     cols = [*TOP_COLUMNS, "request", "answered_at", "body"]
     return ok.select(*cols, "parsed") if keep_parsed else ok.select(*cols)
 
 
-def rejected_responses(replayed: DataFrame) -> DataFrame:
+def rejected_responses(replayed: DataFrame, layout: xml.ReplyLayout = xml.LAYOUT) -> DataFrame:
     """Answered, not failed replies that cannot be used, with the reason."""
     p = F.col("parsed")
     reason = F.when(xml.is_malformed(p), F.lit("malformed")).otherwise(F.lit("not_success"))
     return (
-        _usable(replayed)
+        _usable(replayed, layout)
         .where(xml.is_malformed(p) | ~xml.is_success(p))
         .select(*TOP_COLUMNS, "request", "answered_at", reason.alias("reason"))
     )
@@ -300,7 +300,7 @@ def replay_via_service(
     )
 
 
-def reply_coverage(replayed: DataFrame) -> DataFrame:
+def reply_coverage(replayed: DataFrame, layout: xml.ReplyLayout = xml.LAYOUT) -> DataFrame:
     """Per window, how its top requests fared against the replies.
 
     ``top_rows`` splits into ``successful``, ``unusable`` (malformed or not
@@ -314,7 +314,7 @@ def reply_coverage(replayed: DataFrame) -> DataFrame:
         .when(usable, F.lit("successful"))
         .otherwise(F.lit("unusable"))
     )
-    rows = with_parsed_reply(replayed).select("window_start", "window_end", outcome.alias("outcome"))
+    rows = with_parsed_reply(replayed, layout).select("window_start", "window_end", outcome.alias("outcome"))
     return rows.groupBy("window_start", "window_end").agg(
         F.count(F.lit(1)).alias("top_rows"),
         *[

@@ -142,7 +142,7 @@ def replay_counts(
     else:
         raise ValueError(f"unknown on_error {config.on_error!r}")
 
-    successful = replay.filter_successful_responses(usable, keep_parsed=True)
+    successful = replay.filter_successful_responses(usable, keep_parsed=True, layout=config.reply_layout)
     classified = rankings.classify_providers(replay.explode_ranked_hits(successful))
     matrix = rankings.rank_matrix(classified, config.matrix_mode).select(*MATRIX_COLUMNS)
 
@@ -154,7 +154,7 @@ def replay_counts(
         .when(~xml.is_success(p), F.lit("not_success"))
     )
     issues = (
-        replay.with_parsed_reply(replayed)
+        replay.with_parsed_reply(replayed, config.reply_layout)
         .withColumn("issue", issue)
         .where(F.col("issue").isNotNull())
         .select("window_start", "window_end", "query_rank", "query", "request", "issue", "error_kind")

@@ -126,7 +126,9 @@ def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_hits(spark: SparkSession, data_dir: str, config: RankingConfig = DEFAULT) -> DataFrame:
-    successful = rp.filter_successful_responses(replayed(spark, data_dir, config), keep_parsed=True)
+    successful = rp.filter_successful_responses(
+        replayed(spark, data_dir, config), keep_parsed=True, layout=config.reply_layout
+    )
     return rp.explode_ranked_hits(successful)
 
 

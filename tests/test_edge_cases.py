@@ -301,3 +301,19 @@ def test_late_records_blocks_equal_one_scan(spark):
     blocked = sorted(audit.late_records(df, block_size=7).collect())
     assert whole == blocked and len(whole) == 2 * 5
     assert {r.lag_seconds for r in whole} == {2 * 3600 - 60}
+
+
+def test_custom_reply_layout(spark):
+    from rankscope.functions.replies import ReplyLayout
+
+    layout = ReplyLayout(status="status", success="OK", data="data", hit="hit", collection="coll",
+                         content="content", document="doc", name="n")
+    # Made up for the test: a reply in another layout.
+    body = ("<r><status> OK </status><data><hit><coll>HCP_PRVDR_R</coll><content><doc><n>Corner Drugs</n>"
+            "</doc></content></hit><x/><hit><coll>C2</coll></hit></data></r>")
+    replayed = _replayed(spark, [body, _body([])])
+    ok = replay.filter_successful_responses(replayed, keep_parsed=True, layout=layout)
+    hits = [(r.query_rank, r.hit_rank, r.name, r.collection) for r in replay.explode_ranked_hits(ok).collect()]
+    assert sorted(hits) == [(1, 1, "Corner Drugs", "HCP_PRVDR_R"), (1, 2, None, "C2")]
+    rejected = {r.query_rank: r.reason for r in replay.rejected_responses(replayed, layout=layout).collect()}
+    assert rejected == {2: "not_success"}
