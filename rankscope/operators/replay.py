@@ -222,7 +222,7 @@ class ServerUnavailable(ServiceFailure):
     kind = "server_unavailable"
 
 
-def failure_kind(exc: BaseException) -> str:
+def failure_kind(exc: Exception) -> str:
     """Failure kind of an exception raised while calling the service."""
     if isinstance(exc, ServiceFailure):
         return exc.kind
@@ -260,7 +260,7 @@ def call_service(
                     future = pool.submit(fetch, req)
                     try:
                         body = future.result(timeout=timeout_s)
-                    except BaseException as exc:
+                    except Exception as exc:
                         kind = failure_kind(exc)
                         if not future.done():
                             # A hung call keeps its worker; give later calls a fresh one.
