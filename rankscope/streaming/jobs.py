@@ -61,9 +61,40 @@ def accepted_search_stream(messages: DataFrame, config: RankingConfig = DEFAULT)
     return accepted.withWatermark("ts", config.watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
-def windowed_count_stream(messages: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
-    """Sliding-window query counts of a message stream (append mode ready)."""
-    return pop.windowed_query_counts(accepted_search_stream(messages, config), config)
+def windowed_count_stream(
+    messages: DataFrame, config: RankingConfig = DEFAULT, dedupe: str = "window"
+) -> DataFrame:
+    """Sliding-window query counts of a message stream (append mode ready).
+
+    ``dedupe="window"`` (default) counts each record once per window with two
+    chained window aggregations: the first keeps one state entry per window,
+    query and record until the window closes, the second counts those
+    entries.  A record later than the watermark still counts in every window
+    that is open, exactly as in the batch counts.  ``dedupe="watermark"``
+    keeps record keys only for the watermark delay - far less state - but
+    drops any record already behind the watermark (see
+    :func:`accepted_search_stream`).
+    """
+    if dedupe == "watermark":
+        return pop.windowed_query_counts(accepted_search_stream(messages, config), config)
+    if dedupe != "window":
+        raise ValueError(f"unknown dedupe mode {dedupe!r}")
+    accepted = logs.extract_queries(logs.search_messages(messages, config), config).withWatermark(
+        "ts", config.watermark
+    )
+    per_record = accepted.groupBy(
+        F.window("ts", config.window, config.slide).alias("window"), "query", *RECORD_KEY
+    ).agg(F.count(F.lit(1)).alias("copies"))
+    return (
+        per_record.groupBy("window", "query")
+        .agg(F.count(F.lit(1)).alias("hits"))
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "query",
+            "hits",
+        )
+    )
 
 
 def start_windowed_query_counts(

@@ -216,3 +216,37 @@ def test_ingest_stream_restart_repeats_nothing(spark, small_dir, scratch):
     table = spark.read.parquet(f"{scratch}/t")
     assert table.count() == table.select("topic", "topic_partition", "record_offset").distinct().count()
     assert table.count() == extract_queries(spark, small_dir).count()
+
+
+@pytest.mark.parametrize("dedupe", ["window", "watermark"])
+def test_stream_dedupe_modes_with_late_and_repeated_records(spark, scratch, dedupe):
+    from rankscope.schemas import MESSAGES
+
+    day = dt.datetime(2024, 1, 1, tzinfo=UTC)
+
+    def line(text):
+        # Made up for the test: a search line with a 14-character trailer.
+        return f"GET /a=query&text={text}&combine=fieldcheck&start=1 (192.0.2.100)".encode()
+
+    runs = [
+        [("t", 0, 1, day + dt.timedelta(hours=12), 0, None, line("a")),
+         ("t", 0, 1, day + dt.timedelta(hours=12), 0, None, line("a"))],
+        [("t", 0, 2, day + dt.timedelta(hours=11), 0, None, line("b")),
+         ("t", 0, 1, day + dt.timedelta(hours=12), 0, None, line("a"))],
+        [("t", 0, 3, day + dt.timedelta(hours=30), 0, None, line("c"))],
+    ]
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    for i, rows in enumerate(runs):
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.parquet(f"{src}/b{i}")
+        stream = spark.readStream.schema(MESSAGES).option("recursiveFileLookup", "true").parquet(src)
+        q = (
+            sj.windowed_count_stream(stream, dedupe=dedupe).writeStream.outputMode("append")
+            .format("parquet").option("path", out).option("checkpointLocation", ckpt)
+            .trigger(availableNow=True).start()
+        )
+        q.awaitTermination()
+    got = sorted((r.window_start.hour, r.query.split("text=")[1][0], r.hits) for r in spark.read.parquet(out).collect())
+    if dedupe == "window":
+        assert got == [(0, "b", 1), (6, "a", 1), (6, "b", 1), (12, "a", 1)]
+    else:
+        assert got == [(6, "a", 1), (12, "a", 1)]
