@@ -1,0 +1 @@
+"""Named queries over a folder of tables, and the batch jobs that write their outputs."""

@@ -1,0 +1 @@
+"""Structured Streaming forms of the ingest, popularity and ranking jobs."""
