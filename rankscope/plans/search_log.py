@@ -116,8 +116,12 @@ def extract_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_searches(spark: SparkSession, data_dir: str, config: RankingConfig = DEFAULT) -> DataFrame:
-    """Log lines that are first-page query searches, by whole tokens."""
-    return logs.filter_searches(extract_log_lines(spark, data_dir), config)
+    """Log lines that are first-page query searches, by whole tokens.
+
+    Filtered before the de-duplication, so only search lines are shuffled.
+    """
+    messages = Tables(spark, data_dir).request_log()
+    return logs.dedupe_records(logs.search_messages(messages, config))
 
 
 def filter_searches_substring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +136,8 @@ def extract_queries(spark: SparkSession, data_dir: str, config: RankingConfig =
 
 def rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search lines that cannot be decoded into a query, with the reason."""
-    return logs.rejected_log_lines(filter_searches(spark, data_dir))
+    messages = Tables(spark, data_dir).request_log()
+    return logs.dedupe_records(logs.rejected_log_lines(logs.search_messages(messages)))
 
 
 def dedupe_queries(spark: SparkSession, data_dir: str) -> DataFrame:
