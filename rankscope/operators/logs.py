@@ -139,14 +139,22 @@ def record_outcomes(messages: DataFrame, config: RankingConfig = DEFAULT) -> Dat
     ``null_value``, ``not_search`` (fails the filter), ``bad_escape``,
     ``too_short`` or ``accepted``.
     """
-    line = text.utf8_text(F.col("msg_value"))
+    raw = F.col("msg_value").cast("string")
+    is_search = F.coalesce(
+        text.search_predicate(raw, config.match, config.tokens, config.substrings), F.lit(False)
+    )
+    # Only search lines are repaired and decoded; the others keep a null line.
+    line = F.when(is_search, text.utf8_text(F.col("msg_value")))
     checked = with_query(
-        messages.select(*RECORD_KEY, "record_ts", "msg_value", line.alias("line")), config
+        messages.select(
+            *RECORD_KEY, "record_ts", F.col("msg_value").isNull().alias("is_null"),
+            is_search.alias("is_search"), line.alias("line"),
+        ),
+        config,
     )
-    is_search = text.search_predicate(F.col("line"), config.match, config.tokens, config.substrings)
     outcome = (
-        F.when(F.col("msg_value").isNull(), F.lit("null_value"))
-        .when(~is_search, F.lit("not_search"))
+        F.when(F.col("is_null"), F.lit("null_value"))
+        .when(~F.col("is_search"), F.lit("not_search"))
         .when(F.col("reason").isNotNull(), F.col("reason"))
         .otherwise(F.lit("accepted"))
     )
