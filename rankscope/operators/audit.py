@@ -217,3 +217,22 @@ def reply_hit_depth(successful: DataFrame) -> DataFrame:
     return successful.groupBy(xml.hit_count(F.col("parsed")).cast("int").alias("hit_count")).agg(
         F.count(F.lit(1)).alias("replies")
     )
+
+
+def late_searches_by_window(searches: DataFrame, late: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
+    """Per window: accepted searches, how many of them arrived late, and the share.
+
+    ``late`` lists late records (:func:`late_records`).  A window with a high
+    share loses searches in a stream whose watermark is shorter than the lag.
+    """
+    from rankscope.operators.popularity import with_windows
+
+    flagged = searches.join(
+        late.select(*RECORD_KEY).withColumn("_late", F.lit(True)), RECORD_KEY, "left"
+    )
+    return (
+        with_windows(flagged, config)
+        .groupBy("window_start", "window_end")
+        .agg(F.count(F.lit(1)).alias("searches"), F.count("_late").alias("late_searches"))
+        .withColumn("late_share", F.col("late_searches") / F.col("searches"))
+    )

@@ -11,6 +11,7 @@ from rankscope.plans.popularity import windowed_query_counts
 from rankscope.plans.search_log import (
     CHECKED_LINES_SQL,
     DEDUPE_QUERIES_SQL,
+    EXTRACT_QUERIES_SQL,
     LOG_LINES_SQL,
     extract_queries,
 )
@@ -144,3 +145,23 @@ def approx_top_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hit_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of per-query counts in each window."""
     return approx.approx_hit_count_quantiles(windowed_query_counts(spark, data_dir))
+
+
+LATE_SEARCHES_BY_WINDOW_SQL = f"""
+WITH q AS ({EXTRACT_QUERIES_SQL}),
+l AS ({LATE_RECORDS_SQL}),
+f AS (SELECT q.ts, l.record_offset IS NOT NULL AS is_late FROM q LEFT JOIN l
+        ON q.topic = l.topic AND q.topic_partition = l.topic_partition AND q.record_offset = l.record_offset),
+w AS (SELECT make_timestamp((epoch_us(ts) // 21600000000 - i) * 21600000000) AS window_start, is_late
+      FROM f CROSS JOIN (VALUES (0), (1)) v(i))
+SELECT window_start, window_start + INTERVAL 12 HOUR AS window_end, count(*) AS searches,
+       count(*) FILTER (WHERE is_late) AS late_searches,
+       count(*) FILTER (WHERE is_late) / count(*) AS late_share
+FROM w GROUP BY window_start
+"""
+
+
+def late_searches_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window: accepted searches and the share that arrived late."""
+    late = audit.late_records(Tables(spark, data_dir).request_log())
+    return audit.late_searches_by_window(extract_queries(spark, data_dir), late)

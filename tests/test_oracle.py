@@ -38,6 +38,7 @@ CASES = [
     (audit.duplicate_records, audit.DUPLICATE_RECORDS_SQL),
     (audit.resent_lines, audit.RESENT_LINES_SQL),
     (audit.late_records, audit.LATE_RECORDS_SQL),
+    (audit.late_searches_by_window, audit.LATE_SEARCHES_BY_WINDOW_SQL),
     (audit.case_variant_queries, audit.CASE_VARIANT_QUERIES_SQL),
     (audit.encoding_variant_merges, audit.ENCODING_VARIANT_MERGES_SQL),
     (audit.rising_queries, audit.RISING_QUERIES_SQL),
@@ -62,6 +63,7 @@ def test_matches_duckdb(spark, sf_dir, duck, query, sql):
         (replay.replay_requests, replay.REPLAY_REQUESTS_SQL),
         (published.parse_published_reports, published.PARSE_PUBLISHED_REPORTS_SQL),
         (audit.late_records, audit.LATE_RECORDS_SQL),
+    (audit.late_searches_by_window, audit.LATE_SEARCHES_BY_WINDOW_SQL),
     ],
     ids=["extract_queries", "top_queries", "replay_requests", "parse_published_reports", "late_records"],
 )
