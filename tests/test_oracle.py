@@ -65,7 +65,8 @@ def test_matches_duckdb(spark, sf_dir, duck, query, sql):
         (audit.late_records, audit.LATE_RECORDS_SQL),
     (audit.late_searches_by_window, audit.LATE_SEARCHES_BY_WINDOW_SQL),
     ],
-    ids=["extract_queries", "top_queries", "replay_requests", "parse_published_reports", "late_records"],
+    ids=["extract_queries", "top_queries", "replay_requests", "parse_published_reports", "late_records",
+         "late_searches_by_window"],
 )
 def test_matches_duckdb_on_odd_rows(spark, odd_dir, query, sql):
     """The folder with nulls, repeated rows and repeated keys gives the same rows."""
