@@ -9,9 +9,11 @@ DuckDB SQL over views of those tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankscope.config import DEFAULT, RankingConfig
-from rankscope.operators import logs
+from rankscope.functions.dates import utc_date
+from rankscope.operators import logs, popularity
 from rankscope.sources.tables import Tables
 
 # --- DuckDB statements of the same results --------------------------------
@@ -142,17 +144,11 @@ def rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct query strings with their number of accepted searches."""
-    from rankscope.operators.popularity import dedupe_queries as dedupe
-
-    return dedupe(extract_queries(spark, data_dir))
+    return popularity.dedupe_queries(extract_queries(spark, data_dir))
 
 
 def filter_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and outcome, how many distinct records end that way."""
-    from pyspark.sql import functions as F
-
-    from rankscope.functions.dates import utc_date
-
     outcomes = logs.record_outcomes(Tables(spark, data_dir).request_log())
     return outcomes.groupBy(utc_date("record_ts").alias("day"), "outcome").agg(
         F.count(F.lit(1)).alias("records")
