@@ -36,6 +36,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--strict", action="store_true", help="a failed service call stops its window")
     p.add_argument("--trigger", default="10 seconds", help="micro-batch interval of the stream")
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
+    p.add_argument("--dedupe", choices=["window", "watermark"], default="window",
+                   help="streamed records: once per window (exact) or within the watermark (less state)")
     return p
 
 
@@ -70,6 +72,7 @@ def main(argv: list[str] | None = None) -> None:
             interval=args.trigger,
             sink_format=args.sink_format,
             topic=args.sink_topic,
+            dedupe=args.dedupe,
         )
         query.awaitTermination()
 

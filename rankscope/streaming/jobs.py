@@ -104,10 +104,11 @@ def start_windowed_query_counts(
     config: RankingConfig = DEFAULT,
     available_now: bool = True,
     interval: str = "10 seconds",
+    dedupe: str = "window",
 ) -> StreamingQuery:
     """Append each closed window's counts to the parquet table at ``table``."""
     writer = (
-        windowed_count_stream(messages, config)
+        windowed_count_stream(messages, config, dedupe)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", table)
@@ -123,6 +124,7 @@ def start_top_queries(
     config: RankingConfig = DEFAULT,
     available_now: bool = True,
     interval: str = "10 seconds",
+    dedupe: str = "window",
 ) -> StreamingQuery:
     """Rank each closed window and write its top list, one partition per window."""
 
@@ -133,7 +135,7 @@ def start_top_queries(
         sinks.overwrite_partitions(top, table, ["window_end_ms"], compact=True)
 
     writer = (
-        windowed_count_stream(messages, config)
+        windowed_count_stream(messages, config, dedupe)
         .writeStream.outputMode("append")
         .foreachBatch(rank)
         .option("checkpointLocation", checkpoint)
@@ -179,6 +181,7 @@ def start_provider_rankings(
     sink_format: str = "parquet",
     topic: str | None = None,
     sink_options: dict | None = None,
+    dedupe: str = "window",
 ) -> StreamingQuery:
     """Publish each closed window's reports.
 
@@ -207,7 +210,7 @@ def start_provider_rankings(
             batch.unpersist()
 
     writer = (
-        windowed_count_stream(messages, config)
+        windowed_count_stream(messages, config, dedupe)
         .writeStream.outputMode("append")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
