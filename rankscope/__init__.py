@@ -1,4 +1,4 @@
-"""Search-log analytics and provider ranking on Spark.
+"""Popular searches and provider rankings on Spark.
 
 From raw search-request records (a message topic or its parquet export) the
 library finds the most popular first-page searches of every sliding window,

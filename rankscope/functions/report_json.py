@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rankscope.functions.providers import TYPE_CODES
 from rankscope.functions.text import utf8_text
 
-_CELL = r"^([0-9]+)\$([0-9]+)$"
+_CELL = r"^([0-9]+)\$([0-9]+)\z"
 
 
 def value_text(binary: Column) -> Column:
@@ -22,8 +22,14 @@ def value_text(binary: Column) -> Column:
 
 
 def parse(binary: Column) -> Column:
-    """The value as VARIANT; null when it is not UTF-8 JSON."""
-    return F.try_parse_json(value_text(binary))
+    """The value as VARIANT; null when it is not one UTF-8 JSON document.
+
+    The parser stops after the first document.  Text behind it shows when the
+    value is put inside an array and inside an object: both must parse.
+    """
+    text = value_text(binary)
+    whole = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"v":', "}"))]
+    return F.when(whole[0] & whole[1], F.try_parse_json(text))
 
 
 def _json_type(v: Column, path: str) -> Column:
@@ -67,7 +73,7 @@ def is_report(v: Column) -> Column:
     ok = (
         F.schema_of_variant(v).startswith("OBJECT")
         & (_json_type(v, "$._id") == "STRING")
-        & rid.rlike("^[0-9]+$")
+        & rid.rlike(r"^[0-9]+\z")
         & rid.try_cast("long").isNotNull()
         & (_json_type(v, "$.type") == "STRING")
         & typ.isin(list(TYPE_CODES))

@@ -122,15 +122,22 @@ def search_messages(messages: DataFrame, config: RankingConfig = DEFAULT) -> Dat
 def accepted_searches(messages: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
     """Raw messages to one accepted search per distinct record.
 
-    Equal to ``extract_queries(filter_searches(extract_log_lines(m)))`` but
-    de-duplicates last, on the narrow rows.
+    Equal to ``extract_queries(filter_searches(extract_log_lines(m)))``, but
+    only the query part of a line is shuffled.  It is decoded afterwards, when
+    the rows are spread evenly over the tasks.
     """
-    return dedupe_records(extract_queries(search_messages(messages, config), config))
+    return extract_queries(distinct_query_parts(messages, config), config)
+
+
+def distinct_query_parts(messages: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
+    """Distinct records that pass the search filter, with ``line`` cut to what follows the marker."""
+    part = text.query_part(F.col("line"), config.marker)
+    return dedupe_records(search_messages(messages, config).withColumn("line", part))
 
 
 def search_lines(messages: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
-    """Distinct records that pass the search filter, with query and reason."""
-    return dedupe_records(with_query(search_messages(messages, config), config))
+    """Distinct records that pass the search filter, with query and reason; ``line`` begins at the marker."""
+    return with_query(distinct_query_parts(messages, config), config)
 
 
 def record_outcomes(messages: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:

@@ -101,7 +101,7 @@ def report_key_mismatch(valid: DataFrame) -> DataFrame:
     """Records whose key is not the type followed by the report id."""
     rest = F.substr(F.col("msg_key"), F.lit(4))
     skew = F.when(
-        F.col("msg_key").startswith(F.col("type")) & rest.rlike("^[0-9]+$"),
+        F.col("msg_key").startswith(F.col("type")) & rest.rlike(r"^[0-9]+\z"),
         rest.try_cast("long") - F.col("report_id"),
     )
     expected = F.concat(F.col("type"), F.col("_id"))

@@ -11,11 +11,11 @@ from the checkpoint rather than from the raw log.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from rankscope.functions.dates import utc_date
 from rankscope.config import DEFAULT, RankingConfig, materialize, new_work_dir
@@ -27,16 +27,19 @@ from rankscope.sources import sinks
 from rankscope.sources.tables import Tables
 
 TOP_COLUMNS = ["window_start", "window_end", "query_rank", "query", "hits"]
+TOP_SCHEMA = "window_start timestamp, window_end timestamp, query_rank int, query string, hits long"
+MATRIX_SCHEMA = "window_start timestamp, window_end timestamp, type string, name string, hit_rank int, n long"
+INGEST_SCHEMA = "topic string, topic_partition int, record_offset long, ts timestamp, query string"
 MATRIX_COLUMNS = ["window_start", "window_end", "type", "name", "hit_rank", "n"]
 INGEST_COLUMNS = [*RECORD_KEY, "ts", "query"]
 RECORD_COLUMNS = ["key", "value", "partition", "window_end"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A job's table with its declared schema; empty when the job has written no row."""
+    if not sinks.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 # --- ingest -------------------------------------------------------------------
@@ -46,15 +49,17 @@ def upsert_records(spark: SparkSession, new: DataFrame, path: str, day_col: str)
     """Add rows whose topic coordinates the table at ``path`` lacks.
 
     Records are immutable, so an upsert on the coordinates only ever inserts.
-    When the table exists, the new rows are materialized after the anti-join,
-    so the write never reads the folder it writes to.  Partitioned by UTC ``day``.
+    Of an existing table only the days of the new rows are read.  Partitioned by
+    UTC ``day``, with the files of a day sized by its rows.
     """
     new = new.withColumn("day", utc_date(day_col)).dropDuplicates(RECORD_KEY)
-    existing = _read_or_none(spark, path)
-    if existing is not None:
+    if sinks.exists(spark, path):
+        new = materialize(new, "upsert-rows")
+        days = [r.day for r in new.select("day").distinct().collect()]
+        existing = spark.read.schema(new.schema).parquet(path).where(F.col("day").isin(days))
         new = new.join(existing.select("day", *RECORD_KEY), ["day", *RECORD_KEY], "left_anti")
         new = materialize(new, "upsert-rows")
-    new.write.mode("append").partitionBy("day").parquet(path)
+    new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
 
 
 def run_search_log_ingest(
@@ -71,7 +76,7 @@ def search_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean table of accepted first-page searches, one row per record."""
     out = new_work_dir(spark, "ingest")
     run_search_log_ingest(spark, Tables(spark, data_dir).request_log(), f"{out}/searches", f"{out}/rejected")
-    return spark.read.parquet(f"{out}/searches").select(*INGEST_COLUMNS)
+    return read_table(spark, f"{out}/searches", INGEST_SCHEMA)
 
 
 # --- top searches -------------------------------------------------------------
@@ -96,7 +101,7 @@ def top_searches_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most popular first-page searches of every sliding window."""
     out = new_work_dir(spark, "top-searches")
     run_top_searches_report(spark, Tables(spark, data_dir).request_log(), f"{out}/top", f"{out}/rejected")
-    return spark.read.parquet(f"{out}/top").select(*TOP_COLUMNS)
+    return read_table(spark, f"{out}/top", TOP_SCHEMA).select(*TOP_COLUMNS)
 
 
 # --- window matrix ------------------------------------------------------------
@@ -167,16 +172,8 @@ def run_window_rank_matrix(
 ) -> WindowReplay:
     """Write the matrix, the issues and (in strict mode) the aborted windows by window end."""
     result = replay_windows(messages, replies, config)
-    outputs = [("matrix", result.matrix), ("issues", result.issues)]
-    if config.on_error == "fail":
-        outputs.append(("aborted", result.aborted))
-    for name, df in outputs:
-        sinks.overwrite_partitions(
-            df.withColumn("window_end_ms", F.unix_millis("window_end")),
-            f"{out}/{name}",
-            ["window_end_ms"],
-            compact=True,
-        )
+    for name, df in (("matrix", result.matrix), ("issues", result.issues), ("aborted", result.aborted)):
+        sinks.replace_windows(df, f"{out}/{name}", result.replayed)
     return result
 
 
@@ -185,7 +182,7 @@ def window_rank_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     out = new_work_dir(spark, "window-matrix")
     run_window_rank_matrix(spark, t.request_log(), t.search_replies(), out)
-    return spark.read.parquet(f"{out}/matrix").select(*MATRIX_COLUMNS)
+    return sinks.read_windows(spark, f"{out}/matrix", MATRIX_SCHEMA)
 
 
 # --- publishing -----------------------------------------------------------------
@@ -202,7 +199,7 @@ def publish_window_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     out = new_work_dir(spark, "publish")
     run_window_rank_matrix(spark, t.request_log(), t.search_replies(), f"{out}/window")
-    matrix = spark.read.parquet(f"{out}/window/matrix").select(*MATRIX_COLUMNS)
+    matrix = sinks.read_windows(spark, f"{out}/window/matrix", MATRIX_SCHEMA)
     sinks.write_rankings(ranking_records(matrix), f"{out}/records")
     return sinks.read_rankings(spark, f"{out}/records")
 
@@ -232,7 +229,7 @@ def run_provider_rankings(
     unusable replies, and ``out/aborted`` the windows stopped by a failure.
     """
     result = run_window_rank_matrix(spark, messages, replies, out, config)
-    sinks.write_rankings(ranking_records(result.matrix, config), f"{out}/records")
+    sinks.write_rankings(ranking_records(result.matrix, config), f"{out}/records", windows=result.replayed)
     rejected = logs.rejected_log_lines(logs.search_messages(messages, config), config)
     upsert_records(spark, rejected, f"{out}/rejected", "ts")
 
@@ -264,14 +261,27 @@ def provider_rankings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERT_COLUMNS = ["type", "report_id", "value", "source"]
 
 
+REPORTS_SCHEMA = "type string, report_id long, value string, source string"
+
+
+def read_reports(spark: SparkSession, target: str) -> DataFrame | None:
+    """The last complete version of the report table at ``target``; None without one."""
+    if not sinks.exists(spark, target):
+        return None
+    versions = spark.read.schema("value string").text(f"{target}/versions") if sinks.exists(spark, f"{target}/versions") else None
+    last = versions.agg(F.max(F.col("value").cast("long"))).first()[0] if versions is not None else None
+    return None if last is None else spark.read.schema(REPORTS_SCHEMA).parquet(f"{target}/version={last}")
+
+
 def merge_reports(spark: SparkSession, target: str, history: DataFrame, new_records: DataFrame) -> DataFrame:
     """Merge new reports over the report table at ``target``, keyed by type and id.
 
     The table starts from ``history`` when it does not exist yet.  A new
     report replaces the stored one with the same key; nothing is deleted.
-    The merged table is materialized before it overwrites ``target``.
+    Each merge writes a new version and then lists it in ``versions``, so a
+    merge that stops midway leaves the table as it was.
     """
-    current = _read_or_none(spark, target)
+    current = read_reports(spark, target)
     if current is None:
         current = history.select(
             "type", "report_id", F.col("msg_value").alias("value"), F.lit("history").alias("source")
@@ -283,9 +293,10 @@ def merge_reports(spark: SparkSession, target: str, history: DataFrame, new_reco
         F.lit("backfill").alias("source"),
     )
     merged = current.select(*UPSERT_COLUMNS).join(new, ["type", "report_id"], "left_anti").unionByName(new)
-    merged = materialize(merged, "merged-reports")
-    merged.write.mode("overwrite").partitionBy("type").parquet(target)
-    return spark.read.parquet(target).select(*UPSERT_COLUMNS)
+    version = time.time_ns()
+    merged.write.parquet(f"{target}/version={version}")
+    spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode("append").text(f"{target}/versions")
+    return read_reports(spark, target)
 
 
 def rankings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

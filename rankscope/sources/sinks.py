@@ -8,9 +8,11 @@ linger; Spark fails the write when the producer reports an error.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankscope.config import materialize
+
 # Producer settings of the ranking topic: leader acknowledgement, three
 # retries, 5 ms linger.
 PRODUCER_OPTIONS = {"kafka.acks": "1", "kafka.retries": "3", "kafka.linger.ms": "5"}
@@ -36,6 +38,37 @@ def overwrite_partitions(
     )
 
 
+def replace_windows(df: DataFrame, path: str, windows: DataFrame, fmt: str = "parquet") -> None:
+    """Write per-window rows so that ``path`` holds nothing older for any of ``windows``.
+
+    ``df`` and ``windows`` have a ``window_end``.  A stored window that now has
+    no rows is overwritten with one row of nulls, which :func:`read_windows`
+    leaves out.  Windows outside ``windows`` stay as they are.
+    """
+    spark = df.sparkSession
+    df = df.withColumn("window_end_ms", F.unix_millis("window_end"))
+    if exists(spark, path):
+        stored = spark.read.format(fmt).schema(df.schema).load(path).select("window_end_ms").distinct()
+        stale = stored.join(windows.select(F.unix_millis("window_end").alias("window_end_ms")).distinct(), "window_end_ms", "left_semi")
+        stale = stale.join(df.select("window_end_ms").distinct(), "window_end_ms", "left_anti")
+        df = df.unionByName(materialize(stale, "stale-windows"), allowMissingColumns=True)
+    overwrite_partitions(df, path, ["window_end_ms"], fmt, compact=True)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark can read."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def read_windows(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Rows written by :func:`replace_windows`; none when nothing was written."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.format(fmt).schema(schema).load(path)
+    return rows.where("window_end is not null").select(*spark.createDataFrame([], schema).columns)
+
+
 def kafka_options(servers: str, topic: str, options: dict | None = None) -> dict:
     """Sink options for the ranking topic; caller options override the defaults."""
     return {**PRODUCER_OPTIONS, **(options or {}), "kafka.bootstrap.servers": servers, "topic": topic}
@@ -54,32 +87,28 @@ def write_rankings(
     fmt: str = "parquet",
     topic: str | None = None,
     options: dict | None = None,
+    windows: DataFrame | None = None,
 ) -> None:
     """Send keyed ranking records to a topic or write them to a folder.
 
     ``fmt="kafka"``: ``target`` lists the bootstrap servers and ``topic``
     names the output topic.  Any file format: ``target`` is a folder, written
     partitioned by window end (``window_end_ms``); rewriting a window replaces
-    its partition, so every key is stored once.
+    its partition, so every key is stored once.  ``windows`` names windows that
+    the run has computed, so that those without a report lose an older one.
     """
     if fmt == "kafka":
         if not topic:
             raise ValueError("a topic is required for the kafka sink")
         kafka_writer(records, target, topic, options).save()
         return
-    out = records.select(
-        "key", "value", "partition", "window_end",
-        F.unix_millis("window_end").alias("window_end_ms"),
-    )
-    overwrite_partitions(out, target, ["window_end_ms"], fmt, compact=True)
+    records = records.select("key", "value", "partition", "window_end")
+    replace_windows(records, target, records if windows is None else windows, fmt)
 
 
-RECORDS_SCHEMA = "key string, value string, partition int, window_end timestamp, window_end_ms long"
+RECORDS_SCHEMA = "key string, value string, partition int, window_end timestamp"
 
 
 def read_rankings(spark, target: str, fmt: str = "parquet") -> DataFrame:
     """Records written by :func:`write_rankings` to a folder."""
-    return (
-        spark.read.format(fmt).schema(RECORDS_SCHEMA).load(target)
-        .select("key", "value", "partition", "window_end")
-    )
+    return read_windows(spark, target, RECORDS_SCHEMA, fmt)

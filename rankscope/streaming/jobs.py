@@ -190,7 +190,9 @@ def start_provider_rankings(
     and values.  With ``sink_format="kafka"``, ``out`` lists the bootstrap
     servers and ``topic`` names the output topic; stable keys make delivery
     at-least-once.  ``replies`` is a static table of recorded replies, read
-    as of each window's end.  A sink error fails the micro-batch.
+    as of each window's end.  A sink error fails the micro-batch.  With a file
+    sink, ``out/issues`` and ``out/aborted`` tell what became of replies that
+    gave no result.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -205,7 +207,9 @@ def start_provider_rankings(
             if sink_format == "kafka":
                 sinks.write_rankings(records, out, fmt="kafka", topic=topic, options=sink_options)
             else:
-                sinks.write_rankings(records, f"{out}/records", fmt=sink_format)
+                sinks.write_rankings(records, f"{out}/records", fmt=sink_format, windows=batch)
+                sinks.replace_windows(result.issues, f"{out}/issues", batch)
+                sinks.replace_windows(result.aborted, f"{out}/aborted", batch)
         finally:
             batch.unpersist()
 
@@ -236,10 +240,7 @@ def top_queries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "top-stream")
     messages = Tables(spark, data_dir).request_log(streaming=True)
     start_top_queries(messages, f"{out}/table", f"{out}/checkpoint").awaitTermination()
-    return spark.read.schema(
-        "window_start timestamp, window_end timestamp, query_rank int, query string, hits long, "
-        "window_end_ms long"
-    ).parquet(f"{out}/table").drop("window_end_ms")
+    return jobs.read_table(spark, f"{out}/table", jobs.TOP_SCHEMA).select(*jobs.TOP_COLUMNS)
 
 
 def search_log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +250,7 @@ def search_log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     start_search_log_ingest(
         messages, f"{out}/searches", f"{out}/rejected", f"{out}/checkpoint"
     ).awaitTermination()
-    return spark.read.parquet(f"{out}/searches").select(*RECORD_KEY, "ts", "query")
+    return jobs.read_table(spark, f"{out}/searches", jobs.INGEST_SCHEMA)
 
 
 def provider_rankings_stream(spark: SparkSession, data_dir: str) -> DataFrame:

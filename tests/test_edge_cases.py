@@ -232,20 +232,24 @@ def test_as_of_choice_off_the_six_hour_grid(spark):
     assert replay.replay_requests(requests, replies, config).first().body == "<best/>"
 
 
-def test_demo_report_value_and_routing(spark):
-    # Made up for the test: two invented physicians with the same position counts.
-    cells = [(name, rank, n) for name in ("Provider A, MD", "Provider B, MD") for rank, n in ((1, 1), (30, 1), (4, 2))]
+def test_report_value_orders_ranks_as_numbers(spark):
+    # Made up for the test: two dentists, one of them listed at two-digit ranks.
+    cells = [("Elm Street Dental", 12, 3), ("Elm Street Dental", 2, 7), ("Harbor Smiles", 5, 1)]
     matrix = spark.createDataFrame(
-        [(W_END - dt.timedelta(hours=12), W_END, "PHY", name, rank, n) for name, rank, n in cells],
+        [(W_END - dt.timedelta(hours=12), W_END, "DEN", name, rank, n) for name, rank, n in cells],
         "window_start timestamp, window_end timestamp, type string, name string, hit_rank int, n long",
     )
     recs = reports.route_partitions(reports.key_records(reports.ranking_reports(reports.position_counts_by_type(matrix))))
     (rec,) = recs.collect()
-    assert rec.key == "PHY1704110400000" and rec.partition == 0
-    assert rec.value == (
-        '{"_id":"1704110400000","type":"PHY","rankings":[{"name":"Provider A, MD","positionCounts":'
-        '["1$1","4$2","30$1"]},{"name":"Provider B, MD","positionCounts":["1$1","4$2","30$1"]}]}'
-    )
+    assert rec.key == "DEN1704110400000"
+    assert json.loads(rec.value) == {
+        "_id": "1704110400000",
+        "type": "DEN",
+        "rankings": [
+            {"name": "Elm Street Dental", "positionCounts": ["2$7", "12$3"]},
+            {"name": "Harbor Smiles", "positionCounts": ["5$1"]},
+        ],
+    }
 
 
 def test_quotes_in_names_and_empty_matrix(spark):
