@@ -37,9 +37,8 @@ RECORD_COLUMNS = ["key", "value", "partition", "window_end"]
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A job's table with its declared schema; empty when the job has written no row."""
-    if not sinks.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*empty.columns) if sinks.exists(spark, path) else empty
 
 
 # --- ingest -------------------------------------------------------------------
