@@ -97,3 +97,22 @@ def provider_churn_by_type(matrix: DataFrame, slide: str = "6 hours") -> DataFra
     return per_type.where(F.col("providers") > 0).select(
         F.col("w").alias("window_start"), "type", "providers", "entered", "left"
     )
+
+
+def provider_rank_volatility(matrix: DataFrame, slide: str = "6 hours") -> DataFrame:
+    """Per provider and type: how far its best rank moves between consecutive windows.
+
+    Windows are consecutive when one starts ``slide`` after the other; a gap is
+    not bridged.  A provider has at most one row per window here, however many
+    searches list it.
+    """
+    best = matrix.where(F.col("type").isNotNull()).groupBy("type", "name", "window_start").agg(F.min("hit_rank").alias("best"))
+    over_time = Window.partitionBy("type", "name").orderBy("window_start")
+    follows = F.lag("window_start").over(over_time) + F.expr(f"INTERVAL {slide}") == F.col("window_start")
+    moves = best.select("type", "name", F.when(follows, F.abs(F.col("best") - F.lag("best").over(over_time))).alias("move"))
+    return moves.groupBy("type", "name").agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.count("move").alias("pairs"),
+        F.avg("move").alias("mean_move"),
+        F.max("move").alias("max_move"),
+    )

@@ -29,6 +29,7 @@ from rankscope.sources.tables import Tables
 TOP_COLUMNS = ["window_start", "window_end", "query_rank", "query", "hits"]
 TOP_SCHEMA = "window_start timestamp, window_end timestamp, query_rank int, query string, hits long"
 MATRIX_SCHEMA = "window_start timestamp, window_end timestamp, type string, name string, hit_rank int, n long"
+ISSUE_SCHEMA = "window_start timestamp, window_end timestamp, query_rank int, query string, request string, issue string, error_kind string"
 INGEST_SCHEMA = "topic string, topic_partition int, record_offset long, ts timestamp, query string"
 MATRIX_COLUMNS = ["window_start", "window_end", "type", "name", "hit_rank", "n"]
 INGEST_COLUMNS = [*RECORD_KEY, "ts", "query"]

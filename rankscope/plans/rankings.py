@@ -7,8 +7,11 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 
 from rankscope.config import DEFAULT, RankingConfig
+from rankscope.operators import impressions
 from rankscope.operators import rankings as rk
 from rankscope.plans.replay import ranked_hits
+from rankscope.plans.search_log import extract_queries
+from rankscope.sources.tables import Tables
 
 CLASSIFIED_COLUMNS = [
     "window_start", "window_end", "query_rank", "query", "hit_rank",
@@ -58,3 +61,13 @@ def rank1_leaders_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_churn_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window and provider type: providers entering and leaving the report."""
     return rk.provider_churn_by_type(matrix(spark, data_dir))
+
+
+def provider_rank_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and type: moves of its best rank between consecutive windows."""
+    return rk.provider_rank_volatility(matrix(spark, data_dir))
+
+
+def daily_provider_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and provider: how many of all searches showed it, and how high."""
+    return impressions.daily_provider_impressions(extract_queries(spark, data_dir), Tables(spark, data_dir).search_replies())

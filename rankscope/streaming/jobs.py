@@ -12,7 +12,7 @@ after a failure or a restart writes the same rows again instead of new ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -261,3 +261,21 @@ def provider_rankings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         t.request_log(streaming=True), t.search_replies(), out, f"{out}/checkpoint"
     ).awaitTermination()
     return sinks.read_rankings(spark, f"{out}/records")
+
+
+def provider_rankings_stream_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top requests of every closed window without a usable reply, as the streaming ranking job reports them.
+
+    ``window_aborted`` marks windows with a failed call, which publish nothing in strict mode.
+    """
+    out = new_work_dir(spark, "rankings-stream")
+    t = Tables(spark, data_dir)
+    start_provider_rankings(
+        t.request_log(streaming=True), t.search_replies(), out, f"{out}/checkpoint"
+    ).awaitTermination()
+    issues = sinks.read_windows(spark, f"{out}/issues", jobs.ISSUE_SCHEMA)
+    failed = F.max(F.col("error_kind").isNotNull()).over(Window.partitionBy("window_start"))
+    return issues.select(
+        "window_start", "window_end", "query_rank", "query", "request",
+        F.coalesce("error_kind", "issue").alias("issue"), failed.alias("window_aborted"),
+    )

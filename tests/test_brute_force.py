@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter
 
 import pytest
 
-from rankscope.plans import audit, jobs, rankings, replay, reports
+from rankscope.operators import replay as replay_operators
+from rankscope.plans import audit, jobs, rankings, replay, reports, search_log
 from tests import brute
 
 
@@ -126,8 +128,6 @@ def test_reply_coverage_by_window(spark, folder, chain):
 
 
 def test_provider_churn_by_type(spark, folder, chain):
-    import datetime as dt
-
     listed = {}
     for (ws, we, typ, name, rank), n in brute.matrix(chain["hits"]).items():
         if typ is not None:
@@ -139,3 +139,42 @@ def test_provider_churn_by_type(spark, folder, chain):
         before = listed.get((ws - dt.timedelta(hours=6), typ), set())
         want[(ws, typ)] = (len(names), len(names - before), len(before - names))
     assert got == want
+
+
+def test_provider_rank_volatility(spark, folder, chain):
+    best = {}
+    for (ws, we, typ, name, rank), n in brute.matrix(chain["hits"]).items():
+        if typ is not None:
+            ranks = best.setdefault((typ, name), {})
+            ranks[ws] = min(rank, ranks.get(ws, rank))
+    want = {}
+    for key, ranks in best.items():
+        moves = [abs(r - ranks[ws - dt.timedelta(hours=6)]) for ws, r in ranks.items() if ws - dt.timedelta(hours=6) in ranks]
+        want[key] = (len(ranks), len(moves), pytest.approx(sum(moves) / len(moves)) if moves else None, max(moves, default=None))
+    got = {(r.type, r.name): tuple(r)[2:] for r in rankings.provider_rank_volatility(spark, folder).collect()}
+    assert got == want
+
+
+def test_daily_provider_impressions(spark, folder):
+    replies = {}
+    for r in spark.read.parquet(f"{folder}/search_replies.parquet").collect():
+        if r.answered_at is not None:
+            order = (r.answered_at, r.body is not None, r.body or "", r.error_kind is not None, r.error_kind or "")
+            replies.setdefault(r.request, []).append((order, r.body, r.error_kind))
+    shown, ranks_of = {}, {}
+    for s in replay_operators.rewrite_requests(search_log.extract_queries(spark, folder)).collect():
+        before = [r for r in replies.get(s.request, []) if r[0][0] <= s.ts]
+        if not before:
+            continue
+        _, body, error = max(before, key=lambda r: r[0])
+        if (body, error) not in ranks_of:
+            ranks = ranks_of[body, error] = {}
+            status, hits = brute.parse_reply(body) if error is None else ("failed", [])
+            for rank, (name, collection) in enumerate(hits if status == "success" else [], 1):
+                if name is not None and collection is not None and brute.provider_type(collection):
+                    ranks.setdefault((brute.provider_type(collection), name), rank)
+        for key, rank in ranks_of[body, error].items():
+            shown.setdefault((s.ts.date(), *key), []).append(rank)
+    want = {k: (len(v), v.count(1), pytest.approx(sum(v) / len(v))) for k, v in shown.items()}
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in rankings.daily_provider_impressions(spark, folder).collect()}
+    assert want and got == want

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rankscope.config import DEFAULT
 from rankscope.operators import replay as rp
-from rankscope.plans import jobs, popularity, reports
+from rankscope.plans import jobs, popularity, replay, reports
 from rankscope.plans.search_log import extract_queries
 from rankscope.sources import sinks
 from rankscope.sources.tables import Tables
@@ -95,6 +95,20 @@ def test_provider_rankings_stream_equals_backfill_on_closed_windows(spark, sf_di
     assert stream == batch
 
 
+def test_provider_rankings_stream_issues(spark, small_dir):
+    closed = _closed_end(spark, small_dir)
+    top = [r for r in replay.replay_requests(spark, small_dir).collect() if r.window_end <= closed]
+    rejected = {(r.window_start, r.query_rank): r.reason for r in replay.rejected_responses(spark, small_dir).collect()}
+    aborted = {r.window_start for r in top if r.error_kind}
+    want = []
+    for r in top:
+        issue = r.error_kind or rejected.get((r.window_start, r.query_rank)) if r.answered else "unanswered"
+        if issue:
+            want.append((r.window_start, r.window_end, r.query_rank, r.query, r.request, issue, r.window_start in aborted))
+    got = [tuple(r) for r in sj.provider_rankings_stream_issues(spark, small_dir).collect()]
+    assert sorted(got) == sorted(want) and want
+
+
 def test_top_queries_stream_ranks_several_closed_windows(spark, small_dir):
     closed = _closed_end(spark, small_dir)
     stream = sorted(tuple(r) for r in sj.top_queries_stream(spark, small_dir).collect())
