@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or nearly, an earlier line of the corpus.
 
 An exact set-similarity join in DataFrame operations.  The tokens of a line are
-its runs of five words.  Each line puts its rare tokens first; two lines that
+its runs of five words; a line too short for one only matches equal lines.  Each line puts its rare tokens first; two lines that
 reach the wanted Jaccard similarity must share one of the first few.  Lengths
 and the places of the shared token rule out most of the pairs found this way,
 and the full token sets decide on the rest.
@@ -24,6 +24,12 @@ WORDS = 5
 PERCENT = 80
 CELLS = 1 << 13  # token counts are kept for so many groups of tokens, at any corpus size
 RANK_BITS = 57
+SPACES = " \t\n\x0b\f\r"  # what \s matches
+
+
+def _words(line: str) -> Column:
+    """Words of a line without regard to case and spacing."""
+    return F.split(F.trim(F.lower(line), F.lit(SPACES)), r"\s+")
 
 
 def _with_tokens(lines: DataFrame) -> DataFrame:
@@ -39,14 +45,13 @@ def _with_tokens(lines: DataFrame) -> DataFrame:
         tokens = F.array_distinct(F.slice(runs, 1, F.greatest(F.size(words) - (WORDS - 1), F.lit(0))))
         return F.struct(tokens.alias("tokens"), F.xxhash64(words).alias("key"))
 
-    words = F.array(F.split(F.trim(F.lower("line")), r"\s+"))
-    return lines.withColumn("line", F.transform(words, codes)[0]).select("*", "line.*").drop("line")
+    return lines.withColumn("line", F.transform(F.array(_words("line")), codes)[0]).select("*", "line.*").drop("line")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(at, line) with ``at`` the line's place in the corpus: id, document code and line number."""
+    """(at, line) of lines with words; ``at`` is the line's place in the corpus: id, document code and line number."""
     lines = docs.select("id", "code", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return lines.select(F.struct("id", "code", "number").alias("at"), "line").where(F.col("line") != "")
+    return lines.select(F.struct("id", "code", "number").alias("at"), "line").where(F.col("line").rlike(r"\S"))
 
 
 def _rarity(lines: DataFrame) -> Column:
@@ -74,7 +79,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     length = F.size("tokens")
     prefix = F.slice(F.sort_array(ranks), 1, length - F.ceil(length * PERCENT / 100).cast("int") + 1)
     found = _with_tokens(lines).select(F.col("key").alias("line"), "at", length.alias("n"), prefix.alias("prefix"))
-    distinct = materialize(found.groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix")).where("n > 0"), "lines")
+    distinct = materialize(found.groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix")), "lines")
 
     entries = distinct.select("line", "n", F.posexplode("prefix").alias("pos", "token"))
     shared = entries.groupBy("token").count().where("count > 1").select("token")
@@ -107,7 +112,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     # All copies of a line that goes, and the later copies of one that stays.
     verdicts = distinct.select("line", "copies", F.col("at").alias("keep")).join(gone.withColumn("goes", F.lit(True)), "line", "left").where("goes or copies > 1")
-    copies = lines.select("at", F.xxhash64(F.split(F.trim(F.lower("line")), r"\s+")).alias("line")).join(verdicts, "line").where("goes or at != keep")
+    copies = lines.select("at", F.xxhash64(_words("line")).alias("line")).join(verdicts, "line").where("goes or at != keep")
     return copies.groupBy(F.col("at.code").alias("code")).agg(F.collect_set("at.number").alias("drop"))
 
 
@@ -115,10 +120,11 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """All documents and columns, with later repeats of a line taken out of the text.
 
     Lines match when at least 80 percent of their distinct five-word runs are
-    common to both; case and spacing do not count.  "Later" is by id (nulls
-    first), then by line.  A line stays when no earlier line matches it.  Lines
-    of fewer than five words always stay.  Null and empty texts stay as they
-    are.  Rows that repeat exactly count as one document and stay alike.
+    common to both; lines of fewer than five words match when all words are
+    equal.  Case and spacing do not count.  "Later" is by id (nulls first), then
+    by line.  A line stays when no earlier line matches it, and so do lines
+    without words.  Null and empty texts stay as they are.  Rows that repeat
+    exactly count as one document and stay alike.
     """
     code = F.xxhash64(F.col(id_col), F.col(text_col))
     drop = repeated_lines(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), code.alias("code")))

@@ -108,7 +108,14 @@ def test_repeated_lines_go_from_later_documents(spark):
     texts = [line + "\nunique words of the first document", "short line\n" + line.upper(), line.replace("word59", "other") + "\nshort line", None, ""]
     docs = spark.createDataFrame([(i, x, 1) for i, x in enumerate(texts)], "doc_id long, text string, code int")
     got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
-    assert got == {0: texts[0], 1: "short line", 2: "short line", 3: None, 4: ""}
+    assert got == {0: texts[0], 1: "short line", 2: "", 3: None, 4: ""}
+
+
+def test_short_lines_go_when_all_words_are_equal(spark):
+    texts = ["All rights reserved.\n \nHome\none two three four", "all  rights reserved.\r\n \nHome page\none two three five", "Home\n\t\nAll rights\n\nHome"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: " \nHome page\none two three five", 2: "\t\nAll rights\n"}
 
 
 def test_url_rules_and_reputation(spark):
