@@ -35,7 +35,7 @@ LOOSE = {
 ANNOUNCED = r"(?i)(e-?mail|contact|phone|tel|call|mobile|fax|card|visa|passw(or)?d|pwd|token|secret|api.?key|credential)\W*$"
 KEY_PREFIX = r"^(AKIA|ASIA|ghp_|sk-|xox[abp]-)"
 CONTEXT = 24  # characters before a span that count as its context
-SAMPLE = 20_000
+SAMPLE = 20_000  # examples of each kind and label that the trees learn from
 PRECISION = 0.98
 FEATURES = ["size", "digits", "letters", "capitals", "signs", "variety", "announced", "key_prefix", "edge", *(f"is_{k}" for k in KINDS)]
 
@@ -91,13 +91,21 @@ def _label() -> Column:
 
 
 def _fit(spans: DataFrame) -> tuple[GBTClassificationModel | None, dict[str, float]]:
-    """Trees and a threshold for each kind, from at most SAMPLE examples; no trees without examples of both sorts."""
+    """Trees and a threshold for each kind with examples; no trees without examples of both sorts.
+
+    The trees learn from about SAMPLE examples of each kind and label, so that
+    common look-alikes do not crowd out rare kinds.  All examples set the thresholds.
+    """
     examples = spans.withColumn("label", _label()).where("source is not null and label is not null")
-    examples = examples.orderBy(F.xxhash64("row", "source", "start")).limit(SAMPLE)
-    examples = materialize(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples).select("kind", "label", "features"), "examples")
-    if examples.select("label").distinct().count() < 2:
+    counts = examples.groupBy("kind", "label").count().collect()
+    if len({r.label for r in counts}) < 2:
         return None, {}
-    model = GBTClassifier(maxIter=8, maxDepth=4, seed=3).fit(examples)
+    share = F.lit(0.0)
+    for r in counts:
+        share = F.when((F.col("kind") == r.kind) & (F.col("label") == r.label), min(SAMPLE / r["count"], 1.0)).otherwise(share)
+    drawn = F.pmod(F.xxhash64("row", "source", "start"), F.lit(1 << 30)) < share * (1 << 30)
+    examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
+    model = GBTClassifier(maxIter=8, maxDepth=4, seed=3).fit(materialize(examples.where(drawn).select("kind", "label", "features"), "examples"))
     chance = F.floor(vector_to_array("probability")[1] * 100)
     table = model.transform(examples).groupBy("kind", chance.alias("chance")).agg(F.sum("label").alias("right"), F.count("*").alias("n")).collect()
     thresholds = {}
@@ -121,13 +129,13 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     spans = materialize(_spans(texts), "spans")
     model, thresholds = _fit(spans)
-    chosen = F.col("sure")
+    chosen = F.coalesce(F.col("source").isin(*LOOSE) & (_label() == 1), F.lit(False))  # without look-alikes to learn from, key words and prefixes decide
     if model:
         spans = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(spans.na.fill(0.0, FEATURES)))
         limit = F.lit(2.0)
         for kind, value in thresholds.items():
             limit = F.when(F.col("kind") == kind, value).otherwise(limit)
-        chosen = chosen | (F.col("source").isin(*LOOSE) & (vector_to_array("probability")[1] >= limit))
+        chosen = F.col("source").isin(*LOOSE) & (vector_to_array("probability")[1] >= limit)
     by_start = Window.partitionBy("row").orderBy("start", "end")
     before = F.max(F.when(F.col("sure"), F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     after = F.min(F.when(F.col("sure"), F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))

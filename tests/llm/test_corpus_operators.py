@@ -142,6 +142,16 @@ def test_personal_data_positions(spark):
     assert got == {0: [("email", "a.b@mail.example.org"), ("phone", "+1 (555) 010-9999")], 1: [("card", "4111 1111 1111 1111")], 2: [("ip", "10.0.0.25")], 3: [], 4: []}
 
 
+def test_rare_secrets_are_found_among_many_numbers(spark):
+    # Invented tokens; the numbers fail the checks of card numbers.
+    secrets = [f"the token: {zlib.crc32(b'%d' % i):08x}Ab9{zlib.crc32(b'x%d' % i):08x} is new" for i in range(3)]
+    few = spark.createDataFrame([(i, x) for i, x in enumerate(secrets)], "doc_id long, text string")
+    numbers = spark.range(3, 403, 1, 4).select(F.col("id").alias("doc_id"), F.array_join(F.transform(F.sequence(F.lit(1000), F.lit(1999)), lambda x: x * F.col("id")), " , ").alias("text"))
+    for docs in (few, few.union(numbers)):
+        got = {r.doc_id: [(x.kind, secrets[r.doc_id][x.start : x.end]) for x in r.found if x.kind == "secret"] for r in personal_data.personal_data(docs).where("doc_id < 3").collect()}
+        assert got == {i: [("secret", x.split()[2])] for i, x in enumerate(secrets)}
+
+
 def test_fingerprints_estimate_and_merge():
     rng = random.Random(3)
     a, b = (" ".join(str(rng.random()) for _ in range(800)).encode() for _ in range(2))
