@@ -5,7 +5,8 @@ beta-binomial priors, towards its registered domain, the domain towards its
 suffix and the suffix towards all pages.  How strongly each level is shrunk
 comes from how much its members differ (empirical Bayes).  A host is blocked
 only when even the lower bound of its share is high, so few outcomes never
-condemn a host.
+condemn a host.  A host without outcomes has the reputation of its domain, or
+else of its suffix or of all pages.
 """
 
 from __future__ import annotations
@@ -56,43 +57,57 @@ def url_path(url: Column) -> Column:
 
 
 def _parents(host: Column) -> tuple[Column, Column]:
-    """Registered domain and suffix of a host."""
+    """Registered domain and suffix of a host, whatever its port; a numeric address is its own domain, without a suffix."""
+    host = F.regexp_replace(host, ":[0-9]*$", "")
+    numeric = host.rlike(r"^[0-9]+(\.[0-9]+){3}$")
     labels = F.split(host, r"\.")
     last_two = F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), F.lit(2)), ".")
     long = last_two.isin(*LONG_SUFFIXES)
     last_three = F.array_join(F.slice(labels, F.greatest(F.size(labels) - 2, F.lit(1)), F.lit(3)), ".")
-    return F.when(long, last_three).otherwise(last_two), F.when(long, last_two).otherwise(F.element_at(labels, -1))
+    domain = F.when(numeric, host).when(long, last_three).otherwise(last_two)
+    return domain, F.when(numeric, "").when(long, last_two).otherwise(F.element_at(labels, -1))
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """(host, n, bad, share, bound) from rows of (host, bad) with bad 0 or 1.
 
     ``share`` is the posterior mean of a host's share of bad pages and
-    ``bound`` its lower bound.  Rows with a null outcome count for nothing.
+    ``bound`` its lower bound.  Rows with a null outcome only name a host; one
+    with no other rows is judged by its domain, its suffix and all pages.  Both
+    are null when there are no outcomes at all.
     """
     domain, suffix = _parents(F.col("host"))
-    hosts = outcomes.where("bad is not null").groupBy("host").agg(F.count("*").alias("n_host"), F.sum("bad").alias("bad_host"))
+    hosts = outcomes.groupBy("host").agg(F.count("bad").alias("n_host"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad_host"))
     hosts = hosts.withColumns({"domain": domain, "suffix": suffix})
-    domains = hosts.groupBy("domain", "suffix").agg(F.sum("n_host").alias("n_domain"), F.sum("bad_host").alias("bad_domain"))
-    suffixes = domains.groupBy("suffix").agg(F.sum("n_domain").alias("n_suffix"), F.sum("bad_domain").alias("bad_suffix"))
-
-    strength, whole = {}, suffixes.agg(F.sum("bad_suffix"), F.sum("n_suffix")).first()
+    whole = hosts.agg(F.sum("bad_host"), F.sum("n_host")).first()
     mean = (whole[0] or 0) / max(whole[1] or 0, 1)
-    for level, rows in zip(LEVELS, (hosts, domains, suffixes)):
-        strength[level] = _prior_strength(rows, f"n_{level}", f"bad_{level}", mean)
-
-    share = F.lit(float(mean))
+    strength = {"host": _prior_strength(hosts, "n_host", "bad_host", mean)}
+    domains = hosts.groupBy("domain", "suffix").agg(*_evidence("host", "domain", strength["host"]))
+    strength["domain"] = _prior_strength(domains, "n_domain", "bad_domain", mean)
+    suffixes = domains.groupBy("suffix").agg(*_evidence("domain", "suffix", strength["domain"]))
+    strength["suffix"] = _prior_strength(suffixes, "n_suffix", "bad_suffix", mean)
+
+    share = F.lit(float(mean) if whole[1] else None).cast("double")
+    variance = F.lit(0.0)
     rows = hosts.join(domains.drop("suffix"), "domain").join(suffixes, "suffix")
     for level in reversed(LEVELS):
-        weight = strength[level]
-        share = (F.col(f"bad_{level}") + weight * share) / (F.col(f"n_{level}") + weight)
-    deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("n_host") + strength["host"] + 1))
-    return rows.withColumn("share", share).select("host", F.col("n_host").alias("n"), F.col("bad_host").alias("bad"), "share", F.greatest(F.col("share") - DEVIATIONS * deviation, F.lit(0.0)).alias("bound"))
+        weight, n = strength[level], F.col(f"n_{level}")
+        share = (F.col(f"bad_{level}") + weight * share) / (n + weight)
+        variance = share * (1 - share) / (n + weight + 1) + (weight / (n + weight)) ** 2 * variance
+    rows = rows.select("host", F.col("n_host").alias("n"), F.col("bad_host").alias("bad"), share.alias("share"), variance.alias("variance"))
+    return rows.withColumn("bound", F.when(F.col("share").isNotNull(), F.greatest(F.col("share") - DEVIATIONS * F.sqrt("variance"), F.lit(0.0)))).drop("variance")
+
+
+def _evidence(level: str, parent: str, weight: float) -> tuple[Column, Column]:
+    """Outcomes that count for a parent: the more one member has, the less each says about the others."""
+    n, bad = F.col(f"n_{level}"), F.col(f"bad_{level}")
+    each = (weight + 1) / (n + weight)
+    return F.sum(n * each).alias(f"n_{parent}"), F.sum(bad * each).alias(f"bad_{parent}")
 
 
 def _prior_strength(rows: DataFrame, n: str, bad: str, mean: float) -> float:
     """Outcomes that the prior of a level counts for, by the method of moments."""
-    n, share = F.col(n), F.col(bad) / F.col(n)
+    rows, n, share = rows.where(F.col(n) > 0), F.col(n), F.col(bad) / F.col(n)
     got = rows.agg(F.count("*").alias("k"), F.sum(n).alias("n"), F.sum(n * n).alias("nn"), F.sum(n * (share - mean) ** 2).alias("spread")).first()
     if not got.k or got.k < 2 or not 0 < mean < 1:
         return 10.0
@@ -105,9 +120,10 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = RU
     """(page_id, host, path, rule, verdict, bad_share) for every page.
 
     The longest rule that fits decides.  Without one, a page is blocked when
-    the lower bound of its host's share of bad pages exceeds ``max_bad``.
-    Hosts without outcomes are allowed.  A null URL, or one without ://, has an
-    empty host and path.  Repeated rows are judged each by itself.
+    the lower bound of its host's share of bad pages exceeds ``max_bad``; hosts
+    without outcomes are judged by their domain and suffix.  A null URL, or one
+    without ://, has an empty host and path.  Repeated rows are judged each by
+    itself.
     """
     rows = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     fits = F.lit(None).cast("int")
@@ -116,7 +132,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = RU
         host = (F.col("host") == rule.host) | F.col("host").endswith("." + rule.host)
         fits = F.when(host & F.col("path").startswith(rule.path), i).otherwise(fits)
     names, verdicts = (F.array(*map(F.lit, x)) for x in ([r.name for r in ordered], [r.verdict for r in ordered]))
-    known = host_reputation(outcomes).select("host", "share", "bound")
+    named = rows.select("host", F.lit(None).cast("int").alias("bad"))
+    known = host_reputation(outcomes.select("host", "bad").union(named)).select("host", "share", "bound")
     rows = rows.withColumn("fits", fits).join(known, "host", "left")
     return rows.select(
         "page_id",

@@ -134,6 +134,18 @@ def test_url_rules_and_reputation(spark):
     ]
 
 
+def test_new_hosts_have_the_reputation_of_their_domain(spark):
+    hosts = {"new.bad.org": "block", "new.bad.org:8080": "block", "new.good.org": "allow", "other.org": "allow", "new.once.org": "allow", "10.1.7.7": "allow"}
+    pages = spark.createDataFrame([(i, f"http://{h}/1") for i, h in enumerate(hosts)], "page_id long, url string")
+    seen = [("a.bad.org", 1), ("b.bad.org", 1), ("a.good.org", 0), ("b.good.org", 0), ("c.fine.org", 0), ("10.2.7.7", 1)]
+    outcomes = spark.createDataFrame([x for x in seen for _ in range(60)] + [("a.once.org", 1)], "host string, bad int")
+    got = {r.host: r for r in url_filter.judge_urls(pages, outcomes).collect()}
+    assert {h: r.verdict for h, r in got.items()} == hosts
+    assert got["new.good.org"].bad_share < got["other.org"].bad_share < got["new.bad.org"].bad_share
+    unknown = url_filter.judge_urls(pages, outcomes.limit(0)).collect()
+    assert {(r.verdict, r.bad_share) for r in unknown} == {("allow", None)}
+
+
 def test_personal_data_positions(spark):
     # Invented addresses and numbers; the second card number fails its check digit.
     texts = ["é mail a.b@mail.example.org or +1 (555) 010-9999", "card 4111 1111 1111 1111 or 4111 1111 1111 1112", "ip 10.0.0.256, 10.0.0.25", None, ""]
