@@ -3,7 +3,8 @@
 Rare n-grams of an item are its seeds: of every few consecutive n-grams, the
 one that the whole corpus uses least.  A document that holds a seed is aligned
 with the item around it (Smith-Waterman), so changed, added or missing words
-lower the score and do not hide the copy.
+lower the score and do not hide the copy.  Items of a few words must be
+repeated word for word.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankscope.llm.passages import GRAM, PUNCTUATION, PassageIndex, character_span, windows_best
+from rankscope.llm.passages import GRAM, PUNCTUATION, ExactIndex, PassageIndex, character_span, windows_best
 from rankscope.llm.words import shingles, small_batches, split_words
 
-MIN_WORDS = 8  # shorter items say too little to prove a copy
+MIN_WORDS = 8  # an edited copy of a shorter item says too little to prove one
 LEAST_SCORE = 0.5  # of the score of an untouched copy
 SEED_WINDOW = 3  # five untouched words in a row always hold a seed
 BLOCK_ITEMS = 20_000  # items searched for in one pass over the documents
@@ -30,7 +31,7 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[np.ndarray]]
     ids, passages = [], []
     for row in items.orderBy("item_id", "text").toLocalIterator():
         codes = split_words(pa.array([row.text]), PUNCTUATION).codes
-        if len(codes) >= MIN_WORDS:
+        if len(codes):
             ids.append(row.item_id)
             passages.append(codes)
         if len(ids) == BLOCK_ITEMS:
@@ -63,13 +64,18 @@ def _rare_seeds(texts: DataFrame, passages: list[np.ndarray]) -> list[np.ndarray
     return [windows_best(total[np.searchsorted(wanted, g)], SEED_WINDOW) for g in grams]
 
 
-def _indexes(docs: DataFrame, benchmark: DataFrame, text_col: str) -> Iterator[tuple[list, PassageIndex]]:
+def _indexes(docs: DataFrame, benchmark: DataFrame, text_col: str) -> Iterator[tuple[list, PassageIndex | ExactIndex]]:
     texts = docs.select(F.col(text_col).alias("text"))
     for ids, passages in _item_blocks(benchmark):
-        yield ids, PassageIndex(passages, _rare_seeds(texts, passages), LEAST_SCORE)
+        long, short = ([i for i, p in enumerate(passages) if (len(p) < MIN_WORDS) == few] for few in (False, True))
+        if long:
+            chosen = [passages[i] for i in long]
+            yield [ids[i] for i in long], PassageIndex(chosen, _rare_seeds(texts, chosen), LEAST_SCORE)
+        if short:
+            yield [ids[i] for i in short], ExactIndex([passages[i] for i in short])
 
 
-def _finder(ids: list, index: PassageIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _finder(ids: list, index: PassageIndex | ExactIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words, rows = split_words(batch.column("text"), PUNCTUATION), []
@@ -89,9 +95,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     ``score`` and ``coverage`` (words found again) are shares of the item, and
     ``start`` and ``end`` are code points of the document.  Case and punctuation
-    do not count.  Null and empty texts match nothing, and neither do items of
-    fewer than 8 words.  Items with the same text are reported by their smallest
-    id.  A repeated row is reported each time.
+    do not count.  Items of fewer than 8 words are found only where all their
+    words are repeated in order.  Null and empty texts match nothing.  Items with
+    the same text are reported by their smallest id.  A repeated row is reported
+    each time.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind, item = texts.schema["id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
@@ -105,7 +112,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that repeat no benchmark item, with all their columns."""
 
-    def keep(index: PassageIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def keep(index: PassageIndex | ExactIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, text_col):
                 clean = np.ones(batch.num_rows, bool)

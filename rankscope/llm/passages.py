@@ -122,6 +122,38 @@ class PassageIndex:
         return int(np.minimum(np.bincount(place[codes[place] == near], minlength=len(codes)), counts).sum())
 
 
+class ExactIndex:
+    """Finds passages of a few words where all their words follow each other."""
+
+    def __init__(self, passages: list[np.ndarray]):
+        self.passages, self.by_size = passages, {}
+        sizes = np.array([len(p) for p in passages])
+        for size in np.unique(sizes).tolist():
+            owner = np.flatnonzero(sizes == size)
+            code = np.concatenate([shingles(passages[i], size) for i in owner])
+            order = np.argsort(code, kind="stable")
+            self.by_size[size] = code[order], owner[order]
+
+    def find(self, words: Words) -> Iterator[tuple[int, int, Alignment, int]]:
+        """Like ``PassageIndex.find``; copies of a passage do not overlap."""
+        for size, (code, owner) in self.by_size.items():
+            if len(words.codes) < size:
+                continue
+            grams = shingles(words.codes, size)
+            at = np.flatnonzero(code[np.minimum(np.searchsorted(code, grams), len(code) - 1)] == grams)
+            text = np.searchsorted(words.bounds, at, side="right") - 1
+            inside = at + size <= words.bounds[text + 1]
+            at, text = at[inside], text[inside]
+            low, high = (np.searchsorted(code, grams[at], side) for side in ("left", "right"))
+            ends: dict[int, int] = {}
+            for t, place, a, b in zip(text.tolist(), at.tolist(), low.tolist(), high.tolist()):
+                first = int(words.bounds[t])
+                for p in owner[a:b].tolist():
+                    if ends.get(p, 0) <= place:
+                        ends[p] = place + size
+                        yield t, p, Alignment(MATCH * size, size, place - first, place - first + size), first
+
+
 def character_span(words: Words, text: int, begin: int, end: int) -> tuple[int, int]:
     """Code points of a text that words ``begin`` to ``end`` (exclusive, counted over the batch) take."""
     start = words.offsets[text]

@@ -96,6 +96,15 @@ def test_benchmark_copies_are_found_when_edited(spark):
     assert {r.doc_id for r in decontamination.without_benchmark_passages(docs, benchmark).collect()} == {2, 3, 4}
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    texts = ["é. Who wrote Hamlet? And who wrote, Hamlet", "who wrote", "Hamlet was written by whom", "who really wrote Hamlet", "Why?", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "who wrote Hamlet"), (3, "why"), (4, "?!")], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, texts[r.doc_id][r.start : r.end], r.score, r.coverage) for r in decontamination.benchmark_passages(docs, benchmark).collect())
+    assert found == [(0, i, x, 1, 1) for i in (1, 2) for x in ("Who wrote Hamlet", "who wrote, Hamlet")] + [(4, 3, "Why", 1, 1)]
+    assert {r.doc_id for r in decontamination.without_benchmark_passages(docs, benchmark).collect()} == {1, 2, 3, 5}
+
+
 def test_license_notices(spark):
     texts = ["café text. Released under the MIT License. More.", "Licensed under CC BY-NC 4.0.", "no rights here", None, ""]
     found = {r.doc_id: r for r in licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
