@@ -85,6 +85,7 @@ class PassageIndex:
         """(text, passage, alignment, first word of the text) for every copy, by text.
 
         A copy's score is at least ``least`` of what the whole passage would score.
+        The words of a copy count for no further copy of the same passage.
         """
         if len(words.codes) < GRAM or not len(self.code):
             return
@@ -97,21 +98,24 @@ class PassageIndex:
         text = np.searchsorted(words.bounds, at, side="right") - 1
         owner, shift = self.owner[entry], at - self.place[entry]
         order = np.lexsort((shift, owner, text))
-        last = (-1, -1, 0)
-        found: dict[tuple[int, int], int] = {}
-        for t, p, s in zip(text[order].tolist(), owner[order].tolist(), shift[order].tolist()):
-            if (t, p) == last[:2] and s - last[2] <= BAND // 2:
-                continue  # the band around the earlier shift covers this one
-            last = (t, p, s)
+        last, again = (-1, -1, 0), False
+        for t, p, s, place in zip(*(x[order].tolist() for x in (text, owner, shift, at))):
             first, passage = int(words.bounds[t]), self.passages[p]
-            own = words.codes[first : words.bounds[t + 1]]
+            if (t, p) != last[:2]:
+                own = words.codes[first : words.bounds[t + 1]]
+            elif not own[place - first] or s - last[2] <= BAND // 2 and not again:
+                continue  # part of a copy, or covered by the band around the earlier shift
+            last, again = (t, p, s), False
             near = own[max(0, s - first - BAND) : max(0, s - first + len(passage) + BAND)]
             need = self.least * MATCH * len(passage)
             if MATCH * self._common(near, p) < need:
                 continue
             result = align(passage, own, s - first)
-            if result.score >= need and found.get((t, p), -1) <= result.begin:
-                found = {(t, p): result.end}
+            if result.score >= need and own[result.begin : result.end].all():
+                if own.base is not None:  # still a view of the words of all texts
+                    own = own.copy()
+                again = True
+                own[result.begin : result.end] = 0  # no word
                 yield t, p, result, first
 
     def _common(self, near: np.ndarray, passage: int) -> int:

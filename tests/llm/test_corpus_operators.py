@@ -112,6 +112,14 @@ def test_license_notices(spark):
     assert texts[0][found[0].start : found[0].end] == "Released under the MIT License"
 
 
+def test_license_notices_close_to_each_other(spark):
+    notice = "Released under the MIT License"
+    texts = [f"{notice}. {notice}. One more file. {notice}", " ".join(f"{notice} part {i}" for i in range(40))]
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for i, text in enumerate(texts):
+        assert sorted(r.start for r in found if r.doc_id == i) == [k for k in range(len(text)) if text.startswith(notice, k)]
+
+
 def test_repeated_lines_go_from_later_documents(spark):
     line = " ".join(f"word{i}" for i in range(60))
     texts = [line + "\nunique words of the first document", "short line\n" + line.upper(), line.replace("word59", "other") + "\nshort line", None, ""]
