@@ -10,6 +10,7 @@ vector as long as the vocabulary.  Only links of other ids are shuffled.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -26,6 +27,7 @@ from rankscope.llm.byte_tokens import WordMemory, byte_encoding
 from rankscope.llm.words import small_batches
 
 BLANK = "▁"  # stands for a blank in the pieces of the second tokenizer
+FEW = 64
 COMMON = 1 << 18  # at most so many pairs are frequent enough to be handed to all tasks
 Word = tuple[int, int, int, int, str, bytes, bytes]  # tokens of A and of B, groups, links, groups as text, pairs, how often each
 
@@ -47,33 +49,46 @@ class AlignedWords(WordMemory):
         self.a_sizes, self.b_sizes = [len(x) for x in tokens], [len(x) for x in self.pieces]
         # The byte 0x41 has two ids: a piece of its own and a stand-in for unknown letters, which gives way.
         equal = {x: i for i, x in sorted(enumerate(self.pieces), key=lambda x: not self.b.is_byte(x[0])) if not self.b.is_control(i)}
-        self.partner = np.array([equal.get(x, -1) for x in tokens])
+        self.equal_ids = [equal.get(x, -1) for x in tokens]
+        self.equal_pairs, self.equal_groups = zip(*((x << 32 | y, f"{x}|{y}") for x, y in enumerate(self.equal_ids)))
+        self.partner = np.array(self.equal_ids)
 
     def make(self, part: str) -> Word | None:
         a, b = self.a.encode_ordinary(part), self.b.encode("\n" + part)[2:]  # put after a line break, the part gets no blank of its own
-        if b"".join(map(self.pieces.__getitem__, b)) != part.encode():
+        if [self.equal_ids[x] for x in a] == b:  # nothing but equal tokens
+            pairs = array("q", [self.equal_pairs[x] for x in a])
+            return len(a), len(a), len(a), len(a), ";".join([self.equal_groups[x] for x in a]), pairs.tobytes(), (array("q", [1]) * len(a)).tobytes()
+        if b"".join([self.pieces[y] for y in b]) != part.encode():
             return None
-        groups, pairs, times, links, i, j = [], [], [], 0, 0, 0
+        a_sizes, b_sizes, groups, pairs, times, links, i, j = self.a_sizes, self.b_sizes, [], array("q"), array("q"), 0, 0, 0
         while i < len(a):
-            from_a, from_b, to_a, to_b = i, j, self.a_sizes[a[i]], self.b_sizes[b[j]]
+            from_a, from_b, to_a, to_b = i, j, a_sizes[a[i]], b_sizes[b[j]]
             i, j = i + 1, j + 1
+            if to_a == to_b:
+                x, y = a[from_a], b[from_b]
+                groups.append(f"{x}|{y}")
+                pairs.append(x << 32 | y)
+                times.append(1)
+                links += 1
+                continue
             while to_a != to_b:
                 if to_a < to_b:
-                    to_a, i = to_a + self.a_sizes[a[i]], i + 1
+                    to_a, i = to_a + a_sizes[a[i]], i + 1
                 else:
-                    to_b, j = to_b + self.b_sizes[b[j]], j + 1
+                    to_b, j = to_b + b_sizes[b[j]], j + 1
             left, right = a[from_a:i], b[from_b:j]
-            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
+            groups.append(f"{str(left)[1:-1]}|{str(right)[1:-1]}".replace(" ", ""))
             links += len(left) * len(right)
-            if len(left) == len(right) == 1:
-                pairs.append(left[0] << 32 | right[0])
-                times.append(1)
-            else:
+            if len(left) * len(right) <= FEW:
+                found = [x << 32 | y for x in left for y in right]
+                pairs.extend(found)
+                times.extend([1] * len(found))
+            else:  # a long group repeats few ids very often
                 right = Counter(right)
                 for x, n in Counter(left).items():
-                    pairs += [x << 32 | y for y in right]
-                    times += [n * m for m in right.values()]
-        return len(a), len(b), len(groups), links, ";".join(groups), np.array(pairs, np.int64).tobytes(), np.array(times, np.int64).tobytes()
+                    pairs.extend([x << 32 | y for y in right])
+                    times.extend([n * m for m in right.values()])
+        return len(a), len(b), len(groups), links, ";".join(groups), pairs.tobytes(), times.tobytes()
 
     def align(self, text: str) -> tuple:
         """Numbers of tokens, groups and links, the groups, then ids with their equal and other pairs, each with how often they are linked."""

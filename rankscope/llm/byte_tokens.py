@@ -11,7 +11,7 @@ import tiktoken
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WIDE_GAP = re.compile(r"\s\s")
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)|(?<=\S)(?=\n\S)")
-REMEMBERED = 200_000  # words that a task keeps
+REMEMBERED = 300_000  # words that a task keeps
 LONGEST = 48  # characters of a word worth keeping
 
 
