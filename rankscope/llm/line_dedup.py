@@ -1,10 +1,11 @@
 """Remove lines that repeat, exactly or nearly, an earlier line of the corpus.
 
 An exact set-similarity join in DataFrame operations.  The tokens of a line are
-its runs of five words; a line too short for one only matches equal lines.  Each line puts its rare tokens first; two lines that
-reach the wanted Jaccard similarity must share one of the first few.  Lengths
-and the places of the shared token rule out most of the pairs found this way,
-and the full token sets decide on the rest.
+its runs of five words; a line too short for one only matches equal lines.  Each
+line puts its rare tokens first; two lines that reach the wanted Jaccard
+similarity must share one of the first few.  Lengths and the places of the
+shared token rule out most of the pairs found this way, and the full token sets
+decide on the rest.
 
 Equal lines are one line of the join.  Of the lines that share a token each is
 first compared with the earliest only, so a long run of variants costs one
@@ -13,17 +14,14 @@ comparison each; only lines that this does not settle meet the others.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankscope.config import materialize
+from rankscope.llm.prefixes import counted_below, first_prefixes
 
 WORDS = 5
 PERCENT = 80
-CELLS = 1 << 13  # token counts are kept for so many groups of tokens, at any corpus size
-RANK_BITS = 57
 SPACES = " \t\n\x0b\f\r"  # what \s matches
 
 
@@ -54,15 +52,6 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select(F.struct("id", "code", "number").alias("at"), "line").where(F.col("line").rlike(r"\S"))
 
 
-def _rarity(lines: DataFrame) -> Column:
-    """How common the tokens of each cell are, in half octaves above the mean, as one constant array."""
-    tokens = _with_tokens(lines).select(F.explode_outer("tokens").alias("token")).where("token is not null")
-    counts = {r.cell: r["count"] for r in tokens.groupBy(F.pmod("token", F.lit(CELLS)).alias("cell")).count().collect()}
-    mean = max(sum(counts.values()) / CELLS, 1)
-    classes = [min(int(2 * math.log2(max(counts.get(i, 0) / mean, 1))), 62) for i in range(CELLS)]
-    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<long>")
-
-
 def _may_match(x: str, y: str) -> Column:
     """Length and positional filter for a token at place ``pos`` of two ordered sets."""
     return F.expr(
@@ -74,17 +63,15 @@ def _may_match(x: str, y: str) -> Column:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(code, drop): numbers of the lines to remove from the document with this code."""
     lines = _lines(docs)
-    rarity = _rarity(lines)
-    ranks = F.transform("tokens", lambda t: F.shiftleft(F.get(rarity, F.pmod(t, F.lit(CELLS)).cast("int")), RANK_BITS).bitwiseOR(F.shiftrightunsigned(t, 64 - RANK_BITS)))
-    length = F.size("tokens")
-    prefix = F.slice(F.sort_array(ranks), 1, length - F.ceil(length * PERCENT / 100).cast("int") + 1)
-    found = _with_tokens(lines).select(F.col("key").alias("line"), "at", length.alias("n"), prefix.alias("prefix"))
-    distinct = materialize(found.groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix")), "lines")
-
-    entries = distinct.select("line", "n", F.posexplode("prefix").alias("pos", "token"))
-    shared = entries.groupBy("token").count().where("count > 1").select("token")
-    entries = entries.join(shared, "token", "left_semi").join(distinct.select("line", "at"), "line")
-    entries = materialize(entries, "entries")
+    length, ranks = F.size("tokens"), F.sort_array(F.transform("tokens", lambda t: F.shiftrightunsigned(t, 1)))
+    counted = F.size(F.filter("first", lambda x: x < counted_below(PERCENT)))
+    found = _with_tokens(lines).select(F.col("key").alias("line"), "at", length.alias("n"), ranks.alias("first"))
+    first = F.slice("first", 1, F.greatest(counted, F.col("n") - F.ceil(F.col("n") * PERCENT / 100).cast("int") + 1))
+    found = found.select("line", "at", "n", first.alias("first"))
+    distinct = materialize(found.groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("first").alias("first")), "lines")
+
+    entries = first_prefixes(distinct.where("n > 0").select(F.col("line").alias("node"), "n", "first"), PERCENT).withColumnRenamed("node", "line")
+    entries = materialize(entries.join(distinct.select("line", "at"), "line"), "entries")
 
     # Token sets of the lines that may match.
     wanted = entries.select("line", "at").distinct().groupBy(F.col("at.code").alias("code")).agg(F.collect_set(F.struct("at.number", "line")).alias("wanted"))
