@@ -16,18 +16,19 @@ def counted_below(percent: int) -> int:
     return min((1 << 63) // 200 * 3 * (100 - percent), (1 << 63) - 1)
 
 
-def first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+def first_prefixes(sets: DataFrame, percent: int, below: int | None = None) -> DataFrame:
     """(node, n, pos, token): the tokens of each set's prefix that another set has too.
 
     ``sets`` holds node, n (the size of the set) and first: the hashes below
-    ``counted_below`` in ascending order, and more of the next ones when these
+    ``below`` (``counted_below``) in ascending order, and more of the next ones when these
     are fewer than the prefix is long.  Tokens of no other set take the first
     places and need no row.  ``pos`` is the token's place, or less.
     """
-    counted = F.col("token") < counted_below(percent)
+    below = below or counted_below(percent)
+    counted = F.col("token") < below
     tokens = sets.select("node", F.explode("first").alias("token"))
     shared = tokens.join(tokens.groupBy("token").count().where("count > 1"), "token")
-    sizes = sets.select("node", "n", F.size(F.filter("first", lambda x: x < counted_below(percent))).alias("n_counted"))
+    sizes = sets.select("node", "n", F.size(F.filter("first", lambda x: x < below)).alias("n_counted"))
     node = Window.partitionBy("node")
     place = F.row_number().over(node.orderBy(counted.desc(), "count", "token")) - 1 + F.col("n_counted") - F.count_if(counted).over(node)
     placed = shared.join(sizes, "node").withColumn("pos", F.when(counted, place).otherwise(F.col("n_counted")))
