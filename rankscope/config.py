@@ -29,6 +29,7 @@ class RankingConfig:
     ``k``               queries kept per window.
     ``max_results``     result limit written into the replayed request.
     ``keep_old_limit``  keep the stranded old limit, as the earlier publisher did.
+    ``fill_hits``       a hit without a name or collection takes the one before it.
     ``matrix_mode``     "count" (real counts) or "presence" (every cell is 1).
     ``partitions``      partition count of the output topic.
     ``on_error``        "skip" failed service calls, or "fail" the whole window.
@@ -44,6 +45,7 @@ class RankingConfig:
     k: int = 10
     max_results: int = 5
     keep_old_limit: bool = False
+    fill_hits: bool = False
     matrix_mode: str = "count"
     partitions: int = 3
     on_error: str = "skip"
@@ -54,7 +56,7 @@ class RankingConfig:
     def literal(self) -> "RankingConfig":
         """The earlier publisher's literal choices, to compare with its reports."""
         return dataclasses.replace(
-            self, match="substring", keep_old_limit=True, matrix_mode="presence"
+            self, match="substring", keep_old_limit=True, fill_hits=True, matrix_mode="presence"
         )
 
     def strict(self) -> "RankingConfig":
@@ -94,6 +96,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark can read."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def materialize(df, purpose: str):
     """Write ``df`` below the shared checkpoint folder and read it back.
 

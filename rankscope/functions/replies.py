@@ -1,18 +1,19 @@
 """Search-service replies: XML shape, status and ranked hits.
 
-A reply is parsed once with Spark's built-in ``from_xml`` and reduced to a
-small normalized struct: ``malformed``, ``success`` and the ordered ``hits``
-with the ``name`` and ``collection`` of each.  The element names and the
-success value come from a :class:`ReplyLayout`.  Name and collection
-elements are declared as arrays so that the first of repeated elements wins
-(a scalar keeps the last one), and surrounding spaces are kept because they
-are part of provider names.
+A reply is parsed once, by the strict parser of the standard library on Arrow
+batches, and reduced to a small struct: ``malformed``, ``success`` and the
+ordered ``hits`` with the ``name`` and ``collection`` of each.  Spark's own XML
+functions read elements at fixed paths only and accept text behind the root
+element.  The element names and the success value come from a
+:class:`ReplyLayout`.  White space in names is kept, as it is part of them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from xml.parsers import expat
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ class ReplyLayout:
 
     The defaults describe the service's XML replies: the root holds
     ``response`` (the status) and ``responsedata``, whose ``autn:hit``
-    children each carry ``autn:database`` (the collection) and
-    ``autn:content/DOCUMENT/NAME`` (the provider name).
+    children each carry, at any depth, ``autn:database`` (the collection) and
+    ``NAME`` (the provider name).
     """
 
     status: str = "response"
@@ -32,55 +33,72 @@ class ReplyLayout:
     data: str = "responsedata"
     hit: str = "autn:hit"
     collection: str = "autn:database"
-    content: str = "autn:content"
-    document: str = "DOCUMENT"
     name: str = "NAME"
 
-    def schema(self) -> str:
-        return (
-            f"`{self.status}` string, "
-            f"`{self.data}` struct<`{self.hit}`: array<struct<"
-            f"`{self.collection}`: array<string>, "
-            f"`{self.content}`: struct<`{self.document}`: array<struct<`{self.name}`: array<string>>>>>>>, "
-            "_corrupt_record string"
-        )
-
 
 LAYOUT = ReplyLayout()
-
-_XML_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "ignoreSurroundingSpaces": "false",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-}
-
-
-def _first_text(values: Column) -> Column:
-    """The first of repeated elements; null when absent or empty."""
-    return F.nullif(F.get(values, 0), F.lit(""))
+PARSED = "malformed boolean, success boolean, hits array<struct<name: string, collection: string>>"
+_ARROW = pa.struct([("malformed", pa.bool_()), ("success", pa.bool_()), ("hits", pa.list_(pa.struct([("name", pa.string()), ("collection", pa.string())])))])
+MALFORMED = {"malformed": True, "success": False, "hits": []}
+
+
+def read_reply(body: str | None, layout: ReplyLayout = LAYOUT) -> dict:
+    """One reply as ``{"malformed", "success", "hits"}``; a null body is malformed."""
+    path, reading, found, success = [], [], [], False
+    wanted = {layout.name: "name", layout.collection: "collection"}
+
+    def start(tag: str, _: dict) -> None:
+        path.append(tag)
+        if path[1:] == [layout.status]:
+            reading.append((len(path), None, []))
+        elif path[1:] == [layout.data, layout.hit]:
+            found.append({})
+        elif path[1:3] == [layout.data, layout.hit] and tag in wanted and wanted[tag] not in found[-1]:
+            found[-1][wanted[tag]] = None  # the first such element counts, even when it is empty
+            reading.append((len(path), wanted[tag], []))
+
+    def text(part: str) -> None:
+        for depth, field, parts in reading:
+            if field or depth == len(path):
+                parts.append(part)
+
+    def end(_: str) -> None:
+        nonlocal success
+        if reading and reading[-1][0] == len(path):
+            _, field, parts = reading.pop()
+            if field:
+                found[-1][field] = "".join(parts) or None
+            else:
+                success = success or "".join(parts).strip() == layout.success
+        path.pop()
+
+    if body is None:
+        return MALFORMED
+    parser = expat.ParserCreate("utf-8")
+    parser.buffer_text = True
+    parser.StartElementHandler, parser.CharacterDataHandler, parser.EndElementHandler = start, text, end
+    try:
+        parser.Parse(body.encode(), True)
+    except expat.ExpatError:
+        return MALFORMED
+    return {"malformed": False, "success": success, "hits": found}
 
 
 def parse_reply(body: Column, layout: ReplyLayout = LAYOUT) -> Column:
     """The reply as ``struct<malformed, success, hits: array<struct<name, collection>>>``.
 
-    ``malformed``: the body is null or not well-formed XML.  ``success``: the
-    root's status child reads the success value (surrounding white space
-    ignored).  ``hits`` keeps document order; other elements between hits
-    take no place in it.
+    ``malformed``: the body is null or not one well-formed XML document.
+    ``success``: a status child of the root reads the success value
+    (surrounding white space ignored).  ``hits`` keeps document order; other
+    elements between hits take no place in it.  A name or collection is the
+    text of the hit's first such element; null when absent or empty.
     """
-    p = F.from_xml(body, layout.schema(), _XML_OPTIONS)
-    status = p[layout.status].rlike(r"^\s*\Q" + layout.success + r"\E\s*$")
-
-    def hit_fields(h: Column) -> Column:
-        docs = h[layout.content][layout.document]
-        names = F.flatten(F.filter(F.transform(docs, lambda d: d[layout.name]), lambda n: n.isNotNull()))
-        return F.struct(_first_text(names).alias("name"), _first_text(h[layout.collection]).alias("collection"))
-
-    return F.struct(
-        (p.isNull() | p["_corrupt_record"].isNotNull()).alias("malformed"),
-        F.coalesce(status, F.lit(False)).alias("success"),
-        F.transform(p[layout.data][layout.hit], hit_fields).alias("hits"),
-    )
+
+    @F.arrow_udf(PARSED)
+    def parse(bodies: pa.Array) -> pa.Array:
+        return pa.array([read_reply(x, layout) for x in bodies.to_pylist()], _ARROW)
+
+    return parse(body)
 
 
 def with_parsed(df, body: str = "body", layout: ReplyLayout = LAYOUT):

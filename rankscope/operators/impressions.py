@@ -1,17 +1,68 @@
-"""How often and how high searches showed each provider, over all searches."""
+"""Which replies searches saw, over all searches and not only each window's top ten."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankscope.config import DEFAULT, RankingConfig
+from rankscope.config import DEFAULT, RankingConfig, duration_micros, materialize
 from rankscope.functions import replies as xml
+from rankscope.functions import text
 from rankscope.functions.dates import utc_date
 from rankscope.operators.rankings import classify_providers
 from rankscope.operators.replay import rewrite_requests
 
 REPLY = ["request", "answered_at"]
+SLOT = "10 minutes"
+
+
+def distinct_replies(replies: DataFrame) -> DataFrame:
+    """One reply for each request and instant: the greatest body, then the greatest error kind."""
+    kept = replies.where(F.col("answered_at").isNotNull()).groupBy(*REPLY).agg(F.max(F.struct("body", "error_kind")).alias("reply"))
+    return kept.select(*REPLY, "reply.*")
+
+
+def seen_replies(asked: DataFrame, replies: DataFrame, slot: str = SLOT) -> DataFrame:
+    """Add ``answered_at``: when the last reply to the row's ``request`` at or before its ``ts`` was given; null without one.
+
+    Searches and replies are never paired.  Time is cut into short slots.  Within
+    a slot, both are put in order and the last reply is carried forward; what a
+    slot begins with is carried from slot to slot, of which there are few.  So
+    rows grow with searches plus replies, and a popular request is spread over
+    its slots.
+    """
+    place = F.floor(F.unix_micros("ts") / duration_micros(slot)).alias("slot")
+    given = replies.select("request", F.col("answered_at").alias("ts"), "answered_at")
+    events = asked.withColumn("is_search", F.lit(True)).unionByName(given.withColumn("is_search", F.lit(False)), allowMissingColumns=True)
+    events = events.select("*", place)
+
+    slots = events.groupBy("request", "slot").agg(F.max("answered_at").alias("last"))
+    earlier = Window.partitionBy("request").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = slots.select("request", "slot", F.last("last", ignorenulls=True).over(earlier).alias("before"))
+
+    so_far = Window.partitionBy("request", "slot").orderBy("ts", "is_search").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = events.withColumn("answered_at", F.last("answered_at", ignorenulls=True).over(so_far)).where("is_search")
+    found = within.join(slots, ["request", "slot"]).withColumn("answered_at", F.coalesce("answered_at", "before"))
+    return found.select(*asked.columns, "answered_at")
+
+
+def _searches_by_reply(searches: DataFrame, replies: DataFrame, group: Column, config: RankingConfig) -> DataFrame:
+    """(request, answered_at, group, n): how many searches of each group saw each reply."""
+    asked = materialize(rewrite_requests(searches, config).select("request", "ts", group), "asked")
+    seen = seen_replies(asked, replies.select(*REPLY))
+    return seen.groupBy(*[c for c in seen.columns if c != "ts"]).agg(F.count("*").alias("n"))
+
+
+def _usable(replies: DataFrame, config: RankingConfig) -> DataFrame:
+    parsed = xml.with_parsed(replies.where(F.col("error_kind").isNull()), layout=config.reply_layout)
+    return parsed.where(~xml.is_malformed(F.col("parsed")) & xml.is_success(F.col("parsed")))
+
+
+def _typed_hits(usable: DataFrame) -> DataFrame:
+    """(request, answered_at, rank, name, type) of hits that count for a provider type."""
+    hits = usable.select(*REPLY, F.posexplode(xml.hits(F.col("parsed"))).alias("pos", "hit"))
+    hits = hits.select(*REPLY, (F.col("pos") + 1).alias("rank"), xml.hit_name(F.col("hit")).alias("name"), xml.hit_collection(F.col("hit")).alias("collection"))
+    return classify_providers(hits).where(F.col("type").isNotNull())
 
 
 def daily_provider_impressions(searches: DataFrame, replies: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
@@ -22,23 +73,37 @@ def daily_provider_impressions(searches: DataFrame, replies: DataFrame, config:
     counts once, at its best rank.  Searches are counted per reply and day
     before the providers join, so a popular search adds few rows there.
     """
-    kept = replies.where(F.col("answered_at").isNotNull()).groupBy(*REPLY).agg(F.max(F.struct("body", "error_kind")).alias("reply"))
-    until = F.lead("answered_at").over(Window.partitionBy("request").orderBy("answered_at"))
-    periods = kept.select(*REPLY, until.alias("until"))
-
-    asked = rewrite_requests(searches.select("ts", "query"), config).select("request", "ts")
-    in_force = (F.col("ts") >= F.col("answered_at")) & (F.col("until").isNull() | (F.col("ts") < F.col("until")))
-    seen = asked.join(periods, "request").where(in_force)
-    seen = seen.groupBy(*REPLY, utc_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-
-    parsed = xml.with_parsed(kept.select(*REPLY, "reply.*").where(F.col("error_kind").isNull()), layout=config.reply_layout)
-    usable = parsed.where(~xml.is_malformed(F.col("parsed")) & xml.is_success(F.col("parsed")))
-    hits = usable.select(*REPLY, F.posexplode(xml.hits(F.col("parsed"))).alias("pos", "hit"))
-    hits = hits.select(*REPLY, (F.col("pos") + 1).alias("rank"), xml.hit_name(F.col("hit")).alias("name"), xml.hit_collection(F.col("hit")).alias("collection"))
-    listed = classify_providers(hits).where(F.col("type").isNotNull()).groupBy(*REPLY, "type", "name").agg(F.min("rank").alias("rank"))
-
+    kept = materialize(distinct_replies(replies), "replies")
+    seen = _searches_by_reply(searches, kept, utc_date("ts").alias("day"), config)
+    listed = _typed_hits(_usable(kept, config)).groupBy(*REPLY, "type", "name").agg(F.min("rank").alias("rank"))
     return seen.join(listed, REPLY).groupBy("day", "type", "name").agg(
         F.sum("n").alias("searches"),
         F.sum(F.when(F.col("rank") == 1, F.col("n")).otherwise(0)).alias("first_place"),
         (F.sum(F.col("n") * F.col("rank")) / F.sum("n")).alias("mean_rank"),
     )
+
+
+def search_term(line: Column) -> Column:
+    """What a search line asks for: its first ``text`` parameter, decoded, in lower case and evenly spaced; null when empty."""
+    decoded = text.percent_decode(F.regexp_extract(line, r"&text=([^&\s]*)", 1))
+    return F.nullif(F.trim(F.regexp_replace(F.lower(decoded), r"[ \t\r\n]+", " ")), F.lit(""))
+
+
+def unmet_search_demand(searches: DataFrame, replies: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
+    """Per search term: its searches, those with a usable reply, and those whose reply shows no provider of a known type.
+
+    ``searches`` holds ``ts``, ``query`` and the raw ``line`` from its marker on.
+    Case, encoding and spacing do not split a term; searches without a term
+    share the null one.
+    """
+    kept = materialize(distinct_replies(replies), "replies")
+    seen = _searches_by_reply(searches, kept, search_term(F.col("line")).alias("term"), config)
+    usable = _usable(kept, config)
+    shown = usable.select(*REPLY).join(_typed_hits(usable).select(*REPLY, F.lit(True).alias("shows")).distinct(), REPLY, "left")
+    shown = shown.select(*REPLY, F.coalesce("shows", F.lit(False)).alias("shows"))  # null only where no usable reply joins
+    counted = seen.join(shown, REPLY, "left")
+    return counted.groupBy("term").agg(
+        F.sum("n").alias("searches"),
+        F.sum(F.when(F.col("shows").isNotNull(), F.col("n")).otherwise(0)).alias("answered"),
+        F.sum(F.when(~F.col("shows"), F.col("n")).otherwise(0)).alias("without_provider"),
+    )

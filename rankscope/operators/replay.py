@@ -17,6 +17,7 @@ volume of the log or the replies.
 from __future__ import annotations
 
 import concurrent.futures
+import dataclasses
 import datetime as dt
 from collections.abc import Callable
 
@@ -24,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankscope.config import DEFAULT, RankingConfig, duration_micros, materialize
+from rankscope.config import DEFAULT, RankingConfig, duration_micros, exists, materialize, new_work_dir
 from rankscope.functions import replies as xml
 
 TOP_COLUMNS = ["window_start", "window_end", "query_rank", "query"]
@@ -60,6 +61,16 @@ def distinct_replay_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def replay_literal_requests(top: DataFrame, replies: DataFrame, config: RankingConfig, write_requests: bool = True) -> DataFrame:
+    """Top rows with their literal requests, which keep the old limit, and the replies to the plain ones.
+
+    Replies are recorded under the plain request only.
+    """
+    literal = rewrite_requests(top, config).withColumnRenamed("request", "literal")
+    plain = rewrite_requests(literal, dataclasses.replace(config, keep_old_limit=False))
+    return replay_requests(plain, replies, config, write_requests).drop("request").withColumnRenamed("literal", "request")
+
+
 def replay_requests(
     requests: DataFrame, replies: DataFrame, config: RankingConfig = DEFAULT, write_requests: bool = True
 ) -> DataFrame:
@@ -275,6 +286,35 @@ def call_service(
     return distinct.mapInPandas(run, REPLY_ROWS)
 
 
+Service = Callable[[DataFrame], DataFrame]
+
+
+def live_service(fetch: Callable[[str], str], *, timeout_s: float = 150.0, concurrency: int = 8) -> Service:
+    """The search service behind ``fetch(request) -> body``, for jobs that ask it (see :func:`call_service`)."""
+    return lambda requests: call_service(requests, fetch, timeout_s=timeout_s, concurrency=concurrency)
+
+
+def replay_live(requests: DataFrame, service: Service, answers: str | None = None) -> DataFrame:
+    """Each top-query row with the reply that ``service`` gives now.
+
+    ``service`` takes the distinct requests and returns rows of ``request,
+    answered_at, body, error_kind``.  The replies join back to all rows that
+    need them, so the rest of the ranking job reads them like recorded ones.
+    Failures are rows with their kind and never stop the other requests.
+
+    The answers are written once, to the folder ``answers`` when it is given.
+    A complete folder is read instead of asking again, so a job that is run
+    again after a failure publishes what its first run was told.
+    """
+    spark = requests.sparkSession
+    requests = materialize(requests, "service-requests")
+    answers = answers or new_work_dir(spark, "service-answers")
+    if not exists(spark, f"{answers}/_SUCCESS"):
+        service(requests.select("request").distinct()).write.mode("overwrite").parquet(answers)
+    replies = spark.read.schema(REPLY_ROWS).parquet(answers)
+    return requests.join(replies, "request", "left").withColumn("answered", F.col("answered_at").isNotNull())
+
+
 def replay_via_service(
     requests: DataFrame,
     fetch: Callable[[str], str],
@@ -282,22 +322,8 @@ def replay_via_service(
     timeout_s: float = 150.0,
     concurrency: int = 8,
 ) -> DataFrame:
-    """Each top-query row with a live reply from ``fetch``.
-
-    Every distinct request is sent once (see :func:`call_service`); the
-    replies join back to all top rows that need them, so the rest of the
-    ranking job reads them like recorded replies.  Failures are rows with
-    their kind and never stop the other requests.
-    """
-    requests = materialize(requests, "service-requests")
-    # The answers are written once, so re-reading them (or recomputing a lost
-    # partition downstream) never calls the service a second time.
-    answers = materialize(
-        call_service(requests, fetch, timeout_s=timeout_s, concurrency=concurrency), "service-answers"
-    )
-    return requests.join(answers, "request", "left").withColumn(
-        "answered", F.col("answered_at").isNotNull()
-    )
+    """Each top-query row with a live reply from ``fetch``, every distinct request sent once."""
+    return replay_live(requests, live_service(fetch, timeout_s=timeout_s, concurrency=concurrency))
 
 
 def reply_coverage(replayed: DataFrame, layout: xml.ReplyLayout = xml.LAYOUT) -> DataFrame:

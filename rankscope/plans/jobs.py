@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankscope.functions.dates import utc_date
-from rankscope.config import DEFAULT, RankingConfig, materialize, new_work_dir
+from rankscope.config import DEFAULT, RankingConfig, exists, materialize, new_work_dir
 from rankscope.functions import replies as xml
 from rankscope.operators import logs, published, rankings, replay, reports
 from rankscope.operators import popularity as pop
@@ -39,7 +39,7 @@ RECORD_COLUMNS = ["key", "value", "partition", "window_end"]
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A job's table with its declared schema; empty when the job has written no row."""
     empty = spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*empty.columns) if sinks.exists(spark, path) else empty
+    return spark.read.schema(schema).parquet(path).select(*empty.columns) if exists(spark, path) else empty
 
 
 # --- ingest -------------------------------------------------------------------
@@ -53,7 +53,7 @@ def upsert_records(spark: SparkSession, new: DataFrame, path: str, day_col: str)
     UTC ``day``, with the files of a day sized by its rows.
     """
     new = new.withColumn("day", utc_date(day_col)).dropDuplicates(RECORD_KEY)
-    if sinks.exists(spark, path):
+    if exists(spark, path):
         new = materialize(new, "upsert-rows")
         days = [r.day for r in new.select("day").distinct().collect()]
         existing = spark.read.schema(new.schema).parquet(path).where(F.col("day").isin(days))
@@ -117,23 +117,36 @@ class WindowReplay:
     aborted: DataFrame
 
 
-def replay_windows(messages: DataFrame, replies: DataFrame, config: RankingConfig = DEFAULT) -> WindowReplay:
-    """From raw records and recorded replies to the provider-by-rank matrix."""
+def replay_windows(messages: DataFrame, replies: DataFrame | replay.Service, config: RankingConfig = DEFAULT) -> WindowReplay:
+    """From raw records and recorded or live replies to the provider-by-rank matrix."""
     counts = pop.windowed_query_counts(logs.accepted_searches(messages, config), config)
     return replay_counts(counts, replies, config)
 
 
 def replay_counts(
-    counts: DataFrame, replies: DataFrame, config: RankingConfig = DEFAULT, cut_lineage: bool = True
+    counts: DataFrame,
+    replies: DataFrame | replay.Service,
+    config: RankingConfig = DEFAULT,
+    cut_lineage: bool = True,
+    answers: str | None = None,
 ) -> WindowReplay:
-    """From windowed query counts and recorded replies to the matrix.
+    """From windowed query counts and replies to the matrix.
+
+    ``replies`` is a table of recorded replies, read as of each window's end,
+    or a search service to ask now (``replay.live_service``), whose answers
+    are kept in the folder ``answers`` (see :func:`replay.replay_live`).
 
     ``issues`` lists unanswered, failed and unusable replies per window.
     With ``config.on_error == "fail"`` a window whose replay contains a
     failed call yields no matrix rows and is listed in ``aborted``.
     """
-    requests = replay.rewrite_requests(pop.top_queries(counts, config), config)
-    replayed = replay.replay_requests(requests, replies, config, write_requests=cut_lineage)
+    top = pop.top_queries(counts, config)
+    if callable(replies):
+        replayed = replay.replay_live(replay.rewrite_requests(top, config), replies, answers)
+    elif config.keep_old_limit:
+        replayed = replay.replay_literal_requests(top, replies, config, write_requests=cut_lineage)
+    else:
+        replayed = replay.replay_requests(replay.rewrite_requests(top, config), replies, config, write_requests=cut_lineage)
     if cut_lineage:
         replayed = materialize(replayed, "replayed")
 
@@ -148,7 +161,8 @@ def replay_counts(
         raise ValueError(f"unknown on_error {config.on_error!r}")
 
     successful = replay.filter_successful_responses(usable, keep_parsed=True, layout=config.reply_layout)
-    classified = rankings.classify_providers(replay.explode_ranked_hits(successful))
+    hits = replay.explode_ranked_hits(successful)
+    classified = rankings.classify_providers(replay.fill_hit_fields(hits) if config.fill_hits else hits)
     matrix = rankings.rank_matrix(classified, config.matrix_mode).select(*MATRIX_COLUMNS)
 
     p = F.col("parsed")
@@ -168,7 +182,7 @@ def replay_counts(
 
 
 def run_window_rank_matrix(
-    spark: SparkSession, messages: DataFrame, replies: DataFrame, out: str, config: RankingConfig = DEFAULT
+    spark: SparkSession, messages: DataFrame, replies: DataFrame | replay.Service, out: str, config: RankingConfig = DEFAULT
 ) -> WindowReplay:
     """Write the matrix, the issues and (in strict mode) the aborted windows by window end."""
     result = replay_windows(messages, replies, config)
@@ -218,12 +232,14 @@ def write_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_provider_rankings(
     spark: SparkSession,
     messages: DataFrame,
-    replies: DataFrame,
+    replies: DataFrame | replay.Service,
     out: str,
     config: RankingConfig = DEFAULT,
 ) -> None:
     """The ranking job in batch: records, quarantine and per-window issues.
 
+    ``replies`` is a table of recorded replies or a live search service.
+
     ``out/records`` holds the keyed reports by window end, ``out/rejected``
     the undecodable search lines, ``out/issues`` the unanswered, failed and
     unusable replies, and ``out/aborted`` the windows stopped by a failure.
@@ -266,9 +282,9 @@ REPORTS_SCHEMA = "type string, report_id long, value string, source string"
 
 def read_reports(spark: SparkSession, target: str) -> DataFrame | None:
     """The last complete version of the report table at ``target``; None without one."""
-    if not sinks.exists(spark, target):
+    if not exists(spark, target):
         return None
-    versions = spark.read.schema("value string").text(f"{target}/versions") if sinks.exists(spark, f"{target}/versions") else None
+    versions = spark.read.schema("value string").text(f"{target}/versions") if exists(spark, f"{target}/versions") else None
     last = versions.agg(F.max(F.col("value").cast("long"))).first()[0] if versions is not None else None
     return None if last is None else spark.read.schema(REPORTS_SCHEMA).parquet(f"{target}/version={last}")
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankscope.config import DEFAULT, RankingConfig
-from rankscope.operators import impressions
+from rankscope.operators import impressions, logs
 from rankscope.operators import rankings as rk
 from rankscope.plans.replay import ranked_hits
 from rankscope.plans.search_log import extract_queries
@@ -71,3 +72,10 @@ def provider_rank_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_provider_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and provider: how many of all searches showed it, and how high."""
     return impressions.daily_provider_impressions(extract_queries(spark, data_dir), Tables(spark, data_dir).search_replies())
+
+
+def unmet_search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search term: how often it is searched, answered, and answered without any provider."""
+    t = Tables(spark, data_dir)
+    searches = logs.search_lines(t.request_log()).where(F.col("reason").isNull())
+    return impressions.unmet_search_demand(searches, t.search_replies())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankscope.config import materialize
+from rankscope.config import exists
 
 # Producer settings of the ranking topic: leader acknowledgement, three
 # retries, 5 ms linger.
@@ -42,8 +42,8 @@ def replace_windows(df: DataFrame, path: str, windows: DataFrame, fmt: str = "pa
     """Write per-window rows so that ``path`` holds nothing older for any of ``windows``.
 
     ``df`` and ``windows`` have a ``window_end``.  A stored window that now has
-    no rows is overwritten with one row of nulls, which :func:`read_windows`
-    leaves out.  Windows outside ``windows`` stay as they are.
+    no rows is overwritten with an empty file.  Windows outside ``windows`` stay
+    as they are.
     """
     spark = df.sparkSession
     df = df.withColumn("window_end_ms", F.unix_millis("window_end"))
@@ -51,22 +51,18 @@ def replace_windows(df: DataFrame, path: str, windows: DataFrame, fmt: str = "pa
         stored = spark.read.format(fmt).schema(df.schema).load(path).select("window_end_ms").distinct()
         stale = stored.join(windows.select(F.unix_millis("window_end").alias("window_end_ms")).distinct(), "window_end_ms", "left_semi")
         stale = stale.join(df.select("window_end_ms").distinct(), "window_end_ms", "left_anti")
-        df = df.unionByName(materialize(stale, "stale-windows"), allowMissingColumns=True)
+        nothing = spark.createDataFrame([], df.drop("window_end_ms").schema).coalesce(1)
+        for window in stale.collect():  # one number for each emptied window
+            nothing.write.mode("overwrite").format(fmt).save(f"{path}/window_end_ms={window.window_end_ms}")
     overwrite_partitions(df, path, ["window_end_ms"], fmt, compact=True)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there, in any store that Spark can read."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
-
-
 def read_windows(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
     """Rows written by :func:`replace_windows`; none when nothing was written."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
     rows = spark.read.format(fmt).schema(schema).load(path)
-    return rows.where("window_end is not null").select(*spark.createDataFrame([], schema).columns)
+    return rows.select(*spark.createDataFrame([], schema).columns)
 
 
 def kafka_options(servers: str, topic: str, options: dict | None = None) -> dict:

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rankscope.config import DEFAULT, RankingConfig, new_work_dir
 from rankscope.operators import logs
 from rankscope.operators import popularity as pop
+from rankscope.operators.replay import Service
 from rankscope.plans import jobs
 from rankscope.plans.popularity import TOP_QUERIES_SQL, WINDOWED_QUERY_COUNTS_SQL
 from rankscope.plans.search_log import EXTRACT_QUERIES_SQL
@@ -172,7 +173,7 @@ def start_search_log_ingest(
 
 def start_provider_rankings(
     messages: DataFrame,
-    replies: DataFrame,
+    replies: DataFrame | Service,
     out: str,
     checkpoint: str,
     config: RankingConfig = DEFAULT,
@@ -190,7 +191,10 @@ def start_provider_rankings(
     and values.  With ``sink_format="kafka"``, ``out`` lists the bootstrap
     servers and ``topic`` names the output topic; stable keys make delivery
     at-least-once.  ``replies`` is a static table of recorded replies, read
-    as of each window's end.  A sink error fails the micro-batch.  With a file
+    as of each window's end, or a search service that is asked when windows
+    close (``replay.live_service``), each distinct request once per
+    micro-batch.  Its answers are kept next to the checkpoint, so a
+    micro-batch that is run again publishes the same.  A sink error fails the micro-batch.  With a file
     sink, ``out/issues`` and ``out/aborted`` tell what became of replies that
     gave no result.
     """
@@ -202,7 +206,7 @@ def start_provider_rankings(
         try:
             if batch.isEmpty():
                 return
-            result = jobs.replay_counts(batch, replies, config, cut_lineage=False)
+            result = jobs.replay_counts(batch, replies, config, cut_lineage=False, answers=f"{checkpoint}-answers/{batch_id}")
             records = jobs.ranking_records(result.matrix, config)
             if sink_format == "kafka":
                 sinks.write_rankings(records, out, fmt="kafka", topic=topic, options=sink_options)

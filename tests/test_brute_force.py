@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from collections import Counter
+from urllib.parse import unquote_plus
 
 import pytest
 
+from rankscope.operators import impressions, logs
 from rankscope.operators import replay as replay_operators
 from rankscope.plans import audit, jobs, rankings, replay, reports, search_log
+from rankscope.sources.tables import Tables
 from tests import brute
 
 
@@ -155,26 +159,54 @@ def test_provider_rank_volatility(spark, folder, chain):
     assert got == want
 
 
-def test_daily_provider_impressions(spark, folder):
-    replies = {}
+def _seen_replies(spark, folder, searches):
+    """Each search with the status and hits of the reply recorded last before it, or None."""
+    replies, parsed = {}, {}
     for r in spark.read.parquet(f"{folder}/search_replies.parquet").collect():
         if r.answered_at is not None:
             order = (r.answered_at, r.body is not None, r.body or "", r.error_kind is not None, r.error_kind or "")
             replies.setdefault(r.request, []).append((order, r.body, r.error_kind))
-    shown, ranks_of = {}, {}
-    for s in replay_operators.rewrite_requests(search_log.extract_queries(spark, folder)).collect():
+    for s in replay_operators.rewrite_requests(searches).collect():
         before = [r for r in replies.get(s.request, []) if r[0][0] <= s.ts]
-        if not before:
-            continue
-        _, body, error = max(before, key=lambda r: r[0])
-        if (body, error) not in ranks_of:
-            ranks = ranks_of[body, error] = {}
+        _, body, error = max(before, key=lambda r: r[0]) if before else (None, None, "none")
+        if (body, error) not in parsed:
             status, hits = brute.parse_reply(body) if error is None else ("failed", [])
-            for rank, (name, collection) in enumerate(hits if status == "success" else [], 1):
-                if name is not None and collection is not None and brute.provider_type(collection):
-                    ranks.setdefault((brute.provider_type(collection), name), rank)
-        for key, rank in ranks_of[body, error].items():
+            typed = [(i, brute.provider_type(c), n) for i, (n, c) in enumerate(hits, 1) if n is not None and c is not None and brute.provider_type(c)]
+            parsed[body, error] = status, typed
+        yield s, *parsed[body, error]
+
+
+def test_daily_provider_impressions(spark, folder):
+    shown = {}
+    for s, _, hits in _seen_replies(spark, folder, search_log.extract_queries(spark, folder)):
+        best = {}
+        for rank, kind, name in hits:
+            best.setdefault((kind, name), rank)
+        for key, rank in best.items():
             shown.setdefault((s.ts.date(), *key), []).append(rank)
     want = {k: (len(v), v.count(1), pytest.approx(sum(v) / len(v))) for k, v in shown.items()}
     got = {tuple(r)[:3]: tuple(r)[3:] for r in rankings.daily_provider_impressions(spark, folder).collect()}
     assert want and got == want
+
+
+def test_unmet_search_demand(spark, folder):
+    searches, want = logs.search_lines(Tables(spark, folder).request_log()).where("reason is null"), {}
+    for s, status, hits in _seen_replies(spark, folder, searches):
+        found = re.search(r"&text=([^&\s]*)", s.line)
+        term = re.sub("[ \t\r\n]+", " ", unquote_plus(found[1] if found else "").lower()).strip(" ") or None
+        counts = want.setdefault(term, [0, 0, 0])
+        counts[0] += 1
+        counts[1] += status == "success"
+        counts[2] += status == "success" and not hits
+    got = {r.term: [r.searches, r.answered, r.without_provider] for r in rankings.unmet_search_demand(spark, folder).collect()}
+    assert got == want and sum(x[2] for x in want.values())
+
+
+def test_a_popular_request_finds_its_replies_in_any_slot(spark):
+    # Made up for the test: one request, searched every minute, answered at odd times.
+    start = dt.datetime(2025, 3, 3)
+    asked = [("r", start + dt.timedelta(minutes=i), i) for i in range(500)] + [("never", start, 0)]
+    replies = [("r", start + dt.timedelta(minutes=m, seconds=s)) for m, s in ((3, 0), (3, 30), (9, 59), (10, 0), (200, 1), (900, 0))]
+    seen = impressions.seen_replies(spark.createDataFrame(asked, "request string, ts timestamp, n int"), spark.createDataFrame(replies, "request string, answered_at timestamp"))
+    want = [(*a, max((t for r, t in replies if r == a[0] and t <= a[1]), default=None)) for a in asked]
+    _same([tuple(r) for r in seen.collect()], want)

@@ -310,8 +310,7 @@ def test_late_records_blocks_equal_one_scan(spark):
 def test_custom_reply_layout(spark):
     from rankscope.functions.replies import ReplyLayout
 
-    layout = ReplyLayout(status="status", success="OK", data="data", hit="hit", collection="coll",
-                         content="content", document="doc", name="n")
+    layout = ReplyLayout(status="status", success="OK", data="data", hit="hit", collection="coll", name="n")
     # Made up for the test: a reply in another layout.
     body = ("<r><status> OK </status><data><hit><coll>HCP_PRVDR_R</coll><content><doc><n>Corner Drugs</n>"
             "</doc></content></hit><x/><hit><coll>C2</coll></hit></data></r>")
