@@ -2,9 +2,7 @@
 
 A shingle is eight bytes.  A fingerprint keeps every shingle hash below a fixed
 share of the hash range, so it grows with its text and shows what part of a
-long document a short one makes up.  A short text, which would keep next to
-nothing, keeps its 64 lowest hashes; two fingerprints are compared over the
-range that both cover.
+long document a short one makes up.  A text of a few words may keep nothing.
 """
 
 from __future__ import annotations
@@ -21,8 +19,7 @@ from pyspark.sql import functions as F
 from rankscope.llm.words import mix, small_batches
 
 SHINGLE = 8
-SHARE = 32  # one of so many hashes is kept
-LEAST = 64
+SHARE = 8  # one of so many hashes is kept
 LIMIT = (1 << 32) // SHARE
 CHUNK = 1 << 18
 
@@ -37,43 +34,24 @@ def fingerprint(text: bytes) -> np.ndarray:
         count = min(CHUNK, len(text) - SHINGLE + 1 - begin)
         codes = np.ndarray((count,), "<u8", text, begin, (1,))
         hashes = (mix(codes, 1) >> np.uint64(32)).astype(np.uint32)
-        low = np.unique(hashes[hashes < LIMIT])
-        kept.append(low if len(low) >= LEAST else np.unique(hashes)[:LEAST])
-    return _trim(kept[0] if len(kept) == 1 else np.unique(np.concatenate(kept)))
-
-
-def _trim(hashes: np.ndarray) -> np.ndarray:
-    return hashes[: max(LEAST, int(np.searchsorted(hashes, LIMIT)))]
+        kept.append(hashes[hashes < LIMIT])
+    return np.unique(np.concatenate(kept))
 
 
 def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The fingerprint of both texts' shingles together."""
-    return _trim(np.union1d(a, b))
-
-
-def _reach(hashes: np.ndarray) -> int:
-    """Up to this hash the fingerprint lacks nothing."""
-    if len(hashes) < LEAST:
-        return 1 << 32
-    return max(LIMIT - 1, int(hashes[-1]))
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    reach = min(_reach(a), _reach(b))
-    a, b = (x[: np.searchsorted(x, reach, side="right")] if reach < 1 << 32 else x for x in (a, b))
-    return len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)
+    return np.union1d(a, b)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated Jaccard similarity of two texts' shingles; 1 for two empty texts."""
-    both, x, y = _common(a, b)
-    return both / (x + y - both) if x + y else 1.0
+    """Estimated Jaccard similarity of two texts' shingles; 1 for two empty fingerprints."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both / (len(a) + len(b) - both) if len(a) + len(b) else 1.0
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the first text's shingles that the second has; 1 for an empty first text."""
-    both, x, _ = _common(a, b)
-    return both / x if x else 1.0
+    """Estimated share of the first text's shingles that the second has; 1 for an empty first fingerprint."""
+    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else 1.0
 
 
 def to_text(hashes: np.ndarray) -> str:

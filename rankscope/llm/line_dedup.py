@@ -115,11 +115,12 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     code = F.xxhash64(F.col(id_col), F.col(text_col))
     drop = repeated_lines(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), code.alias("code")))
-    drop = drop.select(F.col("code").alias("_code"), F.col("drop").alias("_drop"))
-    lines = F.split(F.col(text_col), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_drop"))
-    text = F.when(F.col("_drop").isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    return docs.withColumn("_code", code).join(drop, "_code", "left").select(*(text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns))
+    row = F.struct(*(F.col(f"`{c}`").alias(c) for c in docs.columns)).alias("row")  # whatever the columns are called
+    lines = F.split(F.col("row")[text_col], "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("drop"))
+    text = F.when(F.col("drop").isNull(), F.col("row")[text_col]).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    joined = docs.select(row, code.alias("code")).join(drop, "code", "left")
+    return joined.select(*((text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

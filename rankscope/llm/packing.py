@@ -70,6 +70,9 @@ class WordIds(dict):
         return ids
 
     def text(self, text: bytes) -> bytes:
+        if b"<|" in text:  # special tokens are written in lower case only
+            words = text.replace(b"\n", b" ").split(b" ")
+            return b"".join(self[x if b"<|" in x else x.lower()] for x in words)
         return b"".join(map(self.__getitem__, text.lower().replace(b"\n", b" ").split(b" ")))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -28,7 +29,7 @@ def rows():
         near = texts[i].split()
         near[rng.randrange(len(near))] = "changed"
         texts += [texts[i], " ".join(near)]
-    texts += [None, "", " \n\t", "One", "one", "long " * 30_000, None]
+    texts += [None, "", " \n\t", "One", "one", "long " * 30_000, None, "a <|endoftext|> b", "a <|ENDOFTEXT|> B."]
     return [(i, x, "n", "s") for i, x in enumerate(texts)]
 
 
@@ -123,7 +124,7 @@ def test_license_notices_close_to_each_other(spark):
 def test_repeated_lines_go_from_later_documents(spark):
     line = " ".join(f"word{i}" for i in range(60))
     texts = [line + "\nunique words of the first document", "short line\n" + line.upper(), line.replace("word59", "other") + "\nshort line", None, ""]
-    docs = spark.createDataFrame([(i, x, 1) for i, x in enumerate(texts)], "doc_id long, text string, code int")
+    docs = spark.createDataFrame([(i, x, 1, "d") for i, x in enumerate(texts)], "doc_id long, text string, code int, drop string")
     got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
     assert got == {0: texts[0], 1: "short line", 2: "", 3: None, 4: ""}
 
@@ -181,6 +182,22 @@ def test_rare_secrets_are_found_among_many_numbers(spark):
         assert got == {i: [("secret", x.split()[2])] for i, x in enumerate(secrets)}
 
 
+def test_edited_likeness_matches_plain_shingle_sets(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["alpha", "beta", "gamma", "délta"], k=rng.randint(0, 900))) + str(i) for i in range(40)] + [None, "", "x"]
+    docs = spark.createDataFrame([(3 * i, x) for i, x in enumerate(texts)], "doc_id long, text string").repartition(5)
+    texts = [x or "" for x in texts]
+    for r in fingerprints.edited_likeness(docs, 4).collect():
+        own, after = texts[r.doc_id // 3], texts[(r.doc_id // 3 + 1) % len(texts)]
+        half = len(own) // 2
+        edited = own[: len(own) - half] + after[:half]
+        assert (r.n_chars, r.edited_sha256) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
+        sets = [{x[j : j + 8] for j in range(len(x) - 7)} for x in (own.encode(), edited.encode(), after.encode())]
+        if min(map(len, sets)) > 400:
+            assert abs(r.near_edited - len(sets[0] & sets[1]) / len(sets[0] | sets[1])) < 0.3
+            assert abs(r.near_next - len(sets[0] & sets[2]) / len(sets[0] | sets[2])) < 0.3
+
+
 def test_fingerprints_estimate_and_merge():
     rng = random.Random(3)
     a, b = (" ".join(str(rng.random()) for _ in range(800)).encode() for _ in range(2))
