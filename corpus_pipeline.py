@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankscope.config import new_work_dir
+from rankscope.config import materialize, new_work_dir
 from rankscope.llm.decontamination import without_benchmark_passages
 from rankscope.llm.jaccard_join import similar_documents
 from rankscope.llm.line_dedup import without_repeated_lines
@@ -17,23 +17,42 @@ from rankscope.llm.packing import sequence_digest
 from rankscope.llm.quality import train, with_quality
 
 
+def new_name(docs: DataFrame, name: str) -> str:
+    """The name, or a longer one when the documents have such a column."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    model = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return with_quality(docs, model, name="quality_score").where("quality_score >= 0.5").drop("quality_score")
+    model, score = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")), new_name(docs, "score")
+    return with_quality(docs, model, name=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines out that an earlier document has, and documents of which nothing is left."""
-    left = without_repeated_lines(docs.withColumn("had_text", F.trim("text") != ""))
-    return left.where("not coalesce(had_text, false) or trim(text) != ''").withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    had_text = new_name(docs, "had_text")
+    left = without_repeated_lines(docs.withColumn(had_text, F.coalesce(F.trim("text") != "", F.lit(False))))
+    length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return left.where(~F.col(had_text) | (F.trim("text") != "")).withColumn("n_chars", length).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are alike, keep the one with the smallest id; documents without words all stay."""
-    groups = similar_documents(docs.select("doc_id", "text"))
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents that are alike, keep the one with the smallest id (nulls first); documents without words all stay.
+
+    Rows are told apart by id and text, so a document stays when another one
+    with its id goes.  Of rows with equal id and text one stays.
+    """
+    key = new_name(docs, "key")
+    docs_by_key = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("code")))
+    groups = similar_documents(docs_by_key, id_col=key)
+    groups = materialize(groups.select(F.col(key), "component_id", "n_shingles").groupBy(key, "component_id", "n_shingles").count(), "groups")
+    copies = groups.where(F.col(key) != F.col("component_id")).select(key)
+    repeated = groups.where((F.col(key) == F.col("component_id")) & (F.col("n_shingles") > 0) & (F.col("count") > 1)).select(key)
+    kept = docs_by_key.join(copies, key, "left_anti")
+    one_each = kept.join(repeated, key, "left_semi").dropDuplicates([key])
+    return kept.join(repeated, key, "left_anti").unionByName(one_each).select(*docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
