@@ -5,12 +5,17 @@ from __future__ import annotations
 import dataclasses
 import os
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rankscope.functions.replies import LAYOUT, ReplyLayout
 
+# Folders that materialize has written for the call of materialize_only in progress.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 # Search-parameter tokens a first-page query search must carry.
 SEARCH_TOKENS = ("a=query", "combine=fieldcheck", "start=1")
 # The same markers as plain substrings, as the earlier publisher tested them.
@@ -112,4 +117,27 @@ def materialize(df, purpose: str):
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
+    if _written.get() is not None:
+        _written.get().append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_only(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``materialize`` of what ``build`` returns; the tables that it materialized on the way are deleted.
+
+    For jobs of many steps, whose intermediate tables together are larger than
+    their result.  Nothing is deleted when a step fails.
+    """
+    outer, made = _written.get(), []
+    _written.set(made)
+    try:
+        result = materialize(build(), purpose)
+    finally:
+        _written.set(outer)
+    spark, kept = result.sparkSession, made.pop()
+    for path in made:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    if outer is not None:
+        outer.append(kept)
+    return result
