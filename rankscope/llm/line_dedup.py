@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankscope.config import materialize
+from rankscope.config import materialize, materialize_only
 from rankscope.llm.prefixes import counted_below, first_prefixes
 
 WORDS = 5
@@ -114,7 +114,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     exactly count as one document and stay alike.
     """
     code = F.xxhash64(F.col(id_col), F.col(text_col))
-    drop = repeated_lines(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), code.alias("code")))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), code.alias("code"))
+    drop = materialize_only(lambda: repeated_lines(texts), "repeated-lines")
     row = F.struct(*(F.col(f"`{c}`").alias(c) for c in docs.columns)).alias("row")  # whatever the columns are called
     lines = F.split(F.col("row")[text_col], "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("drop"))
