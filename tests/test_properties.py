@@ -49,15 +49,16 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir, partitions):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def test_plans_stay_in_the_jvm(spark, small_dir):
-    for df in (
-        search_log.extract_queries(spark, small_dir),
-        popularity.top_queries(spark, small_dir),
-        rankings.rank_matrix(spark, small_dir),
-        reports.records(spark, small_dir),
+def test_only_reading_reply_xml_leaves_the_jvm(spark, small_dir):
+    for df, parses in (
+        (search_log.extract_queries(spark, small_dir), 0),
+        (popularity.top_queries(spark, small_dir), 0),
+        (rankings.rank_matrix(spark, small_dir), 1),
+        (reports.records(spark, small_dir), 1),
     ):
         plan = _plan(df)
-        for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+        assert plan.count("ArrowEvalPython [parse(") == plan.count("ArrowEvalPython") == parses
+        for python_node in ("BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas"):
             assert python_node not in plan
 
 
