@@ -4,7 +4,9 @@
         --log s3://bucket/request_log/ --replies s3://bucket/search_replies/ --out s3://bucket/rankings/
 
 Sub-commands: ``ingest``, ``top-searches``, ``backfill`` (``--literal`` or
-``--strict`` for the other modes) and ``stream``.  ``--log-format kafka``
+``--strict`` for the other modes), ``stream``, and ``correct``, which writes
+the reports that late searches change to ``--out`` and applies them to
+``--records``.  ``--log-format kafka``
 with ``--topics`` and ``--servers`` reads the topic instead of files.
 """
 
@@ -16,19 +18,21 @@ from pyspark.sql import SparkSession
 
 from rankscope.config import DEFAULT
 from rankscope.plans import jobs
+from rankscope.plans.corrections import run_ranking_corrections
 from rankscope.sources.tables import read_log_stream, read_search_replies
 from rankscope.streaming.jobs import start_provider_rankings
 
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="rankscope", description=__doc__.splitlines()[0])
-    p.add_argument("command", choices=["ingest", "top-searches", "backfill", "stream"])
+    p.add_argument("command", choices=["ingest", "top-searches", "backfill", "stream", "correct"])
     p.add_argument("--log", help="folder or file of raw search-log records")
     p.add_argument("--log-format", default="parquet")
     p.add_argument("--topics", default="", help="comma-separated topics of the log")
     p.add_argument("--servers", default="", help="bootstrap servers of the topics")
     p.add_argument("--replies", help="folder of recorded search-service replies")
     p.add_argument("--out", required=True, help="output folder (or servers for a topic sink)")
+    p.add_argument("--records", help="folder of published records to correct")
     p.add_argument("--checkpoint", help="checkpoint folder of the streaming job")
     p.add_argument("--sink-format", default="parquet")
     p.add_argument("--sink-topic")
@@ -36,8 +40,9 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--strict", action="store_true", help="a failed service call stops its window")
     p.add_argument("--trigger", default="10 seconds", help="micro-batch interval of the stream")
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
-    p.add_argument("--dedupe", choices=["window", "watermark"], default="window",
-                   help="streamed records: once per window (exact) or within the watermark (less state)")
+    p.add_argument("--dedupe", choices=["window", "watermark", "offsets"],
+                   help="streamed records: once per window (exact), within the watermark (less state), or "
+                        "trusting the offsets of a topic (least state); default offsets for kafka, else window")
     return p
 
 
@@ -59,6 +64,9 @@ def main(argv: list[str] | None = None) -> None:
         jobs.run_top_searches_report(spark, messages, f"{args.out}/top", f"{args.out}/rejected", config)
     elif args.command == "backfill":
         jobs.run_provider_rankings(spark, messages, read_search_replies(spark, args.replies), args.out, config)
+    elif args.command == "correct":
+        replies = read_search_replies(spark, args.replies)
+        run_ranking_corrections(spark, messages, replies, args.out, config, args.records)
     else:
         if not args.checkpoint:
             raise SystemExit("stream needs --checkpoint")
@@ -72,7 +80,7 @@ def main(argv: list[str] | None = None) -> None:
             interval=args.trigger,
             sink_format=args.sink_format,
             topic=args.sink_topic,
-            dedupe=args.dedupe,
+            dedupe=args.dedupe or ("offsets" if args.log_format == "kafka" else "window"),
         )
         query.awaitTermination()
 

@@ -57,24 +57,19 @@ def resent_lines(log: DataFrame) -> DataFrame:
     )
 
 
-def late_records(
-    messages: DataFrame, max_lag: str = "10 minutes", block_size: int = 1_000_000
-) -> DataFrame:
-    """Records whose time trails the greatest time of any lower offset of their partition.
+def with_latest_before(records: DataFrame, time: str, block_size: int = 1_000_000) -> DataFrame:
+    """Add ``latest_before``, the greatest ``time`` of any lower offset of the record's topic partition.
 
     A running maximum along offsets is a prefix scan over a whole topic
     partition, which can be far too large for one task.  The offsets are cut
     into blocks of ``block_size``: the maximum of every earlier block comes
     from a small per-block table, and only the scan inside one block runs as
     a window function.  No task sees more than one block of one partition.
-    Copies of a record share its offset and time, so they neither raise the
-    maximum of *lower* offsets (a range frame excludes equal offsets) nor
-    change the verdict; only the late rows are de-duplicated.
+    Copies of a record share its offset and time, so they do not raise the
+    maximum of *lower* offsets (a range frame excludes equal offsets).
     """
-    recs = messages.select(*RECORD_KEY, "record_ts").withColumn(
-        "block", F.floor(F.col("record_offset") / F.lit(block_size))
-    )
-    blocks = recs.groupBy(*PARTITION, "block").agg(F.max("record_ts").alias("block_max"))
+    recs = records.withColumn("block", F.floor(F.col("record_offset") / F.lit(block_size)))
+    blocks = recs.groupBy(*PARTITION, "block").agg(F.max(time).alias("block_max"))
     earlier = Window.partitionBy(*PARTITION).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     prior = blocks.select(
         *PARTITION, "block", F.max("block_max").over(earlier).alias("prior_max")
@@ -82,11 +77,21 @@ def late_records(
     inside = Window.partitionBy(*PARTITION, "block").orderBy("record_offset").rangeBetween(
         Window.unboundedPreceding, -1
     )
-    scanned = recs.withColumn("local_max", F.max("record_ts").over(inside)).join(
+    scanned = recs.withColumn("local_max", F.max(time).over(inside)).join(
         prior, [*PARTITION, "block"], "left"
     )
-    before = F.greatest("local_max", "prior_max")
-    lag_us = F.unix_micros(before) - F.unix_micros("record_ts")
+    return scanned.select(*records.columns, F.greatest("local_max", "prior_max").alias("latest_before"))
+
+
+def late_records(
+    messages: DataFrame, max_lag: str = "10 minutes", block_size: int = 1_000_000
+) -> DataFrame:
+    """Records whose time trails the greatest time of any lower offset of their partition.
+
+    Only the late rows are de-duplicated; copies do not change the verdict.
+    """
+    scanned = with_latest_before(messages.select(*RECORD_KEY, "record_ts"), "record_ts", block_size)
+    lag_us = F.unix_micros("latest_before") - F.unix_micros("record_ts")
     late = scanned.where(lag_us > F.lit(duration_micros(max_lag))).select(
         *RECORD_KEY, "record_ts", F.floor(lag_us / F.lit(1_000_000)).cast("long").alias("lag_seconds")
     )

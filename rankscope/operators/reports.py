@@ -75,6 +75,20 @@ def route_partitions(records: DataFrame, partitions: int = 3) -> DataFrame:
     )
 
 
+def with_withdrawals(records: DataFrame, windows: DataFrame, partitions: int = 3) -> DataFrame:
+    """The records, and one with a null ``value`` for every report that ``windows`` could have but lack.
+
+    A topic cannot be overwritten: after a rerun, the null value tells readers
+    and log compaction that an older report under the key no longer holds.
+    """
+    keys = windows.select("window_end").distinct().select(
+        F.explode(F.array(*[F.lit(c) for c in TYPE_CODES])).alias("type"), F.unix_millis("window_end").cast("string").alias("_id"),
+        F.lit(None).cast("string").alias("value"), "window_end",
+    )
+    missing = route_partitions(key_records(keys), partitions).join(records.select("key"), "key", "left_anti")
+    return records.unionByName(missing.select(*records.columns))
+
+
 def report_size_by_type(rankings: DataFrame) -> DataFrame:
     """Per type: number of reports and the fewest, most and mean providers listed."""
     size = F.size("rankings")

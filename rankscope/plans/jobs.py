@@ -235,6 +235,9 @@ def run_provider_rankings(
     replies: DataFrame | replay.Service,
     out: str,
     config: RankingConfig = DEFAULT,
+    servers: str | None = None,
+    topic: str | None = None,
+    sink_options: dict | None = None,
 ) -> None:
     """The ranking job in batch: records, quarantine and per-window issues.
 
@@ -243,9 +246,16 @@ def run_provider_rankings(
     ``out/records`` holds the keyed reports by window end, ``out/rejected``
     the undecodable search lines, ``out/issues`` the unanswered, failed and
     unusable replies, and ``out/aborted`` the windows stopped by a failure.
+    With ``servers`` and ``topic`` the reports also go to that topic, where a
+    window's report that this run does not produce gets a null value.
     """
     result = run_window_rank_matrix(spark, messages, replies, out, config)
     sinks.write_rankings(ranking_records(result.matrix, config), f"{out}/records", windows=result.replayed)
+    if topic:
+        ends = result.replayed.select("window_end").distinct()
+        written = sinks.read_rankings(spark, f"{out}/records").join(ends, "window_end", "left_semi")
+        records = reports.with_withdrawals(written.select(*RECORD_COLUMNS), ends, config.partitions)
+        sinks.write_rankings(records, servers, fmt="kafka", topic=topic, options=sink_options)
     rejected = logs.rejected_log_lines(logs.search_messages(messages, config), config)
     upsert_records(spark, rejected, f"{out}/rejected", "ts")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankscope.config import exists
+from rankscope.config import exists, materialize
 
 # Producer settings of the ranking topic: leader acknowledgement, three
 # retries, 5 ms linger.
@@ -108,3 +108,17 @@ RECORDS_SCHEMA = "key string, value string, partition int, window_end timestamp"
 def read_rankings(spark, target: str, fmt: str = "parquet") -> DataFrame:
     """Records written by :func:`write_rankings` to a folder."""
     return read_windows(spark, target, RECORDS_SCHEMA, fmt)
+
+
+def correct_rankings(corrections: DataFrame, target: str, fmt: str = "parquet") -> None:
+    """Replace, add and remove single records of the folder ``target``.
+
+    ``corrections`` has the columns of the records; a null ``value`` removes
+    its key.  Only the windows of the corrections are read and rewritten.
+    """
+    windows = corrections.select("window_end", F.unix_millis("window_end").alias("window_end_ms")).distinct()
+    stored = corrections.sparkSession.read.format(fmt).schema(f"{RECORDS_SCHEMA}, window_end_ms long").load(target)
+    kept = stored.join(F.broadcast(windows.select("window_end_ms")), "window_end_ms", "left_semi").join(corrections.select("key"), "key", "left_anti")
+    columns = ["key", "value", "partition", "window_end"]
+    records = kept.select(*columns).unionByName(corrections.where(F.col("value").isNotNull()).select(*columns))
+    write_rankings(materialize(records, "corrected"), target, fmt=fmt, windows=windows)

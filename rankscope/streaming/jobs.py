@@ -74,8 +74,15 @@ def windowed_count_stream(
     that is open, exactly as in the batch counts.  ``dedupe="watermark"``
     keeps record keys only for the watermark delay - far less state - but
     drops any record already behind the watermark (see
-    :func:`accepted_search_stream`).
+    :func:`accepted_search_stream`).  ``dedupe="offsets"`` is for a topic: its
+    source reads every offset once, and a restart resumes from the offsets in
+    the checkpoint, so no record needs to be remembered and the state holds
+    one entry per window and query.  An export of a topic may repeat records
+    and needs one of the other modes.
     """
+    if dedupe == "offsets":
+        accepted = logs.extract_queries(logs.search_messages(messages, config), config)
+        return pop.windowed_query_counts(accepted.withWatermark("ts", config.watermark), config)
     if dedupe == "watermark":
         return pop.windowed_query_counts(accepted_search_stream(messages, config), config)
     if dedupe != "window":
@@ -183,6 +190,7 @@ def start_provider_rankings(
     topic: str | None = None,
     sink_options: dict | None = None,
     dedupe: str = "window",
+    reports_dir: str | None = None,
 ) -> StreamingQuery:
     """Publish each closed window's reports.
 
@@ -194,28 +202,29 @@ def start_provider_rankings(
     as of each window's end, or a search service that is asked when windows
     close (``replay.live_service``), each distinct request once per
     micro-batch.  Its answers are kept next to the checkpoint, so a
-    micro-batch that is run again publishes the same.  A sink error fails the micro-batch.  With a file
-    sink, ``out/issues`` and ``out/aborted`` tell what became of replies that
-    gave no result.
+    micro-batch that is run again publishes the same.  A sink error fails the
+    micro-batch.  The folders ``issues`` and ``aborted`` tell what became of
+    replies that gave no result; they lie in ``reports_dir``, by default
+    ``out`` for a file sink and next to the checkpoint for a topic.
     """
+    reports_dir = reports_dir or (f"{checkpoint}-reports" if sink_format == "kafka" else out)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The closed windows of one micro-batch are few and are read several
-        # times below, so they are kept in memory for the batch.
-        batch.persist()
+        # Of all queries of the closed windows only the top ones are read again below.
+        top = pop.top_queries(batch, config).persist()
         try:
-            if batch.isEmpty():
+            if top.isEmpty():
                 return
-            result = jobs.replay_counts(batch, replies, config, cut_lineage=False, answers=f"{checkpoint}-answers/{batch_id}")
+            result = jobs.replay_counts(top, replies, config, cut_lineage=False, answers=f"{checkpoint}-answers/{batch_id}")
             records = jobs.ranking_records(result.matrix, config)
             if sink_format == "kafka":
                 sinks.write_rankings(records, out, fmt="kafka", topic=topic, options=sink_options)
             else:
-                sinks.write_rankings(records, f"{out}/records", fmt=sink_format, windows=batch)
-                sinks.replace_windows(result.issues, f"{out}/issues", batch)
-                sinks.replace_windows(result.aborted, f"{out}/aborted", batch)
+                sinks.write_rankings(records, f"{out}/records", fmt=sink_format, windows=top)
+            sinks.replace_windows(result.issues, f"{reports_dir}/issues", top)
+            sinks.replace_windows(result.aborted, f"{reports_dir}/aborted", top)
         finally:
-            batch.unpersist()
+            top.unpersist()
 
     writer = (
         windowed_count_stream(messages, config, dedupe)
