@@ -8,30 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankscope.llm.license_texts import TEMPLATES
 from rankscope.llm.passages import GRAM, PUNCTUATION, PassageIndex, character_span, windows_best
 from rankscope.llm.words import shingles, small_batches, split_words
 
 WINDOW = 4  # of so many consecutive n-grams of a template, one is a fingerprint
 LEAST_SCORE = 0.7  # of the score of an untouched notice
 
-# Notices by which texts and source files commonly name their licence; (licence, form) -> words.
-TEMPLATES: dict[tuple[str, str], str] = {
-    ("Apache-2.0", "line"): "Licensed under the Apache License, Version 2.0",
-    ("Apache-2.0", "header"): "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
-    ("MIT", "line"): "Released under the MIT License",
-    ("MIT", "licensed"): "Licensed under the MIT License",
-    ("MIT", "grant"): "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    ("GPL-3.0", "line"): "licensed under the GNU General Public License, version 3",
-    ("GPL-3.0", "header"): "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    ("BSD", "grant"): "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    ("CC-BY-4.0", "line"): "Licensed under CC BY 4.0",
-    ("CC-BY-SA-4.0", "line"): "Licensed under CC BY-SA 4.0",
-    ("CC-BY-NC-4.0", "line"): "Licensed under CC BY-NC 4.0",
-    ("CC-BY-4.0", "name"): "Creative Commons Attribution 4.0 International License",
-    ("MPL-2.0", "header"): "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    ("all-rights-reserved", "line"): "All rights reserved",
-}
-
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: Mapping[tuple[str, str], str] = TEMPLATES) -> DataFrame:
     """One row for each notice: id, license, form, coverage, score, start and end.
@@ -40,8 +23,9 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     alignment scores them.  ``coverage`` is the share of the template's words
     found in order; ``start`` and ``end`` are code points.  Case and punctuation
     do not count.  Null and empty texts have no notice.  Where several templates
-    match the same words, the one with the best score is reported.  A template
-    needs three words.
+    match the same words, the one with the most matching words is reported, so a
+    whole licence wins over its opening sentence and the closest over a similar
+    one.  A template needs three words.  Repeated rows each have their notices.
     """
     names = list(templates)
     passages = [split_words(pa.array([templates[x]]), PUNCTUATION).codes for x in names]
