@@ -2,9 +2,12 @@
 
 Patterns with strict checks find the sure cases.  Looser generators propose
 more spans, which may overlap.  Boosted trees score them by their form and by
-the words before them, having learned from the sure cases, from proposals that
-fail a check and from proposals that a key word announces.  For each kind, the
-threshold is the lowest at which the examples are selected precisely.
+the signs before them.  What labels the examples is hidden from the trees: the
+checks of the strict patterns, and for looser proposals whether a key word
+announces them or they begin like a known key.  So the trees also find spans
+of the same form that nothing announces.  For each kind, the threshold is the
+lowest at which examples that the trees have not learned from are selected
+precisely.
 """
 
 from __future__ import annotations
@@ -36,8 +39,9 @@ ANNOUNCED = r"(?i)(e-?mail|contact|phone|tel|call|mobile|fax|card|visa|passw(or)
 KEY_PREFIX = r"^(AKIA|ASIA|ghp_|sk-|xox[abp]-)"
 CONTEXT = 24  # characters before a span that count as its context
 SAMPLE = 20_000  # examples of each kind and label that the trees learn from
+HELD_BACK = 4  # one example in so many sets the thresholds and is not learned from
 PRECISION = 0.98
-FEATURES = ["size", "digits", "letters", "capitals", "signs", "variety", "announced", "key_prefix", "edge", *(f"is_{k}" for k in KINDS)]
+FEATURES = ["size", "digits", "letters", "capitals", "signs", "variety", "edge", "assigned", "digits_before", "letters_before", *(f"is_{k}" for k in KINDS)]
 
 
 def _proposals(text: Column, pattern: str, name: str) -> Column:
@@ -56,7 +60,10 @@ def _valid(source: Column, value: Column) -> Column:
 
 
 def _spans(texts: DataFrame) -> DataFrame:
-    """One row per proposal: row, source, kind, start, end, sure, and the features; ``source`` is null for a text without any."""
+    """One row per proposal: row, source, kind, start, end, sure, hinted and the features; ``source`` is null for a text without any.
+
+    Looser proposals that overlap a sure span are left out.
+    """
     text = F.coalesce("text", F.lit(""))
     digit, at = text.rlike("[0-9]"), text.contains("@")
     needs = {"email": at, "spelled_email": text.rlike(r"[(\[]at[)\]]"), "phone": digit & text.contains("+")}
@@ -72,42 +79,48 @@ def _spans(texts: DataFrame) -> DataFrame:
     count = {"digits": "[^0-9]", "letters": "[^A-Za-z]", "capitals": "[^A-Z]", "signs": "[A-Za-z0-9]"}
     rows = rows.withColumns({"end": F.sum(F.col("gap") + size).over(sofar), "kind": kind, "size": size, "sure": F.coalesce(_valid(F.col("source"), value), F.lit(False))})
     rows = rows.withColumn("start", F.col("end") - F.col("size"))
+    by_start = Window.partitionBy("row").orderBy("start", "end")
+    before = F.max(F.when(F.col("sure"), F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.min(F.when(F.col("sure"), F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
+    rows = rows.withColumn("free", (F.coalesce(before, F.lit(0)) <= F.col("start")) & F.coalesce(after >= F.col("end"), F.lit(True)))
+    rows = rows.where(F.col("free") | ~F.coalesce(F.col("source").isin(*LOOSE), F.lit(False))).drop("free")
     rows = rows.withColumns({n: F.char_length(F.regexp_replace(value, p, "")) / F.greatest("size", F.lit(1)) for n, p in count.items()})
     return rows.withColumns(
         {
             "variety": F.size(F.array_distinct(F.split(F.left(value, F.lit(64)), ""))).cast("double"),
-            "announced": F.col("before").rlike(ANNOUNCED).cast("double"),
-            "key_prefix": value.rlike(KEY_PREFIX).cast("double"),
+            "hinted": F.col("before").rlike(ANNOUNCED) | value.rlike(KEY_PREFIX),
+            "assigned": F.col("before").rlike("[=:] ?[\"']?$").cast("double"),
+            "digits_before": F.char_length(F.regexp_replace("before", "[^0-9]", "")) / CONTEXT,
+            "letters_before": F.char_length(F.regexp_replace("before", "[^A-Za-z]", "")) / CONTEXT,
             "edge": F.col("before").rlike(r"(^|[\s\"'=:(<])$").cast("double"),
             **{f"is_{k}": (F.col("kind") == k).cast("double") for k in KINDS},
         }
     ).drop("value", "before", "gap", "place")
 
 
-def _label() -> Column:
-    """1 for examples of personal data, 0 for look-alikes, null where nothing tells."""
-    hinted = (F.col("announced") == 1) | (F.col("key_prefix") == 1)
-    return F.when(F.col("sure") | (F.col("source").isin(*LOOSE) & hinted), 1.0).when(F.col("source").isin(*SURE), 0.0)
-
-
 def _fit(spans: DataFrame) -> tuple[GBTClassificationModel | None, dict[str, float]]:
-    """Trees and a threshold for each kind with examples; no trees without examples of both sorts.
+    """Trees, and a threshold for each kind of which held-back examples are selected precisely; no trees without examples.
 
     The trees learn from about SAMPLE examples of each kind and label, so that
-    common look-alikes do not crowd out rare kinds.  All examples set the thresholds.
+    common look-alikes do not crowd out rare kinds.  All held-back examples of
+    looser proposals, which are what the trees decide on, set the thresholds.
     """
-    examples = spans.withColumn("label", _label()).where("source is not null and label is not null")
-    counts = examples.groupBy("kind", "label").count().collect()
-    if len({r.label for r in counts}) < 2:
+    loose = F.col("source").isin(*LOOSE)
+    examples = spans.where("source is not null").withColumns(
+        {"label": F.when(loose, F.col("hinted")).otherwise(F.col("sure")).cast("double"), "draw": F.pmod(F.xxhash64("row", "source", "start"), F.lit(1 << 30))}
+    )
+    held_back = F.col("draw") % HELD_BACK == 0
+    counts = examples.where(~held_back).groupBy("kind", "label").count().collect()
+    if not counts:
         return None, {}
     share = F.lit(0.0)
     for r in counts:
         share = F.when((F.col("kind") == r.kind) & (F.col("label") == r.label), min(SAMPLE / r["count"], 1.0)).otherwise(share)
-    drawn = F.pmod(F.xxhash64("row", "source", "start"), F.lit(1 << 30)) < share * (1 << 30)
     examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
-    model = GBTClassifier(maxIter=8, maxDepth=4, seed=3).fit(materialize(examples.where(drawn).select("kind", "label", "features"), "examples"))
+    drawn = examples.where(~held_back & (F.col("draw") < share * (1 << 30)))
+    model = GBTClassifier(maxIter=8, maxDepth=4, seed=3).fit(materialize(drawn.select("kind", "label", "features"), "examples"))
     chance = F.floor(vector_to_array("probability")[1] * 100)
-    table = model.transform(examples).groupBy("kind", chance.alias("chance")).agg(F.sum("label").alias("right"), F.count("*").alias("n")).collect()
+    table = model.transform(examples.where(held_back & loose)).groupBy("kind", chance.alias("chance")).agg(F.sum("label").alias("right"), F.count("*").alias("n")).collect()
     thresholds = {}
     for kind in {r.kind for r in table}:
         right = n = 0
@@ -125,24 +138,21 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Spans are code points, the end exclusive, ordered by kind as in KINDS and
     then by start.  ``sure`` marks strict matches; other spans never overlap
     them.  A null or empty text has none.  Repeated rows each give a row.
+    Kinds of which no example was held back have strict matches only.
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     spans = materialize(_spans(texts), "spans")
     model, thresholds = _fit(spans)
-    chosen = F.coalesce(F.col("source").isin(*LOOSE) & (_label() == 1), F.lit(False))  # without look-alikes to learn from, key words and prefixes decide
+    chosen = F.lit(False)
     if model:
         spans = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(spans.na.fill(0.0, FEATURES)))
         limit = F.lit(2.0)
         for kind, value in thresholds.items():
             limit = F.when(F.col("kind") == kind, value).otherwise(limit)
         chosen = F.col("source").isin(*LOOSE) & (vector_to_array("probability")[1] >= limit)
-    by_start = Window.partitionBy("row").orderBy("start", "end")
-    before = F.max(F.when(F.col("sure"), F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.min(F.when(F.col("sure"), F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
-    spans = spans.select("row", "id", "kind", "start", "end", "sure", chosen.alias("chosen")).withColumns({"before": before, "after": after})
-    free = (F.coalesce("before", F.lit(0)) <= F.col("start")) & F.coalesce(F.col("after") >= F.col("end"), F.lit(True))
+    spans = spans.select("row", "id", "kind", "start", "end", "sure", F.coalesce(chosen, F.lit(False)).alias("chosen"))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
-    span = F.when(F.col("sure") | (F.col("chosen") & free), F.struct(order.alias("order"), F.col("start"), F.col("end"), F.col("kind"), F.col("sure")))
+    span = F.when(F.col("sure") | F.col("chosen"), F.struct(order.alias("order"), F.col("start"), F.col("end"), F.col("kind"), F.col("sure")))
     found = F.transform(F.array_sort(F.collect_list(span)), lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"), x["sure"].alias("sure")))
     return spans.groupBy("row").agg(F.first("id").alias(id_col), found.alias("found")).drop("row")
 

@@ -173,13 +173,22 @@ def test_personal_data_positions(spark):
 
 
 def test_rare_secrets_are_found_among_many_numbers(spark):
-    # Invented tokens; the numbers fail the checks of card numbers.
-    secrets = [f"the token: {zlib.crc32(b'%d' % i):08x}Ab9{zlib.crc32(b'x%d' % i):08x} is new" for i in range(3)]
+    # Invented tokens, the last of them after a word that announces nothing; the numbers fail the checks of card numbers.
+    secrets = [f"{i * 'x y '}{'token' if i < 150 else 'value'}: {zlib.crc32(b'%d' % i):08x}Ab9{zlib.crc32(b'x%d' % i):08x} is new" for i in range(151)]
     few = spark.createDataFrame([(i, x) for i, x in enumerate(secrets)], "doc_id long, text string")
-    numbers = spark.range(3, 403, 1, 4).select(F.col("id").alias("doc_id"), F.array_join(F.transform(F.sequence(F.lit(1000), F.lit(1999)), lambda x: x * F.col("id")), " , ").alias("text"))
+    numbers = spark.range(1000, 1400, 1, 4).select(F.col("id").alias("doc_id"), F.array_join(F.transform(F.sequence(F.lit(1000), F.lit(1999)), lambda x: x * F.col("id")), " , ").alias("text"))
     for docs in (few, few.union(numbers)):
-        got = {r.doc_id: [(x.kind, secrets[r.doc_id][x.start : x.end]) for x in r.found if x.kind == "secret"] for r in personal_data.personal_data(docs).where("doc_id < 3").collect()}
-        assert got == {i: [("secret", x.split()[2])] for i, x in enumerate(secrets)}
+        got = {r.doc_id: [(x.kind, secrets[r.doc_id][x.start : x.end]) for x in r.found if x.kind == "secret"] for r in personal_data.personal_data(docs).where("doc_id < 1000").collect()}
+        assert got == {i: [("secret", x.split()[-3])] for i, x in enumerate(secrets)}
+
+
+def test_look_alikes_that_nothing_announces_stay(spark):
+    # Invented tokens among far more file names of another form.
+    rows = [f"my password: {zlib.crc32(b'%d' % i):08x}{zlib.crc32(b'x%d' % i):08x}" for i in range(200)]
+    rows += [f"see chapter-{i}-of-the-{x}-manual for more" for i in range(100) for x in ("old", "new", "short", "long")]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id for r in personal_data.personal_data(docs).collect() if r.found}
+    assert found == set(range(200))
 
 
 def test_edited_likeness_matches_plain_shingle_sets(spark):
