@@ -7,10 +7,10 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankscope.config import DEFAULT, RankingConfig
-from rankscope.operators import impressions, logs
+from rankscope.config import DEFAULT, RankingConfig, materialize, new_work_dir
+from rankscope.operators import impressions, logs, provider_history
 from rankscope.operators import rankings as rk
-from rankscope.plans.replay import ranked_hits
+from rankscope.plans.replay import ranked_hits, replayed
 from rankscope.plans.search_log import extract_queries
 from rankscope.sources.tables import Tables
 
@@ -79,3 +79,28 @@ def unmet_search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     searches = logs.search_lines(t.request_log()).where(F.col("reason").isNull())
     return impressions.unmet_search_demand(searches, t.search_replies())
+
+
+def competing_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider: which others of its type searches showed beside it, how often, and which stood higher."""
+    return impressions.competing_providers(extract_queries(spark, data_dir), Tables(spark, data_dir).search_replies())
+
+
+def provider_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week and provider: searches that showed it, its share and place, the change on last week and the terms behind it."""
+    t = Tables(spark, data_dir)
+    searches = logs.search_lines(t.request_log()).where(F.col("reason").isNull())
+    return impressions.provider_scorecards(searches, t.search_replies())
+
+
+def provider_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of which provider each request showed at which place, and from when until when."""
+    table = f"{new_work_dir(spark, 'positions')}/history"
+    history = provider_history.provider_position_history(Tables(spark, data_dir).search_replies())
+    history.write.parquet(table)
+    return spark.read.schema(history.schema).parquet(table)
+
+
+def ranking_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window and provider: its rise or fall, split by other searches, missing replies and other results."""
+    return provider_history.ranking_change_causes(materialize(replayed(spark, data_dir), "replayed"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import re
 from collections import Counter
@@ -202,6 +203,98 @@ def test_unmet_search_demand(spark, folder):
     assert got == want and sum(x[2] for x in want.values())
 
 
+def _best_places(hits):
+    """(type, name) -> smallest rank of one reply."""
+    places = {}
+    for rank, kind, name in hits:
+        places[kind, name] = min(rank, places.get((kind, name), rank))
+    return places
+
+
+def test_competing_providers(spark, folder):
+    pairs, shown = {}, Counter()
+    for _, _, hits in _seen_replies(spark, folder, search_log.extract_queries(spark, folder)):
+        places = _best_places(hits)
+        shown.update(places.keys())
+        for x, y in itertools.permutations(places, 2):
+            if x[0] == y[0]:
+                counts = pairs.setdefault((*x, y[1]), [0, 0])
+                counts[0] += 1
+                counts[1] += places[x] < places[y]
+    want = {k: (n, pytest.approx(n / shown[k[:2]]), ahead) for k, (n, ahead) in pairs.items()}
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in rankings.competing_providers(spark, folder).collect()}
+    assert want and got == want
+
+
+def test_provider_scorecards(spark, folder):
+    searches = logs.search_lines(Tables(spark, folder).request_log()).where("reason is null")
+    terms, totals, weeks = {}, Counter(), set()
+    for s, _, hits in _seen_replies(spark, folder, searches):
+        week = s.ts.date() - dt.timedelta(days=s.ts.weekday())
+        weeks.add(week)
+        found = re.search(r"&text=([^&\s]*)", s.line)
+        term = re.sub("[ \t\r\n]+", " ", unquote_plus(found[1] if found else "").lower()).strip(" ") or None
+        totals.update({(week, kind) for _, kind, _ in hits})
+        for key in _best_places(hits):
+            terms.setdefault((week, *key), Counter())[term] += 1
+    count = {k: sum(v.values()) for k, v in terms.items()}
+    want = {}
+    for (week, kind, name), n in count.items():
+        place = 1 + sum(m > n for k, m in count.items() if k[:2] == (week, kind))
+        before = week - dt.timedelta(days=7)
+        change = n - count.get((before, kind, name), 0) if before in weeks else None
+        top = sorted((-m, t) for t, m in terms[week, kind, name].items() if t is not None)[:3]
+        want[week, kind, name] = (n, pytest.approx(n / totals[week, kind]), place, change, [t for _, t in top])
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in rankings.provider_scorecards(spark, folder).collect()}
+    assert want and got == want
+
+
+def test_provider_position_history(spark, folder):
+    usable = {}
+    for r in spark.read.parquet(f"{folder}/search_replies.parquet").where("error_kind is null and body is not null").collect():
+        if brute.parse_reply(r.body)[0] == "success":
+            times = usable.setdefault(r.request, {})
+            times[r.answered_at] = max(r.body, times.get(r.answered_at, ""))
+    want = []
+    for request, times in usable.items():
+        running = {}
+        for at in sorted(times):
+            hits = [(i, brute.provider_type(c), n) for i, (n, c) in enumerate(brute.parse_reply(times[at])[1], 1) if n and c and brute.provider_type(c)]
+            places = _best_places(hits)
+            for key, (place, since) in list(running.items()):
+                if places.get(key) != place:
+                    want.append((request, *key, place, since, at))
+                    del running[key]
+            for key, place in places.items():
+                running.setdefault(key, (place, at))
+        want += [(request, *key, place, since, None) for key, (place, since) in running.items()]
+    _same([tuple(r) for r in rankings.provider_position_history(spark, folder).collect()], want)
+
+
+def test_ranking_change_causes(spark, folder, chain):
+    lists, shown = {}, {}
+    for r in chain["rows"]:
+        usable = r["answered"] and r["error_kind"] is None and brute.parse_reply(r["body"])[0] == "success"
+        lists.setdefault(r["window_start"], {})[r["query"]] = usable
+    for ws, _, _, query, _, _, name, coll in chain["hits"]:
+        if name is not None and coll is not None and brute.provider_type(coll):
+            shown.setdefault(ws, Counter())[query, brute.provider_type(coll), name] += 1
+    want = {}
+    for ws in lists:
+        last = ws - dt.timedelta(hours=6)
+        if last not in lists:
+            continue
+        for start, sign in ((last, -1), (ws, 1)):
+            for (query, kind, name), n in shown.get(start, {}).items():
+                row = want.setdefault((ws, kind, name), [0] * 5)
+                row[sign > 0] += n
+                cause = 2 if not (query in lists[ws] and query in lists[last]) else 4 if lists[ws][query] and lists[last][query] else 3
+                row[cause] += sign * n
+    got = {(r.window_start, r.type, r.name): list(r)[4:] for r in rankings.ranking_change_causes(spark, folder).collect()}
+    assert got == want
+    assert all(r[1] - r[0] == sum(r[2:]) for r in got.values())
+
+
 def test_a_popular_request_finds_its_replies_in_any_slot(spark):
     # Made up for the test: one request, searched every minute, answered at odd times.
     start = dt.datetime(2025, 3, 3)
