@@ -135,6 +135,14 @@ def distinct_query_parts(messages: DataFrame, config: RankingConfig = DEFAULT) -
     return dedupe_records(search_messages(messages, config).withColumn("line", part))
 
 
+def client_searches(messages: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
+    """Accepted searches (``ts``, ``query``) with ``client``, the address in the raw line; null when it has none."""
+    client = F.nullif(F.split_part("line", F.lit(" "), F.lit(4)), F.lit(""))
+    part = text.query_part(F.col("line"), config.marker)
+    lines = dedupe_records(search_messages(messages, config).withColumns({"client": client, "line": part}))
+    return with_query(lines, config).where(F.col("reason").isNull()).select(*RECORD_KEY, "ts", "query", "client")
+
+
 def search_lines(messages: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
     """Distinct records that pass the search filter, with query and reason; ``line`` begins at the marker."""
     return with_query(distinct_query_parts(messages, config), config)

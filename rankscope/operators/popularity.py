@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankscope.functions.dates import utc_date
 from rankscope.config import DEFAULT, RankingConfig, materialize
+from rankscope.functions.dates import utc_date
 
 WINDOW = ["window_start", "window_end"]
 
@@ -156,3 +156,16 @@ def top_share_by_window(counts: DataFrame, config: RankingConfig = DEFAULT) -> D
     return totals.join(top, WINDOW).select(
         *WINDOW, "searches", "top_searches", (F.col("top_searches") / F.col("searches")).alias("top_share")
     )
+
+
+def shareable_search_counts(searches: DataFrame, clients: int = 5) -> DataFrame:
+    """Searches of each UTC day and query, for readers who must not learn what single people look for.
+
+    A query is named only on days when at least ``clients`` different clients
+    made it; the day's other searches are one row with a null query.  So a
+    day's rows sum to all its searches.
+    """
+    by_client = searches.groupBy(utc_date("ts").alias("day"), "query", "client").agg(F.count("*").alias("n"))
+    by_query = by_client.groupBy("day", "query").agg(F.sum("n").alias("n"), F.count("client").alias("clients"))
+    named = F.when(F.col("clients") >= clients, F.col("query")).alias("query")
+    return by_query.groupBy("day", named).agg(F.sum("n").alias("searches"))

@@ -7,7 +7,7 @@ report itself, not a data-sized group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankscope.functions.providers import TYPE_CODES
@@ -56,23 +56,24 @@ def key_records(reports: DataFrame) -> DataFrame:
     return reports.select(F.concat("type", "_id").alias("key"), "value", "window_end")
 
 
-def route_partitions(records: DataFrame, partitions: int = 3) -> DataFrame:
-    """Add the output ``partition`` chosen from the key's first three characters.
+def output_partition(key: Column, partitions: int = 3) -> Column:
+    """The output partition for a record's key, from its first three characters.
 
     A numeric prefix is taken modulo ``partitions``; a type code by its
     zero-based rule order (PHY 0, DEN 1, PHA 2, HOS 3, FAC 4) modulo
-    ``partitions``.  Keys fitting neither rule are dropped.
+    ``partitions``.  Null for keys fitting neither rule.
     """
-    prefix = F.left(F.col("key"), F.lit(3))
+    prefix = F.left(key, F.lit(3))
     numeric = F.when(prefix.rlike(r"^[+-]?[0-9]+$"), prefix.try_cast("int"))
     position = F.array_position(F.array(*[F.lit(c) for c in TYPE_CODES]), prefix)
     by_type = F.when(position > 0, (position - 1).cast("int"))
-    v = F.coalesce(numeric, by_type)
-    return (
-        records.withColumn("partition", F.pmod(v, F.lit(partitions)).cast("int"))
-        .where(F.col("partition").isNotNull())
-        .select("key", "value", "partition", "window_end")
-    )
+    return F.pmod(F.coalesce(numeric, by_type), F.lit(partitions)).cast("int")
+
+
+def route_partitions(records: DataFrame, partitions: int = 3) -> DataFrame:
+    """Add the output ``partition`` chosen from the key; records whose key fits no rule are dropped."""
+    routed = records.withColumn("partition", output_partition(F.col("key"), partitions))
+    return routed.where(F.col("partition").isNotNull()).select("key", "value", "partition", "window_end")
 
 
 def with_withdrawals(records: DataFrame, windows: DataFrame, partitions: int = 3) -> DataFrame:

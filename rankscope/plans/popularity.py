@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankscope.config import DEFAULT, RankingConfig
+from rankscope.operators import logs
 from rankscope.operators import popularity as pop
-from rankscope.plans.search_log import EXTRACT_QUERIES_SQL, extract_queries
+from rankscope.plans.search_log import CHECKED_LINES_SQL, EXTRACT_QUERIES_SQL, extract_queries
+from rankscope.sources.tables import Tables
 
 # --- DuckDB statements of the same results --------------------------------
 
@@ -58,6 +60,13 @@ SELECT window_start, window_end, sum(hits)::BIGINT AS searches, count(*) AS dist
 FROM c GROUP BY window_start, window_end
 """
 
+SHAREABLE_SEARCH_COUNTS_SQL = CHECKED_LINES_SQL + """,
+found AS (SELECT CAST(ts AS DATE) AS day, left(d, length(d) - 14) AS query, nullif(split_part(line, ' ', 4), '') AS client
+          FROM checked WHERE NOT bad AND length(d) >= 14),
+sizes AS (SELECT day, query, count(*) AS n, count(DISTINCT client) AS clients FROM found GROUP BY day, query)
+SELECT day, CASE WHEN clients >= 5 THEN query END AS query, CAST(sum(n) AS BIGINT) AS searches FROM sizes GROUP BY 1, 2
+"""
+
 
 # --- Spark queries ---------------------------------------------------------
 
@@ -105,3 +114,8 @@ FROM c GROUP BY c.window_start, c.window_end
 def top_share_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each window's searches that went to its ten most searched queries."""
     return pop.top_share_by_window(windowed_query_counts(spark, data_dir))
+
+
+def shareable_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, searches that at least five clients made, and all others in one row."""
+    return pop.shareable_search_counts(logs.client_searches(Tables(spark, data_dir).request_log()))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankscope.config import DEFAULT, RankingConfig, new_work_dir
 from rankscope.operators import published as pub
+from rankscope.operators import upkeep
+from rankscope.sources import sinks
 from rankscope.sources.tables import Tables
 
 # --- DuckDB statements of the same results --------------------------------
@@ -88,6 +91,18 @@ SELECT topic, topic_partition, record_offset, msg_key, type, report_id,
 FROM valid WHERE msg_key IS DISTINCT FROM type || _id
 """
 
+# A slot is one of the six-hour steps at which windows end.
+MISSING_PUBLISHED_REPORTS_SQL = CHECKED_REPORTS_SQL + """,
+span AS (SELECT epoch_ms(min(record_ts)) // 21600000 AS a, epoch_ms(max(record_ts)) // 21600000 AS b FROM published_reports),
+due AS (SELECT unnest(range(a, b + 1)) AS slot, type FROM span, unnest(['PHY', 'DEN', 'PHA', 'HOS', 'FAC']) t(type)),
+named AS (SELECT substr(k, 1, 3) AS type, try_cast(substr(k, 4) AS BIGINT) // 21600000 AS slot
+          FROM (SELECT try(decode(msg_key)) AS k FROM checked WHERE reason IS NOT NULL)
+          WHERE regexp_full_match(k, '(PHY|DEN|PHA|HOS|FAC)[0-9]+'))
+SELECT timezone('UTC', to_timestamp(slot * 21600)) AS window_end, type,
+       (SELECT count(*) FROM named n WHERE n.type = due.type AND n.slot = due.slot) AS unreadable
+FROM due WHERE NOT EXISTS (SELECT 1 FROM valid v WHERE v.type = due.type AND v.report_id // 21600000 = due.slot)
+"""
+
 # --- Spark queries ---------------------------------------------------------
 
 
@@ -121,3 +136,33 @@ def provider_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_key_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published records whose key is not the type followed by the report id."""
     return pub.report_key_mismatch(_valid(spark, data_dir))
+
+
+def missing_published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window ends and provider types for which the topic holds no readable report."""
+    return upkeep.missing_published_reports(Tables(spark, data_dir).published_reports())
+
+
+CHANGES_SCHEMA = "topic string, partition int, key binary, change string, value string"
+
+
+def run_report_migration(published: DataFrame, out: str, config: RankingConfig = DEFAULT, servers: str | None = None) -> None:
+    """Bring the reports of the output topics into today's form.
+
+    ``changes`` below the new folder ``out`` gets the records to send, and
+    ``invalid`` the records that cannot be read, with the reason.  With
+    ``servers`` the changes are sent as well, each to its own topic and
+    partition; they are read from the folder, so a retry sends the same.
+    """
+    spark = published.sparkSession
+    pub.invalid_published_reports(published.where("msg_value is not null")).write.parquet(f"{out}/invalid")
+    upkeep.report_migration(upkeep.standing_reports(published), config).write.parquet(f"{out}/changes")
+    if servers:
+        sinks.kafka_writer(spark.read.schema(CHANGES_SCHEMA).parquet(f"{out}/changes"), servers, None).save()
+
+
+def migrate_published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that bring the earlier publisher's reports into today's form, and withdraw the ones they replace."""
+    out = new_work_dir(spark, "migration")
+    run_report_migration(Tables(spark, data_dir).published_reports(), out)
+    return spark.read.schema(CHANGES_SCHEMA).parquet(f"{out}/changes")

@@ -65,15 +65,16 @@ def read_windows(spark: SparkSession, path: str, schema: str, fmt: str = "parque
     return rows.select(*spark.createDataFrame([], schema).columns)
 
 
-def kafka_options(servers: str, topic: str, options: dict | None = None) -> dict:
+def kafka_options(servers: str, topic: str | None, options: dict | None = None) -> dict:
     """Sink options for the ranking topic; caller options override the defaults."""
-    return {**PRODUCER_OPTIONS, **(options or {}), "kafka.bootstrap.servers": servers, "topic": topic}
+    named = {"topic": topic} if topic else {}
+    return {**PRODUCER_OPTIONS, **(options or {}), "kafka.bootstrap.servers": servers, **named}
 
 
-def kafka_writer(records: DataFrame, servers: str, topic: str, options: dict | None = None):
-    """The configured topic writer for ``key, value, partition`` records."""
+def kafka_writer(records: DataFrame, servers: str, topic: str | None, options: dict | None = None):
+    """The configured topic writer for ``key, value, partition`` records; without ``topic``, each names its own."""
     opts = kafka_options(servers, topic, options)
-    return records.select("key", "value", "partition").write.format("kafka").options(**opts)
+    return records.select("key", "value", "partition", *([] if topic else ["topic"])).write.format("kafka").options(**opts)
 
 
 def write_rankings(

@@ -23,6 +23,7 @@ CASES = [
     (popularity.top_queries_overall, popularity.TOP_QUERIES_OVERALL_SQL),
     (popularity.search_volume_by_window, popularity.SEARCH_VOLUME_BY_WINDOW_SQL),
     (popularity.top_share_by_window, popularity.TOP_SHARE_BY_WINDOW_SQL),
+    (popularity.shareable_search_counts, popularity.SHAREABLE_SEARCH_COUNTS_SQL),
     (replay.rewrite_requests, replay.REWRITE_REQUESTS_SQL),
     (replay.rewrite_requests_keep_old_limit, replay.REWRITE_REQUESTS_KEEP_OLD_LIMIT_SQL),
     (replay.distinct_replay_requests, replay.DISTINCT_REPLAY_REQUESTS_SQL),
@@ -35,6 +36,7 @@ CASES = [
     (published.latest_published_reports, published.LATEST_PUBLISHED_REPORTS_SQL),
     (published.provider_report_history, published.PROVIDER_REPORT_HISTORY_SQL),
     (published.report_key_mismatch, published.REPORT_KEY_MISMATCH_SQL),
+    (published.missing_published_reports, published.MISSING_PUBLISHED_REPORTS_SQL),
     (audit.duplicate_records, audit.DUPLICATE_RECORDS_SQL),
     (audit.resent_lines, audit.RESENT_LINES_SQL),
     (audit.late_records, audit.LATE_RECORDS_SQL),
@@ -63,10 +65,11 @@ def test_matches_duckdb(spark, sf_dir, duck, query, sql):
         (replay.replay_requests, replay.REPLAY_REQUESTS_SQL),
         (published.parse_published_reports, published.PARSE_PUBLISHED_REPORTS_SQL),
         (audit.late_records, audit.LATE_RECORDS_SQL),
-    (audit.late_searches_by_window, audit.LATE_SEARCHES_BY_WINDOW_SQL),
+        (audit.late_searches_by_window, audit.LATE_SEARCHES_BY_WINDOW_SQL),
+        (popularity.shareable_search_counts, popularity.SHAREABLE_SEARCH_COUNTS_SQL),
+        (published.missing_published_reports, published.MISSING_PUBLISHED_REPORTS_SQL),
     ],
-    ids=["extract_queries", "top_queries", "replay_requests", "parse_published_reports", "late_records",
-         "late_searches_by_window"],
+    ids=lambda x: getattr(x, "__name__", ""),
 )
 def test_matches_duckdb_on_odd_rows(spark, odd_dir, query, sql):
     """The folder with nulls, repeated rows and repeated keys gives the same rows."""
