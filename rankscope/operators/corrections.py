@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rankscope.config import DEFAULT, RankingConfig
 from rankscope.operators.audit import with_latest_before
-from rankscope.operators.popularity import WINDOW, top_queries, with_windows
+from rankscope.operators.popularity import WINDOW, top_per_group, with_windows
 
 
 def counts_in_time(searches: DataFrame, config: RankingConfig = DEFAULT) -> DataFrame:
@@ -37,9 +37,9 @@ def changed_top_queries(counts: DataFrame, config: RankingConfig = DEFAULT) -> D
     one over searches in time.  A report depends only on which queries are in
     the list, so windows with the same queries in both need no second look.
     """
-    full = top_queries(counts, config)
-    first = top_queries(counts.where("in_time > 0").withColumn("hits", F.col("in_time")), config)
-    tops = full.withColumn("run", F.lit("full")).unionByName(first.withColumn("run", F.lit("first")))
+    hits = F.create_map(F.lit("full"), "hits", F.lit("first"), "in_time")
+    both = counts.select(*WINDOW, "query", F.explode(hits).alias("run", "hits")).where("hits > 0")
+    tops = top_per_group(both, [*WINDOW, "run"], config.k).select(*WINDOW, "query_rank", "query", "hits", "run")
     in_one = tops.groupBy(*WINDOW, "query").agg(F.count(F.lit(1)).alias("runs")).where("runs = 1")
     return tops.join(in_one.select(*WINDOW).distinct(), WINDOW, "left_semi")
 

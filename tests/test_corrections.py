@@ -66,6 +66,24 @@ def test_changes_of_each_kind_are_applied(spark, scratch):
     assert _records(sinks.read_rankings(spark, scratch)) == _records(new)
 
 
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_only_windows_with_other_top_queries_are_replayed(spark, scratch, broadcast):
+    start = dt.datetime(2024, 1, 1)
+    windows = [(start + 6 * i * HOUR, start + (6 * i + 12) * HOUR) for i in range(30)]
+    rows = [(*w, f"q{j}", j + 1, 0 if i in (3, 20) and j == 5 else j + 1) for i, w in enumerate(windows) for j in range(8)]
+    schema = "window_start timestamp, window_end timestamp, query string, hits long, in_time long"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/counts")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        found = corrections.corrections.changed_top_queries(spark.read.parquet(f"{scratch}/counts")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    ranks = {"full": [(8 - j, f"q{j}", j + 1) for j in range(8)], "first": [(8 - j - (j < 5), f"q{j}", j + 1) for j in range(8) if j != 5]}
+    expected = [(*windows[i], *row, run) for i in (3, 20) for run, top in ranks.items() for row in top]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 @pytest.fixture
 def topic(monkeypatch):
     """Messages that a topic would get; later ones replace earlier ones of the same key."""
