@@ -224,6 +224,16 @@ def test_classifiers_on_held_out_labels(spark, sf_dir, query, label, least):
     assert hits >= least
 
 
+def test_toxicity_is_learned_from_all_labelled_documents(spark):
+    # Made-up words: toxic documents say "blarg", only those with the highest id hashes say "zorkan".
+    insult = F.when(F.xxhash64("doc_id") > 6 * 10**18, "zorkan").otherwise("blarg")
+    word = F.when(F.col("doc_id") % 2 == 1, insult).otherwise("friend")
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id")).withColumn("text", F.concat(F.lit("hello "), word, F.lit(" number "), F.floor(F.col("doc_id") / 2) % 50))
+    model = toxicity.train(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    blarg, zorkan, friend = model.score(pa.array([f"hello {x} number 7" for x in ("blarg", "zorkan", "friend")]))
+    assert min(blarg, zorkan) >= toxicity.THRESHOLD > friend
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert jaccard_join.similar_documents(docs).count() == 0
