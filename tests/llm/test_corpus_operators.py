@@ -61,6 +61,51 @@ def test_similar_documents_match_brute_force(docs, rows, words, percent):
     assert sorted(map(tuple, got)) == sorted((i, len(sets[i]), group[i]) for i in sets)
 
 
+def variants(changes: int) -> list[str]:
+    """Made-up texts that differ from one another in about twice so many words of 200."""
+    rng, texts = random.Random(5), []
+    for i in range(60):
+        words = [f"word{j}" for j in range(200)]
+        for j in rng.sample(range(200), changes):
+            words[j] = f"new{i}x{j}"
+        texts.append(" ".join(words))
+    return texts
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """Numbers of pairs that the similarity joins look at more closely."""
+    counts = []
+
+    def counting(module):
+        def materialize(df, purpose, write=module.materialize):
+            table = write(df, purpose)
+            if purpose == "pairs":
+                counts.append(table.count())
+            return table
+
+        monkeypatch.setattr(module, "materialize", materialize)
+
+    counting(jaccard_join)
+    counting(line_dedup)
+    return counts
+
+
+def test_texts_that_are_not_alike_enough_are_not_paired(spark, compared):
+    docs = spark.createDataFrame(list(enumerate(variants(8))), "doc_id long, text string")
+    assert {r.component_id for r in jaccard_join.similar_documents(docs, words=3, percent=90).collect()} == set(range(60))
+    assert sum(compared) < 200  # of 1770
+
+
+def test_sketches_never_rule_out_a_match():
+    rng = np.random.default_rng(4)
+    for n in (1, 10, 300, 5000):
+        a = rng.integers(0, 1 << 63, n, dtype=np.uint64)
+        b = np.append(a[n // 20 :], rng.integers(0, 1 << 63, n // 20, dtype=np.uint64))
+        differ = int(np.bitwise_count(jaccard_join.sketch(a) ^ jaccard_join.sketch(b)).sum())
+        assert differ <= 2 * (n // 20)
+
+
 def test_packing_gives_every_token_once(docs, rows):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, pieces = Tokenizer.from_file(file), {}
