@@ -3,9 +3,9 @@
 An exact set-similarity join in DataFrame operations.  The tokens of a line are
 its runs of five words; a line too short for one only matches equal lines.  Each
 line puts its rare tokens first; two lines that reach the wanted Jaccard
-similarity must share one of the first few.  Lengths and the places of the
-shared token rule out most of the pairs found this way, and the full token sets
-decide on the rest.
+similarity must share one of the first few.  Lengths, the places of the shared
+token and sketches of the token sets rule out most of the pairs found this way,
+and the full sets decide on the rest.
 
 Equal lines are one line of the join.  Of the lines that share a token each is
 first compared with the earliest only, so a long run of variants costs one
@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankscope.config import materialize, materialize_only
-from rankscope.llm.prefixes import counted_below, first_prefixes
+from rankscope.llm.prefixes import counted_below, first_prefixes, sketches_agree
 
 WORDS = 5
 PERCENT = 80
+SKETCH = 4  # numbers of 64 bits in the sketch of a line's tokens
 SPACES = " \t\n\x0b\f\r"  # what \s matches
 
 
@@ -60,6 +61,13 @@ def _may_match(x: str, y: str) -> Column:
     )
 
 
+def _sketches(sets: DataFrame) -> DataFrame:
+    """(line, sketch): a bit for each of 64 * SKETCH groups of tokens, whether the line has an odd number of them."""
+    bit = F.expr("shiftleft(1L, cast(token & 63 as int))")
+    parts = [F.bit_xor(F.when(F.pmod(F.shiftright("token", 6), F.lit(SKETCH)) == i, bit).otherwise(0)) for i in range(SKETCH)]
+    return sets.select("line", F.explode("tokens").alias("token")).groupBy("line").agg(F.array(*parts).alias("sketch"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(code, drop): numbers of the lines to remove from the document with this code."""
     lines = _lines(docs)
@@ -78,24 +86,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select("code", F.split("text", "\n").alias("lines")).join(wanted, "code").dropDuplicates(["code"])
     sets = texts.select("lines", F.explode("wanted").alias("w")).select(F.get("lines", F.col("w.number")).alias("line"))
     sets = materialize(_with_tokens(sets).select(F.col("key").alias("line"), "tokens"), "sets")
+    entries = materialize(entries.join(_sketches(sets), "line"), "entries")
 
     def later(pairs: DataFrame) -> DataFrame:
         """Lines that really match their earlier partner."""
+        pairs = materialize(pairs.select(F.col("x.line").alias("later"), F.col("y.line").alias("earlier")).distinct(), "pairs")
         x, y = sets.select(F.col("line").alias("later"), F.col("tokens").alias("x")), sets.select(F.col("line").alias("earlier"), F.col("tokens").alias("y"))
         common = F.size(F.array_intersect("x", "y"))
         matches = common * (100 + PERCENT) >= PERCENT * (F.size("x") + F.size("y"))
         return pairs.join(x, "later").join(y, "earlier").where(matches).select(F.col("later").alias("line")).distinct()
 
-    same_token = F.col("x.token") == F.col("y.token")
-    first = entries.groupBy("token").agg(F.min(F.struct("at", "line", "n", "pos")).alias("y")).select("token", "y.*")
-    pairs = entries.alias("x").join(first.alias("y"), same_token & (F.col("x.line") != F.col("y.line")) & _may_match("x", "y"))
-    gone = materialize(later(pairs.select(F.col("x.line").alias("later"), F.col("y.line").alias("earlier")).distinct()), "gone")
+    same_token, alike = F.col("x.token") == F.col("y.token"), _may_match("x", "y") & sketches_agree("x", "y", PERCENT, SKETCH)
+    first = entries.groupBy("token").agg(F.min(F.struct("at", "line", "n", "pos", "sketch")).alias("y")).select("token", "y.*")
+    pairs = entries.alias("x").join(first.alias("y"), same_token & (F.col("x.line") != F.col("y.line")) & alike)
+    gone = materialize(later(pairs), "gone")
 
     left = entries.join(gone, "line", "left_anti")
     offers = entries.groupBy("token", "n").agg(F.min("pos").alias("pos"), F.min("at").alias("at"))
     left = left.alias("x").join(offers.alias("y"), same_token & (F.col("y.at") < F.col("x.at")) & _may_match("x", "y"), "left_semi")
-    pairs = left.alias("x").join(entries.alias("y"), same_token & (F.col("y.at") < F.col("x.at")) & _may_match("x", "y"))
-    gone = gone.union(later(pairs.select(F.col("x.line").alias("later"), F.col("y.line").alias("earlier")).distinct()))
+    pairs = left.alias("x").join(entries.alias("y"), same_token & (F.col("y.at") < F.col("x.at")) & alike)
+    gone = gone.union(later(pairs))
 
     # All copies of a line that goes, and the later copies of one that stays.
     verdicts = distinct.select("line", "copies", F.col("at").alias("keep")).join(gone.withColumn("goes", F.lit(True)), "line", "left").where("goes or copies > 1")

@@ -97,6 +97,13 @@ def test_texts_that_are_not_alike_enough_are_not_paired(spark, compared):
     assert sum(compared) < 200  # of 1770
 
 
+def test_lines_that_are_not_alike_enough_are_not_paired(spark, compared):
+    texts = variants(8)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()} == dict(enumerate(texts))
+    assert compared and sum(compared) < 200  # of 1770
+
+
 def test_sketches_never_rule_out_a_match():
     rng = np.random.default_rng(4)
     for n in (1, 10, 300, 5000):
