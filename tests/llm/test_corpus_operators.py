@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rankscope.llm import decontamination, fingerprints, jaccard_join, licenses, line_dedup, packing, personal_data, quality, toxicity, url_filter
+from rankscope.llm.labelled import training_rows
 from rankscope.llm.words import shingles, split_words
 
 SCHEMA = "doc_id long, text string, node string, score string"  # the last two clash with names used inside
@@ -286,6 +287,13 @@ def test_toxicity_is_learned_from_all_labelled_documents(spark):
     assert min(blarg, zorkan) >= toxicity.THRESHOLD > friend
 
 
+def test_labels_are_not_copied_to_every_task(spark):
+    docs = spark.range(10).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    rows = training_rows(docs, spark.range(10).select(F.col("id").alias("doc_id"), F.lit(1).alias("toxic")), "toxic")
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert 0 < rows.count() < 10
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert jaccard_join.similar_documents(docs).count() == 0
