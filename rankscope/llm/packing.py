@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 from rankscope.llm.words import small_batches
 
 WAITING = 1024  # examples waiting to be placed in a task
-REMEMBERED = 400_000  # words whose ids a task keeps
-FLUSH = 8 << 20
+REMEMBERED = 200_000  # words used last whose ids a task keeps, and as many from before them
+FLUSH = 1 << 20
 PIECES = "start long, length long, ids binary, example_tokens long, sequence_id long, offset long"
 
 
@@ -53,21 +53,28 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model, self.letters = self.tokenizer.model, _ByteLetters(self.tokenizer)
         self.ends = {x: self._whole(x) for x in (".", ",")}
+        self.before: dict[bytes, bytes] = {}
 
     def _whole(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, key: bytes) -> bytes:
+        ids = self.before.get(key)
+        if ids is None:
+            ids = self._ids(key)
+        if len(self) >= REMEMBERED:  # words that nobody asks for again are forgotten
+            self.before = self.copy()
+            self.clear()
+        self[key] = ids
+        return ids
+
+    def _ids(self, key: bytes) -> bytes:
         word = key.decode()
         if word[-1:] in self.ends and word[-2:-1].isalpha():
-            ids = self[key[:-1]] + self.ends[word[-1]]
-        elif word.isalpha() and max(word) < "İ":
-            ids = np.array([x.id for x in self.model.tokenize(word.lower().translate(self.letters))], "<u4").tobytes()
-        else:
-            ids = self._whole(word)
-        if len(self) < REMEMBERED:
-            self[key] = ids
-        return ids
+            return self[key[:-1]] + self.ends[word[-1]]
+        if word.isalpha() and max(word) < "İ":
+            return np.array([x.id for x in self.model.tokenize(word.lower().translate(self.letters))], "<u4").tobytes()
+        return self._whole(word)
 
     def text(self, text: bytes) -> bytes:
         if b"<|" in text:  # special tokens are written in lower case only
@@ -201,7 +208,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: st
             _tokenizers.clear()
             _tokenizers[key] = WordIds(vocabulary)
         words = _tokenizers[key]
-        texts = (row for b in small_batches(batches, "text") for row in zip(b.column(0).to_pylist(), b.column(1).cast(pa.binary()).to_pylist()))
+        texts = (row for b in small_batches(batches, "text", 1 << 20) for row in zip(b.column(0).to_pylist(), b.column(1).cast(pa.binary()).to_pylist()))
         yield from _rows(place(((i, words.text(x or b"") + end, 0) for i, x in texts), size, max_segments, size), kind)
 
     return texts.mapInArrow(pack, f"id {texts.schema['id'].dataType.simpleString()}, {PIECES}")

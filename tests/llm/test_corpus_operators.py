@@ -114,6 +114,15 @@ def test_sketches_never_rule_out_a_match():
         assert differ <= 2 * (n // 20)
 
 
+def test_packing_remembers_the_words_used_last(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 10)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = packing.WordIds(file.read())
+    text = " ".join(f"word{i}, other{i % 7}." for i in range(100))
+    assert np.frombuffer(words.text(text.encode()), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert b"word99," in {**words, **words.before} and len(words) + len(words.before) <= 22
+
+
 def test_packing_gives_every_token_once(docs, rows):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, pieces = Tokenizer.from_file(file), {}
