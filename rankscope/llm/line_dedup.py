@@ -22,6 +22,7 @@ from rankscope.llm.prefixes import counted_below, first_prefixes, sketches_agree
 
 WORDS = 5
 PERCENT = 80
+COUNTED = 2 * counted_below(PERCENT) - (1 << 63)  # the same share of signed hashes of 64 bits
 SKETCH = 4  # numbers of 64 bits in the sketch of a line's tokens
 SPACES = " \t\n\x0b\f\r"  # what \s matches
 
@@ -34,23 +35,26 @@ def _words(line: str) -> Column:
 def _with_tokens(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by ``tokens``, the distinct codes of its runs of WORDS words, and ``key``, a code of all its words.
 
-    A shorter line has no tokens.  Filters on the new columns are better put
-    after a shuffle or an ``explode_outer``: before one, Spark computes the
-    columns once for the filter and once more for the result.
+    A shorter line has no tokens.  Each word is hashed once; runs of two words
+    make runs of four, and these make runs of five.  The steps are columns of
+    their own, so Spark computes each of them once.
     """
 
-    def codes(words: Column) -> Column:
-        runs = F.transform(words, lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, WORDS))))
-        tokens = F.array_distinct(F.slice(runs, 1, F.greatest(F.size(words) - (WORDS - 1), F.lit(0))))
-        return F.struct(tokens.alias("tokens"), F.xxhash64(words).alias("key"))
+    def followed_by(runs: str, then: str, after: int) -> Column:
+        """Codes of runs that are ``after`` words long, each put together with what ``then`` has behind it."""
+        return F.zip_with(runs, F.slice(then, after + 1, F.size(then)), lambda x, y: F.xxhash64(x, y))
 
-    return lines.withColumn("line", F.transform(F.array(_words("line")), codes)[0]).select("*", "line.*").drop("line")
+    rest = [c for c in lines.columns if c != "line"]
+    codes = lines.select(*rest, F.transform(_words("line"), lambda w: F.xxhash64(w)).alias("words"))
+    codes = codes.withColumn("pairs", followed_by("words", "words", 1)).withColumn("fours", followed_by("pairs", "pairs", 2))
+    runs = F.slice(followed_by("fours", "words", WORDS - 1), 1, F.greatest(F.size("words") - (WORDS - 1), F.lit(0)))
+    return codes.select(*rest, F.array_distinct(runs).alias("tokens"), F.xxhash64("words").alias("key"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """(at, line) of lines with words; ``at`` is the line's place in the corpus: id, document code and line number."""
     lines = docs.select("id", "code", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return lines.select(F.struct("id", "code", "number").alias("at"), "line").where(F.col("line").rlike(r"\S"))
+    return lines.select(F.struct("id", "code", "number").alias("at"), "line").where(F.ltrim("line", F.lit(SPACES)) != "")
 
 
 def _may_match(x: str, y: str) -> Column:
@@ -68,24 +72,32 @@ def _sketches(sets: DataFrame) -> DataFrame:
     return sets.select("line", F.explode("tokens").alias("token")).groupBy("line").agg(F.array(*parts).alias("sketch"))
 
 
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """(line, at, copies, n, first): each different line once, and with null ``copies`` the places of all lines.
+
+    ``first`` holds the tokens that may lie in the line's prefix, in ascending order.
+    """
+    found = _with_tokens(_lines(docs)).select(F.col("key").alias("line"), "at", F.size("tokens").alias("n"), F.sort_array("tokens").alias("first"))
+    counted = F.array_position(F.sort_array(F.concat("first", F.array(F.lit(COUNTED)))), F.lit(COUNTED)).cast("int") - 1
+    first = F.slice("first", 1, F.greatest(counted, F.col("n") - F.ceil(F.col("n") * PERCENT / 100).cast("int") + 1))
+    found = materialize(found.select("line", "at", "n", first.alias("first")), "found")
+    distinct = found.groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("first").alias("first"))
+    return distinct.unionByName(found.select("line", "at"), allowMissingColumns=True)
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(code, drop): numbers of the lines to remove from the document with this code."""
-    lines = _lines(docs)
-    length, ranks = F.size("tokens"), F.sort_array(F.transform("tokens", lambda t: F.shiftrightunsigned(t, 1)))
-    counted = F.size(F.filter("first", lambda x: x < counted_below(PERCENT)))
-    found = _with_tokens(lines).select(F.col("key").alias("line"), "at", length.alias("n"), ranks.alias("first"))
-    first = F.slice("first", 1, F.greatest(counted, F.col("n") - F.ceil(F.col("n") * PERCENT / 100).cast("int") + 1))
-    found = found.select("line", "at", "n", first.alias("first"))
-    distinct = materialize(found.groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("first").alias("first")), "lines")
+    lines = materialize_only(lambda: _distinct_lines(docs), "lines")
+    distinct, places = lines.where("copies is not null"), lines.where("copies is null").select("line", "at")
 
-    entries = first_prefixes(distinct.where("n > 0").select(F.col("line").alias("node"), "n", "first"), PERCENT).withColumnRenamed("node", "line")
+    entries = first_prefixes(distinct.where("n > 0").select(F.col("line").alias("node"), "n", "first"), PERCENT, COUNTED).withColumnRenamed("node", "line")
     entries = materialize(entries.join(distinct.select("line", "at"), "line"), "entries")
 
     # Token sets of the lines that may match.
     wanted = entries.select("line", "at").distinct().groupBy(F.col("at.code").alias("code")).agg(F.collect_set(F.struct("at.number", "line")).alias("wanted"))
-    texts = docs.select("code", F.split("text", "\n").alias("lines")).join(wanted, "code").dropDuplicates(["code"])
-    sets = texts.select("lines", F.explode("wanted").alias("w")).select(F.get("lines", F.col("w.number")).alias("line"))
-    sets = materialize(_with_tokens(sets).select(F.col("key").alias("line"), "tokens"), "sets")
+    texts = docs.select("code", F.split("text", "\n").alias("lines")).join(wanted, "code")
+    sets = texts.select("lines", F.explode("wanted").alias("w")).select(F.col("w.line").alias("id"), F.get("lines", F.col("w.number")).alias("line"))
+    sets = materialize(_with_tokens(sets.dropDuplicates(["id"])).select(F.col("id").alias("line"), "tokens"), "sets")
     entries = materialize(entries.join(_sketches(sets), "line"), "entries")
 
     def later(pairs: DataFrame) -> DataFrame:
@@ -109,7 +121,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     # All copies of a line that goes, and the later copies of one that stays.
     verdicts = distinct.select("line", "copies", F.col("at").alias("keep")).join(gone.withColumn("goes", F.lit(True)), "line", "left").where("goes or copies > 1")
-    copies = lines.select("at", F.xxhash64(_words("line")).alias("line")).join(verdicts, "line").where("goes or at != keep")
+    copies = places.join(verdicts, "line").where("goes or at != keep")
     return copies.groupBy(F.col("at.code").alias("code")).agg(F.collect_set("at.number").alias("drop"))
 
 
@@ -127,10 +139,10 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), code.alias("code"))
     drop = materialize_only(lambda: repeated_lines(texts), "repeated-lines")
     row = F.struct(*(F.col(f"`{c}`").alias(c) for c in docs.columns)).alias("row")  # whatever the columns are called
-    lines = F.split(F.col("row")[text_col], "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("drop"))
-    text = F.when(F.col("drop").isNull(), F.col("row")[text_col]).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
     joined = docs.select(row, code.alias("code")).join(drop, "code", "left")
+    joined = joined.select("row", "drop", F.when(F.col("drop").isNotNull(), F.split(F.col("row")[text_col], "\n")).alias("lines"))  # split once, not for each line
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("drop"))
+    text = F.when(F.col("drop").isNull(), F.col("row")[text_col]).otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
     return joined.select(*((text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))
 
 

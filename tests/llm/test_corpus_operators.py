@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -198,6 +199,15 @@ def test_short_lines_go_when_all_words_are_equal(spark):
     assert got == {0: texts[0], 1: " \nHome page\none two three five", 2: "\t\nAll rights\n"}
 
 
+def test_texts_of_very_many_lines_take_no_longer_per_line(spark):
+    lines = [f"line {i}" for i in range(60000)]
+    docs = spark.createDataFrame([(0, "line 7"), (1, "\n".join(lines))], "doc_id long, text string")
+    began = time.monotonic()
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == {0: "line 7", 1: "\n".join(lines[:7] + lines[8:])}
+    assert time.monotonic() - began < 60  # splitting the text again for each line takes minutes
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://A.Example.com/en/1?x", "https://www.example.com/en/2", "http://x.net/fr/", "http://bad.org/1", "http://good.org#a", "no url", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
