@@ -14,6 +14,9 @@ comparison each; only lines that this does not settle meet the others.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,26 +31,25 @@ SPACES = " \t\n\x0b\f\r"  # what \s matches
 
 
 def _words(line: str) -> Column:
-    """Words of a line without regard to case and spacing."""
-    return F.split(F.trim(F.lower(line), F.lit(SPACES)), r"\s+")
+    """Words of a line without regard to case and spacing.
+
+    Splitting at a plain space is much faster than at a pattern, so only lines
+    with other white space are searched for it.
+    """
+    others = reduce(or_, (F.contains(F.col(line), F.lit(space)) for space in SPACES[1:]))
+    spaced = F.when(others, F.regexp_replace(line, f"[{SPACES[1:]}]", " ")).otherwise(F.col(line))
+    return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
 def _with_tokens(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by ``tokens``, the distinct codes of its runs of WORDS words, and ``key``, a code of all its words.
 
-    A shorter line has no tokens.  Each word is hashed once; runs of two words
-    make runs of four, and these make runs of five.  The steps are columns of
-    their own, so Spark computes each of them once.
+    A shorter line has no tokens.  Each word is hashed once, and each run from the hashes of its words.
     """
-
-    def followed_by(runs: str, then: str, after: int) -> Column:
-        """Codes of runs that are ``after`` words long, each put together with what ``then`` has behind it."""
-        return F.zip_with(runs, F.slice(then, after + 1, F.size(then)), lambda x, y: F.xxhash64(x, y))
-
     rest = [c for c in lines.columns if c != "line"]
     codes = lines.select(*rest, F.transform(_words("line"), lambda w: F.xxhash64(w)).alias("words"))
-    codes = codes.withColumn("pairs", followed_by("words", "words", 1)).withColumn("fours", followed_by("pairs", "pairs", 2))
-    runs = F.slice(followed_by("fours", "words", WORDS - 1), 1, F.greatest(F.size("words") - (WORDS - 1), F.lit(0)))
+    runs = F.transform("words", lambda w, i: F.xxhash64(w, *(F.get("words", i + k) for k in range(1, WORDS))))
+    runs = F.slice(runs, 1, F.greatest(F.size("words") - (WORDS - 1), F.lit(0)))  # the last ones are too short
     return codes.select(*rest, F.array_distinct(runs).alias("tokens"), F.xxhash64("words").alias("key"))
 
 

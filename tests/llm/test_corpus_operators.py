@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rankscope.llm import decontamination, fingerprints, jaccard_join, licenses, line_dedup, packing, personal_data, quality, toxicity, url_filter
+from rankscope.llm import decontamination, fingerprints, jaccard_join, licenses, line_dedup, packing, personal_data, prefixes, quality, toxicity, url_filter
 from rankscope.llm.labelled import training_rows
 from rankscope.llm.words import shingles, split_words
 
@@ -199,6 +199,26 @@ def test_short_lines_go_when_all_words_are_equal(spark):
     assert got == {0: texts[0], 1: " \nHome page\none two three five", 2: "\t\nAll rights\n"}
 
 
+def test_front_tokens_are_counted_where_they_meet(spark):
+    sets = spark.createDataFrame([(1, 2, [5, 9]), (2, 2, [5, 7]), (3, 1, [8])], "node long, n long, first array<long>")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        found = prefixes.first_prefixes(sets, 50)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.node, r.pos, r.token) for r in found.collect()) == [(1, 1, 5), (2, 1, 5)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning(token") == 1
+
+
+def test_any_white_space_parts_the_words_of_a_line(spark):
+    texts = ["one two three four five six", "one\ttwo  three\x0bfour\x0cfive \t six\r", "\t one two three four fivesix", "one\u00a0two three four five six"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "", 2: texts[2], 3: texts[3]}
+
+
 def test_texts_of_very_many_lines_take_no_longer_per_line(spark):
     lines = [f"line {i}" for i in range(60000)]
     docs = spark.createDataFrame([(0, "line 7"), (1, "\n".join(lines))], "doc_id long, text string")
